@@ -83,41 +83,64 @@ def _first_line_fields():
     )
 
 
-def receipt_totals(audited: DataFrame, prefix: str = config.RECEIPT_KEY_PREFIX) -> DataFrame:
-    """Due, paid and variance per (vendor, receipt), with what claim selection needs.
+def receipt_partials(audited: DataFrame, prefix: str = config.RECEIPT_KEY_PREFIX, extra=()) -> dict:
+    """Combinable per-receipt and per-vendor aggregates of audited lines.
 
-    due sums the audited amounts; paid is the maximum of the vendor's paid
-    source over the receipt's lines (the payment repeats on each line). The
-    source is decided per vendor: ``tot_pagado_ne`` when any line of the vendor
-    has it, else ``paynetamt``. Both candidates are aggregated per receipt and the
-    vendor decision is taken on the receipt table, so lines are shuffled once.
+    Every column is a sum, maximum or minimum, so partials of disjoint slices of
+    the ledger (``extra`` grouping columns such as a period) merge into the
+    whole-ledger figures with the same functions.
     """
     keyed = with_receipt_keys(audited, prefix)
     label = ledger_trim_label()
     has_receipt = ~is_blank("rcvnbr")
-    per_receipt = keyed.groupBy("vendor_id", "receipt_key").agg(
+    per_receipt = keyed.groupBy("vendor_id", "receipt_key", *extra).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(as_cents4("audited_amount")).alias("due_exact"),
         F.max(nz("tot_pagado_ne")).alias("paid_receipt_source"),
         F.max(nz("paynetamt")).alias("paid_net_source"),
-        F.max(F.col("tot_pagado_ne").isNotNull().cast("int")).alias("has_receipt_paid"),
         F.max(has_receipt.cast("int")).alias("has_receipt_no"),
         F.max((has_receipt & (label == config.LABEL_COST_DIFFERENCE)).cast("int")).alias("cost_label"),
-        F.max(label.isin(*config.AUDIT_LABELS).cast("int")).alias("any_label"),
         F.min(F.when(has_receipt, _first_line_fields())).alias("first_line"),
         F.min(_first_line_fields()).alias("first_any_line"),
     )
-    vendor_flags = per_receipt.groupBy("vendor_id").agg(
-        F.max("has_receipt_paid").alias("vendor_has_receipt_paid"),
-        F.max("any_label").alias("label_driven"),
+    # Vendor decisions come from a narrow scan aggregated per vendor; the map-side
+    # combine leaves one row per vendor and task, so this branch barely shuffles.
+    per_vendor = keyed.groupBy("vendor_id", *extra).agg(
+        F.max(F.col("tot_pagado_ne").isNotNull().cast("int")).alias("vendor_has_receipt_paid"),
+        F.max(label.isin(*config.AUDIT_LABELS).cast("int")).alias("label_driven"),
     )
-    out = per_receipt.join(vendor_flags, "vendor_id", "left")
+    return {"receipts": per_receipt, "vendors": per_vendor}
+
+
+RECEIPT_MERGE = {
+    "lines": F.sum,
+    "due_exact": F.sum,
+    "paid_receipt_source": F.max,
+    "paid_net_source": F.max,
+    "has_receipt_no": F.max,
+    "cost_label": F.max,
+    "first_line": F.min,
+    "first_any_line": F.min,
+}
+VENDOR_MERGE = {"vendor_has_receipt_paid": F.max, "label_driven": F.max}
+
+
+def merge_receipt_partials(receipts: DataFrame, vendors: DataFrame) -> dict:
+    """Merges partials of several slices: sums add, maxima and minima combine."""
+    r = receipts.groupBy("vendor_id", "receipt_key").agg(*[f(c).alias(c) for c, f in RECEIPT_MERGE.items()])
+    v = vendors.groupBy("vendor_id").agg(*[f(c).alias(c) for c, f in VENDOR_MERGE.items()])
+    return {"receipts": r, "vendors": v}
+
+
+def finish_receipts(receipts: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Due, paid and variance per receipt from merged partials."""
+    out = receipts.join(vendors, "vendor_id", "left")
     paid = F.when(F.col("vendor_has_receipt_paid") == 1, F.col("paid_receipt_source")).otherwise(F.col("paid_net_source"))
     due = round_even(F.col("due_exact").cast("double"), 4)
     return out.select(
         "vendor_id",
         "receipt_key",
-        "lines",
+        F.col("lines").cast("bigint").alias("lines"),
         due.alias("due"),
         round_even(paid, 4).alias("paid"),
         (F.col("has_receipt_no") == 1).alias("has_receipt_no"),
@@ -127,6 +150,19 @@ def receipt_totals(audited: DataFrame, prefix: str = config.RECEIPT_KEY_PREFIX)
     ).withColumn("variance", round_even(F.col("paid") - F.col("due"), 4))
 
 
+def receipt_totals(audited: DataFrame, prefix: str = config.RECEIPT_KEY_PREFIX) -> DataFrame:
+    """Due, paid and variance per (vendor, receipt), with what claim selection needs.
+
+    due sums the audited amounts; paid is the maximum of the vendor's paid
+    source over the receipt's lines (the payment repeats on each line). The
+    source is decided per vendor: ``tot_pagado_ne`` when any line of the vendor
+    has it, else ``paynetamt``. Both candidates are aggregated per receipt and the
+    vendor decision is joined onto the receipt table, so lines are shuffled once.
+    """
+    parts = receipt_partials(audited, prefix)
+    return finish_receipts(parts["receipts"], parts["vendors"])
+
+
 def receipt_variance(audited: DataFrame) -> DataFrame:
     return receipt_totals(audited).select("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
 
@@ -140,9 +176,10 @@ def invoice_totals(audited: DataFrame) -> DataFrame:
         F.sum(as_cents4("audited_amount")).alias("due_exact"),
         F.max(nz("tot_pagado_inv")).alias("paid_invoice_source"),
         F.max(nz("paynetamt")).alias("paid_net_source"),
-        F.max(F.col("tot_pagado_inv").isNotNull().cast("int")).alias("has_invoice_paid"),
     )
-    vendor_flags = per_invoice.groupBy("vendor_id").agg(F.max("has_invoice_paid").alias("vendor_has_invoice_paid"))
+    vendor_flags = keyed.groupBy("vendor_id").agg(
+        F.max(F.col("tot_pagado_inv").isNotNull().cast("int")).alias("vendor_has_invoice_paid")
+    )
     out = per_invoice.join(vendor_flags, "vendor_id", "left")
     paid = F.when(F.col("vendor_has_invoice_paid") == 1, F.col("paid_invoice_source")).otherwise(F.col("paid_net_source"))
     return out.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from recoup import config
 from recoup.operators import audit, refunds
+from recoup.operators.common import materialize
 from recoup.operators.ledger import vendor_id
 
 
@@ -39,7 +40,9 @@ def claims_chain(lines: DataFrame, payments: DataFrame, settings: config.AuditSe
     audited = audited if audited is not None else audit.audit_lines(lines)
     receipts = audit.receipt_totals(audited, settings.receipt_key_prefix)
     selected = audit.select_claims(receipts, settings.claim_threshold)
-    claims = audit.claims_by_receipt(selected, settings.default_business_unit)
+    # Claims are one row per claimed receipt, a small fraction of the ledger; they
+    # feed allocation, detail and totals, so they are materialized once.
+    claims = materialize(audit.claims_by_receipt(selected, settings.default_business_unit))
     refund_rows = refunds.classify_refunds(payments)
     allocation = refunds.allocate(claims, refund_rows, settings.refund_tolerance)
     allocated = allocation["claims"]
