@@ -30,3 +30,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread_by(df: DataFrame, keys, spread: int = 16) -> DataFrame:
+    """Repartitions for a partitioned write: rows of one output partition go to
+    at most ``spread`` tasks (a deterministic hash of the row picks which), so a
+    vendor holding a large share of the rows is still written in parallel."""
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
+    return df.repartition(*[F.col(k) for k in keys], salt)

@@ -286,7 +286,7 @@ def year_scope(lines: DataFrame, plan_years: DataFrame) -> DataFrame:
     keyed = join_small(keyed, pairs, ["vendor_id", "year"], "left")
     keyed = join_small(keyed, scoped, ["vendor_id"], "left")
     keep = F.col("scoped").isNull() | F.col("in_scope").isNotNull()
-    return keyed.filter(keep).drop("in_scope", "scoped", "year")
+    return keyed.filter(keep).select(*lines.columns)
 
 
 def ledger_trim_label():

@@ -208,9 +208,20 @@ def ambiguous_keys(candidates: DataFrame) -> DataFrame:
     )
 
 
-def ledger_with_tax_ids(ledger: DataFrame) -> DataFrame:
-    """Ledger lines with their vendor's resolved tax ID and match keys."""
+def ledger_with_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """Ledger lines with their vendor's resolved tax ID and match keys.
+
+    The tax ID is the vendor's first one in its own lines; ``fallback``
+    (vendor_id, tax_id) supplies one for vendors whose lines carry none."""
     taxes = vendor_tax_ids(ledger).select("vendor_id", F.col("tax_id").alias("ledger_tax_id"))
+    if fallback is not None:
+        extra = fallback.select("vendor_id", F.col("tax_id").alias("fallback_tax_id"))
+        taxes = taxes.join(extra, "vendor_id", "left").select(
+            "vendor_id",
+            F.when(F.col("ledger_tax_id") != "", F.col("ledger_tax_id"))
+            .otherwise(F.coalesce("fallback_tax_id", F.lit("")))
+            .alias("ledger_tax_id"),
+        )
     keyed = with_match_keys(ledger.withColumn("vendor_id", vendor_id()))
     return join_small(keyed, taxes, "vendor_id", "left").withColumn("tax_id", F.col("ledger_tax_id")).drop(
         "ledger_tax_id"
@@ -247,11 +258,12 @@ def match_invoices(ledger_keyed: DataFrame, strong_index: DataFrame, weak_index:
     )
 
 
-def match_ledger(ledger: DataFrame, invoices: DataFrame, chosen: bool = True) -> DataFrame:
+def match_ledger(ledger: DataFrame, invoices: DataFrame, chosen: bool = True,
+                 tax_fallback: DataFrame | None = None) -> DataFrame:
     """Matches ledger lines to invoice lines of the chosen snapshots."""
     lake = chosen_invoice_lines(invoices) if chosen else invoices
     candidates = prune_candidates(lake, ledger)
-    ledger_keyed = ledger_with_tax_ids(ledger)
+    ledger_keyed = ledger_with_tax_ids(ledger, tax_fallback)
     return match_invoices(
         ledger_keyed, invoice_index(candidates, "strong_key"), invoice_index(candidates, "weak_key")
     )

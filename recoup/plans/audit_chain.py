@@ -34,11 +34,13 @@ class ClaimsResult:
 
 
 def claims_chain(lines: DataFrame, payments: DataFrame, settings: config.AuditSettings | None = None,
-                 audited: DataFrame | None = None) -> ClaimsResult:
-    """Select overpaid receipts, net refunds already made and drop settled claims."""
+                 audited: DataFrame | None = None, receipts: DataFrame | None = None) -> ClaimsResult:
+    """Select overpaid receipts, net refunds already made and drop settled claims.
+    ``receipts`` may carry receipt totals merged from period partials."""
     settings = settings or config.AuditSettings()
     audited = audited if audited is not None else audit.audit_lines(lines)
-    receipts = audit.receipt_totals(audited, settings.receipt_key_prefix)
+    if receipts is None:
+        receipts = audit.receipt_totals(audited, settings.receipt_key_prefix)
     selected = audit.select_claims(receipts, settings.claim_threshold)
     # Claims are one row per claimed receipt, a small fraction of the ledger; they
     # feed allocation, detail and totals, so they are materialized once.
