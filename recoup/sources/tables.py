@@ -7,6 +7,7 @@ later are pushed into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,12 +90,18 @@ def read_payments(payments: DataFrame, start: str, end: str) -> DataFrame:
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints; jobs write their tables
-    under it. Raises when the session names none."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    under it. A session on a cluster must name one; a single-machine session
+    (``local`` master) that names none gets a fresh folder of its own."""
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        root = tempfile.mkdtemp(prefix="recoup-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
