@@ -55,13 +55,17 @@ def invoice_tax_hypotheses(invoices: DataFrame, tolerance: float = config.TAX_TO
         .filter(F.col("vat") > 0)
     )
     err = F.col("total") / F.lit(1.16) * F.lit(0.16) - F.col("vat")
-    cls = F.when(F.col("rates") > 1, F.lit("mixed")).otherwise(F.lit("single"))
+    # Invoices without any parseable rate belong to neither class; an invoice
+    # whose total does not parse counts as not explained.
+    cls = F.when(F.col("rates") == 1, F.lit("single")).when(F.col("rates") > 1, F.lit("mixed"))
+    fits = F.coalesce(F.abs(err) <= F.lit(tolerance), F.lit(False))
     return (
         per_invoice.withColumn("class", cls)
+        .filter(F.col("class").isNotNull())
         .groupBy("class")
         .agg(
             F.count(F.lit(1)).alias("invoices"),
-            F.avg((F.abs(err) <= F.lit(tolerance)).cast("double")).alias("fit_share"),
+            F.avg(fits.cast("double")).alias("fit_share"),
             F.avg(err).alias("mean_error"),
         )
         .select(
@@ -173,37 +177,33 @@ def download_batch_summary(log: DataFrame) -> DataFrame:
 
 
 def download_totals(log: DataFrame) -> DataFrame:
-    """Totals across download batches; each tax ID's last success counts once."""
+    """Totals across download batches; each tax ID's last success counts once.
+
+    One aggregation per tax ID (its attempts, status counts, seconds and its
+    last success by batch file and position) feeds one global aggregation, so
+    the log is shuffled once by tax ID and never gathered whole."""
     status = F.col("status")
-    ok = log.filter(status.isin(*config.STATUS_OK))
-    last = ok.groupBy("rfc").agg(
-        F.max(F.struct(F.col("batch_file"), _position().alias("pos"), _seconds().alias("sec"), _rows().alias("rows"))).alias(
-            "last"
-        )
-    )
-    per_tax = last.agg(
-        F.count(F.lit(1)).alias("tax_ids"),
-        F.avg("last.sec").alias("mean_seconds"),
-        F.sum("last.rows").alias("rows"),
+    is_ok = status.isin(*config.STATUS_OK)
+    last_ok = F.when(
+        is_ok, F.struct(F.col("batch_file"), _position().alias("pos"), _seconds().alias("sec"), _rows().alias("rows"))
     )
-    overall = log.agg(
+    per_tax = log.groupBy("rfc").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(status.isin(*config.STATUS_OK)).alias("ok"),
+        F.count_if(is_ok).alias("ok"),
         F.count_if(status == config.STATUS_EMPTY).alias("empty"),
         F.count_if(status == config.STATUS_FAILED).alias("failed"),
-        F.sum(_seconds()).alias("total_seconds"),
+        F.sum(_seconds()).alias("seconds"),
+        F.max(last_ok).alias("last"),
     )
-    # Both sides are single-row global aggregates; they are put side by side on a constant key.
-    one = F.lit(1).alias("one")
-    return overall.select("*", one).join(per_tax.select("*", one), "one").select(
-        F.col("attempts").cast("bigint"),
-        F.col("ok").cast("bigint"),
-        F.col("empty").cast("bigint"),
-        F.col("failed").cast("bigint"),
-        F.col("total_seconds").cast("double"),
-        F.col("tax_ids").cast("bigint"),
-        round_even(F.col("mean_seconds"), 1).alias("mean_seconds"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    return per_tax.agg(
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.sum("ok").cast("bigint").alias("ok"),
+        F.sum("empty").cast("bigint").alias("empty"),
+        F.sum("failed").cast("bigint").alias("failed"),
+        F.sum("seconds").cast("double").alias("total_seconds"),
+        F.count("last").cast("bigint").alias("tax_ids"),
+        round_even(F.avg("last.sec"), 1).alias("mean_seconds"),
+        F.coalesce(F.sum("last.rows"), F.lit(0)).cast("bigint").alias("rows"),
     )
 
 

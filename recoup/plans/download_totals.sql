@@ -5,7 +5,7 @@ WITH l AS (
            CASE WHEN regexp_full_match(regexp_replace(parquet_rows, '^\s+|\s+$', '', 'g'), '[0-9]+') THEN regexp_replace(parquet_rows, '^\s+|\s+$', '', 'g')::BIGINT END AS nrows
     FROM download_log
 ), last_ok AS (
-    SELECT rfc, arg_max(sec, (batch_file, pos)) AS sec, arg_max(nrows, (batch_file, pos)) AS nrows
+    SELECT rfc, first({'sec': sec, 'nrows': nrows} ORDER BY batch_file DESC, pos DESC NULLS LAST, sec DESC NULLS LAST, nrows DESC NULLS LAST) AS last
     FROM l WHERE status IN ('downloaded', 'downloaded_after_recovery') GROUP BY rfc
 )
 SELECT (SELECT count(*) FROM l) AS attempts,
@@ -13,5 +13,5 @@ SELECT (SELECT count(*) FROM l) AS attempts,
        (SELECT count(*) FROM l WHERE status = 'sin_valores') AS empty,
        (SELECT count(*) FROM l WHERE status = 'error') AS failed,
        (SELECT sum(sec) FROM l) AS total_seconds,
-       count(*) AS tax_ids, round_even(avg(sec), 1) AS mean_seconds, coalesce(sum(nrows), 0)::BIGINT AS rows
+       count(*) AS tax_ids, round_even(avg(last.sec), 1) AS mean_seconds, coalesce(sum(last.nrows), 0)::BIGINT AS rows
 FROM last_ok

@@ -13,6 +13,6 @@ WITH n AS (
            total_amount / 1.16 * 0.16 - vat AS err FROM i
 )
 SELECT class, count(*) AS invoices,
-       round(avg(CASE WHEN abs(err) <= 0.02 THEN 1.0 ELSE 0.0 END), 4) AS fit_share,
-       round(avg(err), 4) AS mean_error
+       round_even(avg(CASE WHEN abs(err) <= 0.02 THEN 1.0 ELSE 0.0 END), 4) AS fit_share,
+       round_even(avg(err), 4) AS mean_error
 FROM c WHERE class IS NOT NULL GROUP BY class

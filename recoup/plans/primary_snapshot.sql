@@ -5,7 +5,7 @@ WITH l AS (
     FROM invoice_lines
 ), req AS (
     SELECT tax_id, request_id, count(DISTINCT year) AS n_years, count(*) AS n_rows,
-           list_sort(list_distinct(list(year) FILTER (WHERE year IS NOT NULL))) AS years
+           coalesce(list_sort(list_distinct(list(year) FILTER (WHERE year IS NOT NULL))), []) AS years
     FROM l GROUP BY ALL
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY tax_id ORDER BY n_years DESC, n_rows DESC,

@@ -20,5 +20,5 @@ WITH rows AS (
 )
 SELECT year(fec_recibo)::INTEGER AS year, count(*) AS receipts, sum(n)::BIGINT AS detail_lines,
        count(*) FILTER (WHERE n = 0) AS receipts_without_detail, round_even(sum(variance), 2) AS adjusted_variance,
-       list_sort(list_distinct(list('T' || quarter(fec_recibo)::VARCHAR) FILTER (WHERE fec_recibo IS NOT NULL))) AS quarters
+       coalesce(list_sort(list_distinct(list('T' || quarter(fec_recibo)::VARCHAR) FILTER (WHERE fec_recibo IS NOT NULL))), []) AS quarters
 FROM j GROUP BY 1
