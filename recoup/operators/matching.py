@@ -159,24 +159,33 @@ def _payload():
     return F.struct(*[F.col(c) for c in PAYLOAD_FIELDS])
 
 
-def index_key(tier_key: str):
-    """Tax ID + barcode + tier key; null when any part is blank."""
+TIERS = (("strong", "strong_key"), ("weak", "weak_key"))
+
+
+def index_key(tier_key: str, tier: str | None = None):
+    """Tax ID + barcode + tier key, prefixed by the tier when given; null when
+    any part is blank."""
     parts = [F.col("tax_id"), F.col("barcode_key"), F.col(tier_key)]
     blank = F.lit(False)
     for p in parts:
         blank = blank | p.isNull() | (p == "")
+    if tier is not None:
+        parts = [F.lit(tier)] + parts
     return F.when(~blank, F.concat_ws("|", *parts))
 
 
-def invoice_index(candidates: DataFrame, tier_key: str) -> DataFrame:
-    """Unambiguous invoice lines per key of one tier.
+def invoice_index(candidates: DataFrame) -> DataFrame:
+    """Unambiguous invoice lines per key of both tiers, in one table.
 
-    Lines identical in key and payload text collapse to one. A key left with
-    different payloads is ambiguous and is kept only as a conflict: ``unique``
-    is false and it matches nothing. ``min`` and ``max`` of the payload decide
-    this in one partial aggregation.
+    Each candidate line gives one row per tier whose key it has; keys carry
+    their tier as a prefix. Lines identical in key and payload text collapse to
+    one. A key left with different payloads is ambiguous and is kept only as a
+    conflict: ``unique`` is false and it matches nothing. ``min`` and ``max`` of
+    the payload decide this in one partial aggregation, and both tier lookups
+    join this same table, so the invoice side is aggregated and shuffled once.
     """
-    keyed = candidates.select(index_key(tier_key).alias("key"), _payload().alias("payload")).filter(
+    keys = F.array(*[index_key(key, tier) for tier, key in TIERS])
+    keyed = candidates.select(F.explode(keys).alias("key"), _payload().alias("payload")).filter(
         F.col("key").isNotNull()
     )
     agg = keyed.groupBy("key").agg(F.min("payload").alias("lo"), F.max("payload").alias("hi"))
@@ -234,20 +243,20 @@ def _salted(key, line_seq):
     return F.coalesce(key, F.concat(F.lit("~"), line_seq.cast("string")))
 
 
-def match_invoices(ledger_keyed: DataFrame, strong_index: DataFrame, weak_index: DataFrame) -> DataFrame:
+def match_invoices(ledger_keyed: DataFrame, index: DataFrame) -> DataFrame:
     """Left lookup of every ledger line: strong key first, weak key for misses.
     The row count never changes; all copied fields come from one tier."""
-    s = strong_index.select(
+    s = index.select(
         F.col("key").alias("s_key"), F.col("unique").alias("s_unique"), F.col("payload").alias("s_payload")
     )
-    w = weak_index.select(
+    w = index.select(
         F.col("key").alias("w_key"), F.col("unique").alias("w_unique"), F.col("payload").alias("w_payload")
     )
-    staged = ledger_keyed.withColumn("s_key", _salted(index_key("strong_key"), F.col("line_seq")))
+    staged = ledger_keyed.withColumn("s_key", _salted(index_key("strong_key", "strong"), F.col("line_seq")))
     staged = staged.join(s, "s_key", "left")
     strong_hit = F.coalesce(F.col("s_unique"), F.lit(False))
     staged = staged.withColumn("strong_hit", strong_hit)
-    weak_key = F.when(~F.col("strong_hit"), index_key("weak_key"))
+    weak_key = F.when(~F.col("strong_hit"), index_key("weak_key", "weak"))
     staged = staged.withColumn("w_key", _salted(weak_key, F.col("line_seq")))
     staged = staged.join(w, "w_key", "left")
     weak_hit = ~F.col("strong_hit") & F.coalesce(F.col("w_unique"), F.lit(False))
@@ -262,11 +271,13 @@ def match_ledger(ledger: DataFrame, invoices: DataFrame, chosen: bool = True,
                  tax_fallback: DataFrame | None = None) -> DataFrame:
     """Matches ledger lines to invoice lines of the chosen snapshots."""
     lake = chosen_invoice_lines(invoices) if chosen else invoices
-    candidates = prune_candidates(lake, ledger)
+    # The index joins on the exact (tax ID, barcode, invoice) key, so invoice
+    # lines no ledger line can reach never match; pruning them first with
+    # prune_candidates would cost one more shuffle of the invoice side and
+    # change no match.
+    candidates = with_invoice_keys(lake)
     ledger_keyed = ledger_with_tax_ids(ledger, tax_fallback)
-    return match_invoices(
-        ledger_keyed, invoice_index(candidates, "strong_key"), invoice_index(candidates, "weak_key")
-    )
+    return match_invoices(ledger_keyed, invoice_index(candidates))
 
 
 FILLED_NUMERIC = ("canfac_edi", "ctonto_edi", "poriva_edi", "impiva_edi", "prieps_edi", "imieps_edi", "totfactura")

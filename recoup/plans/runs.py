@@ -40,23 +40,40 @@ from recoup.streaming import incremental
 
 
 def _write(df: DataFrame, path: str, by=("vendor_id",)) -> DataFrame:
-    """Writes a deliverable partitioned by ``by`` and reads it back with its own
-    schema, so partition values keep their text form."""
-    laid_out = spread_by(df, by) if by else df
-    laid_out.write.mode("overwrite").partitionBy(*by).parquet(path)
+    """Writes a table partitioned by ``by`` (not partitioned when empty) and
+    reads it back with its own schema, so partition values keep their text
+    form. Reading back cuts the lineage: later outputs start from the written
+    files, not from recomputing (or re-running after a lost executor) the plan
+    that made them."""
+    if by:
+        spread_by(df, by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _write_by_vendor(df: DataFrame, path: str) -> DataFrame:
+    """Writes one audit table with rows sorted by vendor inside each file.
+
+    The tables of a package are small next to the ledger (one row per claim,
+    refund or vendor, and the lines of claimed receipts), so they are not split
+    into a folder per vendor, which would write hundreds of tiny files per
+    table. Parquet keeps min and max of vendor_id per row group, so reading one
+    vendor's package with a filter on vendor_id skips the other vendors' rows.
+    """
+    return _write(df.sortWithinPartitions("vendor_id"), path, by=())
+
+
 def write_package(result, out_root: str, metrics: DataFrame | None = None) -> DataFrame:
     """Writes the four audit tables (totals, claims, refund log, detail) and the
     match metrics; returns the claims as written."""
     surviving = claim_table(result.surviving)
-    _write(result.totals, os.path.join(out_root, "totals"))
-    _write(result.log, os.path.join(out_root, "refund_log"))
-    _write(result.detail, os.path.join(out_root, "detail"))
+    _write_by_vendor(result.totals, os.path.join(out_root, "totals"))
+    _write_by_vendor(result.log, os.path.join(out_root, "refund_log"))
+    _write_by_vendor(result.detail, os.path.join(out_root, "detail"))
     if metrics is not None:
-        _write(metrics, os.path.join(out_root, "match_metrics"))
-    return _write(surviving, os.path.join(out_root, "claims"))
+        _write_by_vendor(metrics, os.path.join(out_root, "match_metrics"))
+    return _write_by_vendor(surviving, os.path.join(out_root, "claims"))
 
 
 def coverage_gate(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
@@ -143,7 +160,9 @@ def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan:
     fallback = None
     if tax_ids is not None:
         fallback = resolved_tax_ids(tax_ids).select(F.col("prov").cast("string").alias("vendor_id"), "tax_id")
-    matched = scoped_match(kept, invoices, match_pairs, fallback)
+    # The matched ledger feeds the metrics and every audit output; it is written
+    # once under the run folder and read back, so matching runs once.
+    matched = _write(scoped_match(kept, invoices, match_pairs, fallback), os.path.join(out_root, "ledger"), by=())
     metrics = matching.match_metrics(matched.filter(F.col("tax_id").isNotNull()))
     ledger_cols = [c for c in lines.columns]
     result = claims_chain(matched.select(*ledger_cols), payments, settings)
