@@ -169,3 +169,8 @@ def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
 def lake_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Years of invoice data present per tax ID."""
     return quality.lake_coverage(_invoices(spark, root))
+
+
+def extract_totals(spark: SparkSession, root: str) -> DataFrame:
+    """One row: rows, archive members and archives of the downloaded extract."""
+    return quality.extract_totals(quality.extract_manifest(_invoices(spark, root)))
