@@ -217,12 +217,15 @@ def ambiguous_keys(candidates: DataFrame) -> DataFrame:
     )
 
 
-def ledger_with_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+def ledger_with_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None, scope: str | None = None) -> DataFrame:
     """Ledger lines with their vendor's resolved tax ID and match keys.
 
     The tax ID is the vendor's first one in its own lines; ``fallback``
-    (vendor_id, tax_id) supplies one for vendors whose lines carry none."""
-    taxes = vendor_tax_ids(ledger).select("vendor_id", F.col("tax_id").alias("ledger_tax_id"))
+    (vendor_id, tax_id) supplies one for vendors whose lines carry none. With
+    ``scope`` (a boolean column) only lines in scope resolve tax IDs and only
+    they get one."""
+    source = ledger.filter(F.col(scope)) if scope else ledger
+    taxes = vendor_tax_ids(source).select("vendor_id", F.col("tax_id").alias("ledger_tax_id"))
     if fallback is not None:
         extra = fallback.select("vendor_id", F.col("tax_id").alias("fallback_tax_id"))
         taxes = taxes.join(extra, "vendor_id", "left").select(
@@ -232,9 +235,8 @@ def ledger_with_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None) ->
             .alias("ledger_tax_id"),
         )
     keyed = with_match_keys(ledger.withColumn("vendor_id", vendor_id()))
-    return join_small(keyed, taxes, "vendor_id", "left").withColumn("tax_id", F.col("ledger_tax_id")).drop(
-        "ledger_tax_id"
-    )
+    tax = F.col("ledger_tax_id") if not scope else F.when(F.col(scope), F.col("ledger_tax_id"))
+    return join_small(keyed, taxes, "vendor_id", "left").withColumn("tax_id", tax).drop("ledger_tax_id")
 
 
 def _salted(key, line_seq):
@@ -245,7 +247,8 @@ def _salted(key, line_seq):
 
 def match_invoices(ledger_keyed: DataFrame, index: DataFrame) -> DataFrame:
     """Left lookup of every ledger line: strong key first, weak key for misses.
-    The row count never changes; all copied fields come from one tier."""
+    The row count never changes; all copied fields come from one tier. Lines
+    without a tax ID (none resolved, or out of matching scope) have no key."""
     s = index.select(
         F.col("key").alias("s_key"), F.col("unique").alias("s_unique"), F.col("payload").alias("s_payload")
     )
@@ -268,24 +271,28 @@ def match_invoices(ledger_keyed: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def match_ledger(ledger: DataFrame, invoices: DataFrame, chosen: bool = True,
-                 tax_fallback: DataFrame | None = None) -> DataFrame:
-    """Matches ledger lines to invoice lines of the chosen snapshots."""
+                 tax_fallback: DataFrame | None = None, scope: str | None = None) -> DataFrame:
+    """Matches ledger lines to invoice lines of the chosen snapshots. With
+    ``scope`` (a boolean column of ``ledger``) only lines in scope are matched;
+    the others pass through in the same plan with no tax ID and no match."""
     lake = chosen_invoice_lines(invoices) if chosen else invoices
     # The index joins on the exact (tax ID, barcode, invoice) key, so invoice
     # lines no ledger line can reach never match; pruning them first with
     # prune_candidates would cost one more shuffle of the invoice side and
     # change no match.
     candidates = with_invoice_keys(lake)
-    ledger_keyed = ledger_with_tax_ids(ledger, tax_fallback)
+    ledger_keyed = ledger_with_tax_ids(ledger, tax_fallback, scope)
     return match_invoices(ledger_keyed, invoice_index(candidates))
 
 
 FILLED_NUMERIC = ("canfac_edi", "ctonto_edi", "poriva_edi", "impiva_edi", "prieps_edi", "imieps_edi", "totfactura")
 
 
-def fill_blanks(matched: DataFrame) -> DataFrame:
+def fill_blanks(matched: DataFrame, scope: str | None = None) -> DataFrame:
     """Copies matched invoice values into blank ledger fields only, derives case
-    cost and line amount, and counts the cells changed from blank."""
+    cost and line amount, and counts the cells changed from blank. With
+    ``scope`` (a boolean column) lines out of scope are left untouched."""
+    in_scope = F.col(scope) if scope else F.lit(True)
     m = F.col("matched")
     is_match = m.isNotNull()
     before = {c: F.col(c) for c in config.EDI_NUMERIC_COLUMNS}
@@ -311,11 +318,11 @@ def fill_blanks(matched: DataFrame) -> DataFrame:
     vat = F.coalesce(F.col("poriva_edi"), F.lit(0.0))
     staged = staged.withColumns(
         {
-            "ctobto_edi": F.when(cost.isNotNull() & F.col("ctobto_edi").isNull(), cost * pack).otherwise(
+            "ctobto_edi": F.when(in_scope & cost.isNotNull() & F.col("ctobto_edi").isNull(), cost * pack).otherwise(
                 F.col("ctobto_edi")
             ),
             "impart_edi": F.when(
-                cost.isNotNull() & F.col("impart_edi").isNull(), cost * pack * qty * (F.lit(1.0) + vat)
+                in_scope & cost.isNotNull() & F.col("impart_edi").isNull(), cost * pack * qty * (F.lit(1.0) + vat)
             ).otherwise(F.col("impart_edi")),
         }
     )

@@ -126,23 +126,18 @@ LEDGER_MATCH_OUTPUT = ("match_tier", "cells_filled")
 def scoped_match(lines: DataFrame, invoices: DataFrame, match_pairs: DataFrame,
                  tax_fallback: DataFrame | None = None) -> DataFrame:
     """Matches only lines of the (vendor, year) pairs chosen for matching; other
-    lines pass through untouched, with no match tier and no cells filled."""
+    lines pass through untouched, with no tax ID, no match tier and no cells
+    filled. One pass over the ledger: the scope flag blanks the match keys of
+    lines out of scope instead of splitting the ledger and putting it back."""
     keyed = lines.withColumns({"vendor_id": vendor_id(), "_year": F.year("rcvdt")})
     pairs = match_pairs.select("vendor_id", F.col("year").alias("_year"), F.lit(True).alias("_in_scope")).distinct()
-    keyed = join_small(keyed, pairs, ["vendor_id", "_year"], "left")
-    in_scope = keyed.filter(F.col("_in_scope").isNotNull()).drop("_year", "_in_scope", "vendor_id")
-    out_scope = keyed.filter(F.col("_in_scope").isNull()).drop("_year", "_in_scope", "vendor_id")
-    matched = matching.fill_blanks(matching.match_ledger(in_scope, invoices, tax_fallback=tax_fallback))
-    base_cols = list(lines.columns)
-    matched = matched.select(*base_cols, "vendor_id", "tax_id", *LEDGER_MATCH_OUTPUT)
-    passed = out_scope.select(
-        *base_cols,
-        vendor_id().alias("vendor_id"),
-        F.lit(None).cast("string").alias("tax_id"),
-        F.lit(None).cast("string").alias("match_tier"),
-        F.lit(0).alias("cells_filled"),
+    keyed = join_small(keyed, pairs, ["vendor_id", "_year"], "left").withColumn(
+        "_in_scope", F.coalesce(F.col("_in_scope"), F.lit(False))
     )
-    return matched.unionByName(passed)
+    matched = matching.fill_blanks(
+        matching.match_ledger(keyed, invoices, tax_fallback=tax_fallback, scope="_in_scope"), scope="_in_scope"
+    )
+    return matched.select(*lines.columns, "vendor_id", "tax_id", *LEDGER_MATCH_OUTPUT)
 
 
 def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan: DataFrame,

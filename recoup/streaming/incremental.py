@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from recoup import config
 from recoup.functions import quarter_label
 from recoup.operators import audit
+from recoup.operators.common import spread_by
 from recoup.sources.ledger_io import _exists
 
 RECEIPT_PARTIALS = "receipt_partials"
@@ -61,8 +62,7 @@ def write_period_partials(lines: DataFrame, root: str, periods=None, resume: boo
             parts = {k: v.join(done, "period", "left_anti") for k, v in parts.items()}
     for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors")):
         (
-            parts[key]
-            .repartition("period")
+            spread_by(parts[key], ["period"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period")
