@@ -24,6 +24,7 @@ from recoup.plans.matching_jobs import rollup_metrics
 from recoup.plans.report_jobs import summary_as_history
 from recoup.sources import lake as lake_io
 from recoup.sources import ledger_io
+from recoup.sources.edited import conform_ledger
 from recoup.sources.tables import (
     AUDIT_PLAN,
     DELIVERED,
@@ -218,7 +219,7 @@ def reaudit(edited: DataFrame) -> DataFrame:
 
 def ledger_reaudit(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed audited values and receipt and invoice totals of the ledger."""
-    return reaudit(read_table(spark, root, PURCHASES)).select(
+    return reaudit(conform_ledger(read_table(spark, root, PURCHASES))).select(
         "line_seq", "vendor_id", "receipt_key", "invoice_key", "audited_cost", "audited_amount",
         "receipt_due", "receipt_paid", "receipt_variance", "invoice_due", "invoice_paid", "invoice_variance",
     )
