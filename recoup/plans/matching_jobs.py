@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.operators import matching, quality
-from recoup.sources.tables import INVOICES, PURCHASES, read_table
+from recoup.sources.tables import INVOICES, PURCHASES, new_run_dir, read_table
 
 
 def _invoices(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +162,12 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and columns per downloaded archive member."""
-    return quality.extract_manifest(_invoices(spark, root))
+    """Rows and columns per downloaded archive member; the one-row totals of
+    rows, members and archives are written as a table apart."""
+    manifest = quality.extract_manifest(_invoices(spark, root))
+    totals_path = f"{new_run_dir(spark, 'extract_manifest')}/totals"
+    quality.extract_totals(manifest).write.mode("overwrite").parquet(totals_path)
+    return manifest
 
 
 def lake_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -15,10 +15,18 @@ from recoup.sources.tables import (
     RUN_CATALOG,
     VENDOR_PRIORITY,
     VENDOR_TAX_IDS,
+    new_run_dir,
     read_table,
 )
 
 
+def _with_side_table(main: DataFrame, side: DataFrame, job: str, side_name: str) -> DataFrame:
+    """Writes ``side`` as its own table under a fresh run folder of ``job`` and
+    returns ``main``; both derive from the same inputs."""
+    side.write.mode("overwrite").parquet(f"{new_run_dir(main.sparkSession, job)}/{side_name}")
+    return main
+
+
 def _plan_inputs(spark, root):
     return (
         read_table(spark, root, AUDIT_PLAN),
@@ -33,9 +41,10 @@ def plan_conform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def download_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Per vendor, the plan years the invoice lake lacks, by priority."""
+    """Per vendor, the plan years the invoice lake lacks, by priority; the
+    vendors due for download without a tax ID are written as a table apart."""
     out = scope.download_backlog(*_plan_inputs(spark, root), read_table(spark, root, VENDOR_PRIORITY))
-    return out["backlog"]
+    return _with_side_table(out["backlog"], out["no_tax_id"], "download_backlog", "vendors_without_tax_id")
 
 
 def vendors_without_tax_id(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +54,10 @@ def vendors_without_tax_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_status(spark: SparkSession, root: str) -> DataFrame:
-    """Each wanted vendor-year downloaded, pending or without tax ID."""
-    return scope.coverage_status(*_plan_inputs(spark, root))
+    """Each wanted vendor-year downloaded, pending or without tax ID; the count
+    of pending pairs per year is written as a table apart."""
+    status = scope.coverage_status(*_plan_inputs(spark, root))
+    return _with_side_table(status, scope.pending_by_year(status), "coverage_status", "pending_by_year")
 
 
 def pending_pairs_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +81,10 @@ def target_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def year_spec_expansion(spark: SparkSession, root: str) -> DataFrame:
-    """Download request rows expanded to one row per tax ID and year."""
-    return scope.expand_year_specs(read_table(spark, root, DOWNLOAD_REQUESTS))["years"]
+    """Download request rows expanded to one row per tax ID and year; rejected
+    rows are written with their reason as a table apart."""
+    out = scope.expand_year_specs(read_table(spark, root, DOWNLOAD_REQUESTS))
+    return _with_side_table(out["years"], out["rejected"], "year_spec_expansion", "rejected")
 
 
 def rejected_year_specs(spark: SparkSession, root: str) -> DataFrame:
