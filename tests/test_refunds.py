@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
+
+from recoup.operators import refunds as refund_ops
 from recoup.plans import refund_jobs, runs
 from tests.conftest import line
 
@@ -34,7 +37,9 @@ def key(number: str, store: str = "7") -> str:
     return "11004" + store.zfill(4)[-4:] + number.zfill(8)[-8:]
 
 
-def test_worked_refund_cases(spark, build_tables):
+@pytest.mark.parametrize("large_group", [256, 0])
+def test_worked_refund_cases(spark, build_tables, monkeypatch, large_group):
+    monkeypatch.setattr(refund_ops, "LARGE_GROUP", large_group)
     lines = []
     seq = iter(range(1, 1000))
     for vendor, variances in (("101", [100, 100, 100]), ("102", [100]), ("103", [100]), ("104", [100, 100]),
@@ -93,7 +98,10 @@ def sequential_allocation(claims, refunds, tolerance=0.005):
     return {k: round(claims[k] - (max(claims[k], 0.0) - balance[k]), 2) for k in claims}
 
 
-def test_allocation_equals_sequential_loop(spark, build_tables):
+@pytest.mark.parametrize("large_group", [256, 0])
+def test_allocation_equals_sequential_loop(spark, build_tables, monkeypatch, large_group):
+    # With a limit of 0 every group takes the grouped pandas walk instead of the array fold.
+    monkeypatch.setattr(refund_ops, "LARGE_GROUP", large_group)
     rng = random.Random(7)
     lines, payments, expected = [], [], {}
     seq, mseq = 0, 0
