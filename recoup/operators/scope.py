@@ -283,27 +283,38 @@ def pending_scope(scope: DataFrame, delivered: DataFrame, order: str = "priority
 
 def plan_with_uplift(plan: DataFrame, uplift: DataFrame) -> DataFrame:
     """The plan with after-match invoice coverage, over the plan's own line counts.
-    Pairs without a result keep their coverage, gain 0 and are marked pending.
-    ``uplift`` has vendor_id, year and lines_with_cost_after."""
+
+    Only vendors whose tax ID has data in the invoice lake are measured: their
+    plan years take the lines with invoice cost after matching, the share of
+    the plan's lines, the gain in share and the lines gained over the plan's
+    invoice-line count. Other pairs keep their current coverage, gain 0 and are
+    marked pending. ``uplift`` has vendor_id, year, lines_with_cost_after and
+    has_invoices."""
     conformed = conform_plan(plan)
-    u = uplift.select(
+    ready = uplift.groupBy("vendor_id").agg(F.max(F.col("has_invoices").cast("int")).alias("ready")).filter(
+        F.col("ready") == 1
+    )
+    u = uplift.join(ready.select("vendor_id"), "vendor_id", "left_semi").select(
         F.col("vendor_id").alias("prov_text"),
         F.col("year").alias("anio"),
-        F.col("lines_with_cost_after").alias("edi_after"),
+        F.col("lines_with_cost_after").alias("measured_after"),
     )
     joined = conformed.withColumn("prov_text", F.col("prov").cast("string")).join(u, ["prov_text", "anio"], "left")
-    after = F.when(
-        F.col("edi_after").isNotNull() & (F.col("reg_compras") > 0),
-        F.col("edi_after") / F.col("reg_compras"),
-    ).otherwise(F.col("pct"))
+    measured = F.col("measured_after").isNotNull()
+    edi_after = F.when(measured, F.col("measured_after")).otherwise(F.col("reg_edi"))
+    after = F.when(measured, F.try_divide(F.col("measured_after"), F.col("reg_compras"))).otherwise(F.col("pct"))
     return joined.select(
         "prov",
         "anio",
         "verb",
         "reg_compras",
         "reg_edi",
+        edi_after.cast("bigint").alias("edi_after"),
         F.col("pct").alias("pct_before"),
         round_even(after, 6).alias("pct_after"),
-        round_even(F.coalesce(after - F.col("pct"), F.lit(0.0)), 6).alias("gain"),
-        F.when(F.col("edi_after").isNull(), F.lit("pending")).otherwise(F.lit("measured")).alias("uplift_status"),
+        round_even(F.when(measured, after - F.col("pct")).otherwise(F.lit(0.0)), 6).alias("gain"),
+        F.when(measured, F.col("measured_after") - F.col("reg_edi")).otherwise(F.lit(0)).cast("bigint").alias(
+            "lines_gained"
+        ),
+        F.when(measured, F.lit("measured")).otherwise(F.lit("pending")).alias("uplift_status"),
     )
