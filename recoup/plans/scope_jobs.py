@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recoup.operators import quality, scope
 from recoup.plans.matching_jobs import coverage_uplift

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoup import config
 from recoup.functions import quarter_label
 from recoup.operators import audit
 from recoup.operators.common import spread_by
