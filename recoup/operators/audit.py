@@ -61,8 +61,10 @@ def audit_lines(lines: DataFrame) -> DataFrame:
 
 def _first_line_fields():
     """The line a claim takes its order, dates, invoice and store from: first by
-    order date, receipt date and invoice, nulls last, then by line_seq."""
-    invoice = F.when(~is_blank("invnbr_ne"), F.col("invnbr_ne")).otherwise(F.col("invnbr"))
+    order date, receipt date and invoice, nulls last, then by line_seq.
+
+    The struct carries the raw values; they are cleaned only for the winning
+    line of each claimed receipt, not for every line that competes."""
     return F.struct(
         F.col("podt").isNull().alias("k1"),
         F.col("podt").alias("k2"),
@@ -71,15 +73,13 @@ def _first_line_fields():
         F.col("invnbr").isNull().alias("k5"),
         F.col("invnbr").alias("k6"),
         F.col("line_seq").alias("k7"),
-        clean_code("strnbr").alias("store_id"),
-        F.col("po_org").alias("business_unit"),
-        F.col("podt").alias("order_date"),
-        clean_code("ponbr").alias("order_no"),
-        F.col("rcvdt").alias("receipt_date"),
-        clean_code("rcvnbr").alias("receipt_no"),
-        invoice.alias("invoice_no"),
-        F.col("paychkdt_ne").alias("pay_date_text"),
-        clean_code("paychknbr_ne").alias("pay_document"),
+        F.col("strnbr").alias("strnbr"),
+        F.col("po_org").alias("po_org"),
+        F.col("ponbr").alias("ponbr"),
+        F.col("rcvnbr").alias("rcvnbr"),
+        F.col("invnbr_ne").alias("invnbr_ne"),
+        F.col("paychkdt_ne").alias("paychkdt_ne"),
+        F.col("paychknbr_ne").alias("paychknbr_ne"),
     )
 
 
@@ -100,8 +100,8 @@ def receipt_partials(audited: DataFrame, prefix: str = config.RECEIPT_KEY_PREFIX
         F.max(nz("paynetamt")).alias("paid_net_source"),
         F.max(has_receipt.cast("int")).alias("has_receipt_no"),
         F.max((has_receipt & (label == config.LABEL_COST_DIFFERENCE)).cast("int")).alias("cost_label"),
+        # Only lines with a receipt number can start a claim, so only they compete.
         F.min(F.when(has_receipt, _first_line_fields())).alias("first_line"),
-        F.min(_first_line_fields()).alias("first_any_line"),
     )
     # Vendor decisions come from a narrow scan aggregated per vendor; the map-side
     # combine leaves one row per vendor and task, so this branch barely shuffles.
@@ -120,7 +120,6 @@ RECEIPT_MERGE = {
     "has_receipt_no": F.max,
     "cost_label": F.max,
     "first_line": F.min,
-    "first_any_line": F.min,
 }
 VENDOR_MERGE = {"vendor_has_receipt_paid": F.max, "label_driven": F.max}
 
@@ -146,7 +145,7 @@ def finish_receipts(receipts: DataFrame, vendors: DataFrame) -> DataFrame:
         (F.col("has_receipt_no") == 1).alias("has_receipt_no"),
         (F.col("cost_label") == 1).alias("cost_label"),
         (F.col("label_driven") == 1).alias("label_driven"),
-        F.coalesce("first_line", "first_any_line").alias("first_line"),
+        "first_line",
     ).withColumn("variance", round_even(F.col("paid") - F.col("due"), 4))
 
 
@@ -268,28 +267,32 @@ def select_claims(receipts: DataFrame, threshold: float = config.CLAIM_THRESHOLD
 
 
 def claims_by_receipt(selected: DataFrame, default_business_unit: str = "SIN NEGOCIO") -> DataFrame:
-    """One claim row per selected receipt, from its first line."""
+    """One claim row per selected receipt, from its first line. The invoice is
+    the paid invoice when present, else the ordered one."""
     first = F.col("first_line")
-    unit = F.when(~is_blank(first.getField("business_unit")), first.getField("business_unit")).otherwise(
+    unit = F.when(~is_blank(first.getField("po_org")), first.getField("po_org")).otherwise(
         F.lit(default_business_unit)
     )
+    invoice = F.when(~is_blank(first.getField("invnbr_ne")), first.getField("invnbr_ne")).otherwise(
+        first.getField("k6")
+    )
     return selected.select(
         "vendor_id",
         "receipt_key",
-        first.getField("store_id").alias("store_id"),
+        clean_code(first.getField("strnbr")).alias("store_id"),
         unit.alias("business_unit"),
-        first.getField("order_date").alias("order_date"),
-        first.getField("order_no").alias("order_no"),
-        first.getField("receipt_date").alias("receipt_date"),
-        first.getField("receipt_no").alias("receipt_no"),
-        first.getField("invoice_no").alias("invoice_no"),
+        first.getField("k2").alias("order_date"),
+        clean_code(first.getField("ponbr")).alias("order_no"),
+        first.getField("k4").alias("receipt_date"),
+        clean_code(first.getField("rcvnbr")).alias("receipt_no"),
+        invoice.alias("invoice_no"),
         "paid",
         "due",
         "variance",
         "rule",
         F.lit("").alias("auditor_note"),
-        first.getField("pay_date_text").alias("pay_date_text"),
-        first.getField("pay_document").alias("pay_document"),
+        first.getField("paychkdt_ne").alias("pay_date_text"),
+        clean_code(first.getField("paychknbr_ne")).alias("pay_document"),
     )
 
 
