@@ -17,9 +17,14 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped around codes: the characters of the regex class \s.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_ws(c) -> Column:
-    """Remove surrounding white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space, tabs included (``trim`` keeps tabs).
+    ``btrim`` with an explicit character set avoids a regex on every value."""
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
@@ -34,8 +39,10 @@ def blank_to_null(c) -> Column:
 
 
 def clean_code(c) -> Column:
-    """Trimmed code; ``123.0`` becomes ``123``; null becomes ''."""
-    cleaned = F.regexp_replace(trim_ws(col_of(c)), r"^(-?\d+)\.0$", "$1")
+    """Trimmed code; ``123.0`` becomes ``123``; null becomes ''. The regex runs
+    only on values ending in '.0'."""
+    trimmed = trim_ws(col_of(c))
+    cleaned = F.when(trimmed.endswith(".0"), F.regexp_replace(trimmed, r"^(-?\d+)\.0$", "$1")).otherwise(trimmed)
     return F.coalesce(cleaned, F.lit(""))
 
 

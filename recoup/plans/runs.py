@@ -78,21 +78,30 @@ def write_package(result, out_root: str, metrics: DataFrame | None = None) -> Da
 
 
 def coverage_gate(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
-                  minimum: float = config.MIN_INVOICE_COVERAGE) -> DataFrame:
+                  minimum: float = config.MIN_INVOICE_COVERAGE, tax_fallback: DataFrame | None = None) -> DataFrame:
     """Vendors due for matching: matched when the lake has candidate lines for
     them; else passed when at least ``minimum`` of their lines already carry a
     nonzero invoice cost, else rejected (they go to a rejects table and the
-    other vendors continue)."""
+    other vendors continue). Tax IDs resolve as in matching, with
+    ``tax_fallback`` (vendor_id, tax_id) for vendors whose lines carry none.
+
+    Line-level work is two aggregations (candidate invoice lines per tax ID,
+    lines and coverage per vendor); everything after joins per-vendor rows."""
     due = wanted_pairs(plan).select(F.col("prov").cast("string").alias("vendor_id")).distinct()
     due_lines = lines.withColumn("vendor_id", vendor_id()).join(due, "vendor_id", "left_semi")
     candidates = matching.prune_candidates(matching.chosen_invoice_lines(invoices), due_lines)
     per_tax = candidates.groupBy("tax_id").agg(F.count(F.lit(1)).alias("candidate_lines"))
-    taxed = matching.ledger_with_tax_ids(due_lines)
-    per_vendor = taxed.groupBy("vendor_id", "tax_id").agg(
+    per_vendor = due_lines.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(quality.invoice_cost_present().cast("double")).alias("coverage"),
     )
-    out = per_vendor.join(per_tax, "tax_id", "left").withColumn(
+    taxes = matching.vendor_tax_ids(due_lines)
+    if tax_fallback is not None:
+        taxes = taxes.join(tax_fallback.withColumnRenamed("tax_id", "fallback_tax_id"), "vendor_id", "left").select(
+            "vendor_id",
+            F.when(F.col("tax_id") != "", F.col("tax_id")).otherwise(F.coalesce("fallback_tax_id", F.lit(""))).alias("tax_id"),
+        )
+    out = per_vendor.join(taxes, "vendor_id", "left").join(per_tax, "tax_id", "left").withColumn(
         "candidate_lines", F.coalesce("candidate_lines", F.lit(0)).cast("bigint")
     )
     status = (
@@ -147,15 +156,15 @@ def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan:
     coverage, match the years due for matching, audit, net refunds and claim."""
     settings = settings or config.AuditSettings()
     scoped = year_scope(lines, plan_years(plan))
-    gate = materialize(coverage_gate(scoped, invoices, plan, settings.min_invoice_coverage))
+    fallback = None
+    if tax_ids is not None:
+        fallback = resolved_tax_ids(tax_ids).select(F.col("prov").cast("string").alias("vendor_id"), "tax_id")
+    gate = materialize(coverage_gate(scoped, invoices, plan, settings.min_invoice_coverage, fallback))
     rejected = gate.filter(F.col("status") == "reject").select("vendor_id")
     kept = scoped.withColumn("_vendor", vendor_id()).join(
         rejected.withColumnRenamed("vendor_id", "_vendor"), "_vendor", "left_anti"
     ).drop("_vendor")
     match_pairs = wanted_pairs(plan).select(F.col("prov").cast("string").alias("vendor_id"), F.col("anio").alias("year"))
-    fallback = None
-    if tax_ids is not None:
-        fallback = resolved_tax_ids(tax_ids).select(F.col("prov").cast("string").alias("vendor_id"), "tax_id")
     # The matched ledger feeds the metrics and every audit output; it is written
     # once under the run folder and read back, so matching runs once.
     matched = _write(scoped_match(kept, invoices, match_pairs, fallback), os.path.join(out_root, "ledger"), by=())
