@@ -77,7 +77,7 @@ def write_package(result, out_root: str, metrics: DataFrame | None = None) -> Da
     return _write_by_vendor(surviving, os.path.join(out_root, "claims"))
 
 
-def coverage_gate(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
+def gate_vendors(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
                   minimum: float = config.MIN_INVOICE_COVERAGE, tax_fallback: DataFrame | None = None) -> DataFrame:
     """Vendors due for matching: matched when the lake has candidate lines for
     them; else passed when at least ``minimum`` of their lines already carry a
@@ -119,17 +119,13 @@ def coverage_gate(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
     )
 
 
-def _gate_job(spark: SparkSession, root: str) -> DataFrame:
-    return coverage_gate(
+def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or reject vendors due for matching that have no candidate invoice lines."""
+    return gate_vendors(
         read_table(spark, root, PURCHASES), read_table(spark, root, INVOICES), read_table(spark, root, AUDIT_PLAN)
     )
 
 
-def coverage_gate_job(spark: SparkSession, root: str) -> DataFrame:
-    """Pass or reject vendors due for matching that have no candidate invoice lines."""
-    return _gate_job(spark, root)
-
-
 LEDGER_MATCH_OUTPUT = ("match_tier", "cells_filled")
 
 
@@ -159,7 +155,7 @@ def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan:
     fallback = None
     if tax_ids is not None:
         fallback = resolved_tax_ids(tax_ids).select(F.col("prov").cast("string").alias("vendor_id"), "tax_id")
-    gate = materialize(coverage_gate(scoped, invoices, plan, settings.min_invoice_coverage, fallback))
+    gate = materialize(gate_vendors(scoped, invoices, plan, settings.min_invoice_coverage, fallback))
     rejected = gate.filter(F.col("status") == "reject").select("vendor_id")
     kept = scoped.withColumn("_vendor", vendor_id()).join(
         rejected.withColumnRenamed("vendor_id", "_vendor"), "_vendor", "left_anti"
