@@ -114,13 +114,25 @@ def vendor_volumes(lines: DataFrame) -> DataFrame:
 
 
 def vendor_tax_ids(lines: DataFrame) -> DataFrame:
-    """Each vendor's tax ID: the cnpj of its first line (by line_seq) that has one."""
-    has_tax = ~is_blank("cnpj")
-    first = F.min(F.when(has_tax, F.struct(F.col("line_seq"), tax_id("cnpj").alias("tax_id"))))
-    return (
-        lines.groupBy(vendor_id().alias("vendor_id"))
-        .agg(first.alias("first"))
-        .select("vendor_id", F.coalesce(F.col("first.tax_id"), F.lit("")).alias("tax_id"))
+    """Each vendor's tax ID: the cnpj of its first line (by line_seq) that has one,
+    trimmed and upper-cased; '' when none has.
+
+    A hash aggregate finds each vendor's first line_seq with a tax ID; a join on
+    (vendor, line_seq), one row per vendor on the small side, fetches that
+    line's tax ID. No line-level sort is needed."""
+    keyed = lines.select(
+        vendor_id().alias("vendor_id"),
+        F.col("line_seq"),
+        F.when(~is_blank("cnpj"), tax_id("cnpj")).alias("tax_id"),
+    )
+    firsts = keyed.groupBy("vendor_id").agg(F.min(F.when(F.col("tax_id").isNotNull(), F.col("line_seq"))).alias("first_seq"))
+    picked = keyed.join(
+        firsts.filter(F.col("first_seq").isNotNull()).withColumnRenamed("first_seq", "line_seq"),
+        ["vendor_id", "line_seq"],
+        "inner",
+    ).select("vendor_id", F.col("tax_id").alias("first_tax_id"))
+    return firsts.join(picked, "vendor_id", "left").select(
+        "vendor_id", F.coalesce(F.col("first_tax_id"), F.lit("")).alias("tax_id")
     )
 
 
