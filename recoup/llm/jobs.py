@@ -110,7 +110,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smallest document id that each document is a near copy of, directly or through others."""
-    found = near_copies.with_first_of_group(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = near_copies.with_first_of_group(_table(spark, tables_dir, "documents"), columns=("doc_id",))
     return found.select("doc.doc_id", "n_shingles", F.col("first").alias("component_id"))
 
 

@@ -18,8 +18,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.components import components
@@ -29,7 +30,7 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 SHINGLE = 4
 SIMILAR = 85  # percent
 _LEAST = 100 // (100 - SIMILAR)  # smaller sets link only if equal
-_BLOCK = 4096  # neighbours of a hub compared in one task
+_BLOCK = 1_000_000  # shingles of a hub's neighbours compared in one task
 
 
 def _classes() -> np.ndarray:
@@ -84,12 +85,17 @@ def signatures(shingles: np.ndarray, light: int) -> np.ndarray:
     for place in (own, own + 1):
         if place > own and size * 100 < SIMILAR * CLASSES[place]:
             break  # no set of the next class is similar
-        buckets = int(DIFFERENCE[place]) + (2 if place < light else 1)
+        needed = int(DIFFERENCE[place]) + (2 if place < light else 1)
+        buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
         np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
         each = mixed(sums + mixed(np.arange(buckets, dtype=np.uint64) + np.uint64(place << 32)))
+        # Enough buckets agree even among those with shingles, if there are ``needed`` of
+        # them. Only sets with fewer, on both sides of a pair, must meet in empty ones.
+        if np.count_nonzero(sums) >= needed:
+            each = each[sums != 0]
         if place < light:
-            a, b = np.triu_indices(buckets, 1)
+            a, b = np.triu_indices(len(each), 1)
             each = mixed(each[a] + np.uint64(3) * each[b])
         found.append(each)
     return np.concatenate(found).view(np.int64)
@@ -155,66 +161,82 @@ def _similar(size_a, size_b, difference):
     return difference * (100 + SIMILAR) <= (size_a + size_b) * (100 - SIMILAR)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set's exact difference from its hub."""
-    for batch in batches:
-        differences, linked, sizes = [], [], []
-        for own, hub in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            own, hub = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
-            difference = np.setxor1d(own, hub, assume_unique=True)
-            differences.append(difference.tobytes())
-            linked.append(_similar(len(own), len(hub), len(difference)))
-            sizes.append(len(own))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()), pa.array(differences, pa.binary())],
-            ["set_key", "hub", "size", "linked", "difference"],
-        )
-
-
-def _rest(group: pa.Table) -> pa.Table:
-    """Links between neighbours of one hub of which one at least isn't similar to it.
-
-    Two sets differ exactly where their differences from the hub differ, so these
-    short lists replace the sets."""
-    keys, sizes = group["set_key"].to_numpy(), group["size"].to_numpy()
-    linked, left = group["linked"].to_numpy(), group["as_left"].to_numpy()
-    lists = [np.frombuffer(value, np.uint64) for value in group["difference"].to_pylist()]
-    lengths = np.array([len(x) for x in lists])
-    elements, column = np.unique(np.concatenate(lists), return_inverse=True)
-    row = np.repeat(np.arange(len(lists)), lengths)
-    common = np.bincount(column, minlength=len(elements)) > 1
-    place = np.cumsum(common) - 1
-    row, column = row[common[column]], place[column[common[column]]]
-    lefts, rights = np.flatnonzero(left & ~linked), np.flatnonzero(group["as_right"].to_numpy())
-    found_a, found_b = [], []
-    width = int(common.sum())
-    for from_a in range(0, len(lefts), 256):
-        a = lefts[from_a : from_a + 256]
-        overlap = np.zeros((len(a), len(rights)), np.float32)
-        for at in range(0, width, 4096):
-            part = (column >= at) & (column < at + 4096)
-            incidence = np.zeros((len(lists), min(4096, width - at)), np.float32)
-            incidence[row[part], column[part] - at] = 1
-            overlap += incidence[a] @ incidence[rights].T
-        difference = lengths[a][:, None] + lengths[rights][None, :] - 2 * overlap.astype(np.int64)
-        x, y = np.nonzero(_similar(sizes[a][:, None], sizes[rights][None, :], difference))
-        found_a.append(keys[a[x]])
-        found_b.append(keys[rights[y]])
-    empty = [np.empty(0, np.int64)]
-    a, b = np.concatenate(found_a + empty), np.concatenate(found_b + empty)
-    return pa.table({"a": a[a != b], "b": b[a != b]})
-
-
-def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The group of near copies of each row of ``documents``: ``doc`` (the row as it
-    came), ``n_shingles`` and ``group``, equal for rows linked directly or through
+HUB, LEFT, RIGHT = 0, 1, 2  # a set's part in a group: the hub, or bits of what it is compared as
+
+
+def _links(group: pa.Table) -> pa.Table:
+    """Links among the neighbours of one hub. All are compared with the hub. Those that
+    aren't similar to it are compared with the others. Two sets differ exactly where
+    their differences from the hub differ, so these shorter lists replace the sets.
+    Neighbours apart from the hub are also returned, with nothing they link to."""
+    part, keys = group["part"].to_numpy(), group["set_key"].to_numpy()
+    sets = [np.frombuffer(value, np.uint64) for value in group["shingles"].to_pylist()]
+    at = int(np.flatnonzero(part == HUB)[0])
+    hub, hub_key = sets[at], keys[at]
+    others = np.flatnonzero(part != HUB)
+    part, keys = part[others], keys[others]
+    sizes = np.array([len(sets[i]) for i in others], np.int64)
+    lists = [np.setxor1d(sets[i], hub, assume_unique=True) for i in others]
+    lengths = np.array([len(x) for x in lists], np.int64)
+    near = _similar(sizes, len(hub), lengths)
+    lefts, rights = np.flatnonzero((part & LEFT > 0) & ~near), np.flatnonzero(part & RIGHT > 0)
+    found_a, found_b = [keys[near]], [np.full(near.sum(), hub_key)]
+    if len(lefts) and len(others) > 1:
+        elements, column = np.unique(np.concatenate(lists), return_inverse=True)
+        row = np.repeat(np.arange(len(lists)), lengths)
+        common = np.bincount(column, minlength=len(elements)) > 1
+        place, width = np.cumsum(common) - 1, int(common.sum())
+        row, column = row[common[column]], place[column[common[column]]]
+        for first in range(0, len(lefts), 256):
+            some = lefts[first : first + 256]
+            overlap = np.zeros((len(some), len(rights)), np.float32)
+            for start in range(0, width, 4096):
+                here = (column >= start) & (column < start + 4096)
+                incidence = np.zeros((len(lists), min(4096, width - start)), np.float32)
+                incidence[row[here], column[here] - start] = 1
+                overlap += incidence[some] @ incidence[rights].T
+            difference = lengths[some][:, None] + lengths[rights][None, :] - 2 * overlap.astype(np.int64)
+            x, y = np.nonzero(_similar(sizes[some][:, None], sizes[rights][None, :], difference))
+            found_a.append(keys[some[x]])
+            found_b.append(keys[rights[y]])
+    a, b = np.concatenate(found_a), np.concatenate(found_b)
+    apart = keys[lefts]
+    return pa.table(
+        {
+            "hub": np.full(len(a) + len(apart), hub_key),
+            "a": np.concatenate((a, apart)),
+            "b": pa.concat_arrays([pa.array(b, pa.int64()), pa.nulls(len(apart), pa.int64())]),
+        }
+    )
+
+
+def _maybe_in(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for all keys of ``rows`` and few others, from a bitmap of
+    one megabyte whatever the number of rows. It spares most texts a shuffle."""
+    spot = F.pmod(F.col(key), F.lit(1 << 23)) + 1
+    bits = rows.groupBy(F.bitmap_bucket_number(spot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    bitmap = {row.bucket: np.frombuffer(row.bits, np.uint8) for row in bits.collect()}
+    blank = np.zeros(4096, np.uint8)
+    table = np.concatenate([bitmap.get(bucket, blank) for bucket in range(1, 257)])
+
+    @F.pandas_udf("boolean")
+    def there(keys: pd.Series) -> pd.Series:
+        place = keys.to_numpy() % (1 << 23)
+        return pd.Series(table[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1)
+
+    return there(F.col(key))
+
+
+def near_copy_groups(documents: DataFrame, text: str = "text", columns: tuple[str, ...] = ("*",)) -> DataFrame:
+    """The group of near copies of each row of ``documents``: ``doc`` (the row's
+    ``columns``), ``n_shingles`` and ``group``, equal for rows linked directly or through
     others. Two texts link when their sets of lower-case four-word shingles have a
     Jaccard similarity of 0.85 or more. Shorter texts have one shingle of all their
     words. Null and blank texts have none, and each such row is alone: its group is
     null. An empty table gives no rows.
     """
     told = documents.select(
-        F.struct("*").alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
+        F.struct(*columns).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     ).withColumn("text_key", F.xxhash64("text"))
     described = told.select("text_key", "text").mapInArrow(_describe, "text_key long, n_shingles long, set_key long")
     # One row per distinct text; copies are counted before they are moved.
@@ -237,32 +259,38 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     pairs = written(shared.join(hubs, "signature").filter("set_key != hub").select("set_key", "hub").distinct(), "hub-pairs")
 
     wanted = pairs.select("set_key").union(pairs.select("hub")).distinct()
-    chosen = texts.join(wanted, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
-    bodies = told.select("text_key", "text").join(chosen, "text_key").dropDuplicates(["text_key"])
-    sets = written(bodies.select("set_key", "text").mapInArrow(_sets, "set_key long, shingles binary"), "shingle-sets")
-    compared = written(
-        pairs.join(sets, "set_key")
-        .join(sets.select(F.col("set_key").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-        .select("set_key", "hub", "shingles", "hub_shingles")
-        .mapInArrow(_compare, "set_key long, hub long, size long, linked boolean, difference binary"),
-        "hub-differences",
+    chosen = written(
+        texts.join(wanted, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n")),
+        "chosen-texts",
     )
-
-    # Hubs with neighbours that aren't similar to them; large ones are cut into blocks.
-    open_hubs = compared.groupBy("hub").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart"))
-    open_hubs = open_hubs.filter("apart > 0 and n > 1").select("hub", F.ceil(F.col("n") / _BLOCK).alias("blocks"))
-    members = compared.join(open_hubs, "hub").withColumn("own", F.pmod(F.xxhash64("set_key"), "blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    cells = F.array(
-        F.struct(F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("as_left"), (F.col("own") == F.col("other")).alias("as_right")),
-        F.struct(F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("as_left"), F.lit(True).alias("as_right")),
+    bodies = told.select("text_key", "text").filter(_maybe_in(chosen, "text_key")).join(chosen, "text_key")
+    sets = written(
+        bodies.dropDuplicates(["text_key"]).select("set_key", "text").mapInArrow(_sets, "set_key long, shingles binary"), "shingle-sets"
     )
-    cells = F.filter(cells, lambda cell: cell["as_left"] | (cell["i"] != cell["j"]))
-    rest = (
-        members.select("hub", "set_key", "size", "linked", "difference", F.inline(cells))
-        .groupBy("hub", "i", "j").applyInArrow(_rest, "a long, b long")
-    )
-    links = compared.filter("linked").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).union(rest)
+
+    # The neighbours of a hub are compared in blocks of bounded size, one for nearly all.
+    weights = pairs.join(chosen.select("set_key", "n"), "set_key").groupBy("hub").agg(F.sum("n").alias("n"))
+    blocks = written(weights.select("hub", (F.floor(F.col("n") / _BLOCK) + 1).alias("blocks")), "hub-blocks")
+    placed = pairs.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns, schema = ("hub", "i", "j", "part", "set_key"), "hub long, a long, b long"
+
+    def linked(parts: DataFrame) -> DataFrame:
+        return parts.select(*columns).join(sets, "set_key").groupBy("hub", "i", "j").applyInArrow(_links, schema)
+
+    hub_in = blocks.select("hub", every.alias("i")).select("hub", "i", F.col("i").alias("j"), F.lit(HUB).alias("part"), F.col("hub").alias("set_key"))
+    both = placed.select("hub", F.col("block").alias("i"), F.col("block").alias("j"), F.lit(LEFT | RIGHT).alias("part"), "set_key")
+    links = written(linked(both.unionByName(hub_in.join(both.select("hub", "i").distinct(), ["hub", "i"]))), "links")
+    if not blocks.filter("blocks > 1").isEmpty():
+        # Sets apart from a hub that has several blocks also meet the other blocks.
+        apart = links.filter("b is null").select("hub", F.col("a").alias("set_key"))
+        large = placed.filter("blocks > 1")
+        lefts = large.join(apart, ["hub", "set_key"]).withColumn("j", every).filter("j != block")
+        lefts = lefts.select("hub", F.col("block").alias("i"), "j", F.lit(LEFT).alias("part"), "set_key")
+        cells = lefts.select("hub", "i", "j").distinct()
+        rights = large.select("hub", F.col("block").alias("j"), F.lit(RIGHT).alias("part"), "set_key").join(cells, ["hub", "j"])
+        hub_too = cells.select("*", F.lit(HUB).alias("part"), F.col("hub").alias("set_key"))
+        links = links.unionByName(linked(lefts.unionByName(rights.select(*columns)).unionByName(hub_too)))
     groups = components(links).select(F.col("node").alias("set_key"), "root")
     named = texts.join(groups, "set_key", "left").select(
         "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("group")
@@ -270,10 +298,12 @@ def near_copy_groups(documents: DataFrame, text: str = "text") -> DataFrame:
     return told.select("doc", "text_key").join(named, "text_key").select("doc", "n_shingles", "group")
 
 
-def with_first_of_group(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def with_first_of_group(
+    documents: DataFrame, text: str = "text", key: str = "doc_id", columns: tuple[str, ...] = ("*",)
+) -> DataFrame:
     """``near_copy_groups`` with ``first``, the smallest id in each row's group; rows
     without a group have their own id."""
-    rows = near_copy_groups(documents, text).withColumn("id", F.col("doc")[key])
+    rows = near_copy_groups(documents, text, columns).withColumn("id", F.col("doc")[key])
     firsts = rows.filter("group is not null").groupBy("group").agg(F.min("id").alias("first"))
     return rows.join(firsts, "group", "left").select("doc", "n_shingles", "group", F.coalesce("first", "id").alias("first"))
 
