@@ -217,7 +217,7 @@ def _scored(listed: list[str], share: np.ndarray, parameters: np.ndarray, freque
     return task
 
 
-def score_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", rate: float = 0.05) -> DataFrame:
+def score_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", rate: float = 0.2) -> DataFrame:
     """Train on four fifths of the documents and score all of them.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
