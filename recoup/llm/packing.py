@@ -9,6 +9,7 @@ Packing happens inside the tasks that tokenise, so no text or token is shuffled.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -22,7 +23,8 @@ END_OF_DOCUMENT = 0
 TIERS = (1024, 512, 256)
 STEP_TOKENS = 16 * 1024
 _POOL_TOKENS = 2_000_000
-_CACHED_PIECES = 1_500_000
+_CACHED_PIECES = 400_000
+_TOGETHER = 500
 
 _PIECES = (
     "doc_id long, start long, ids binary, doc_tokens long, "
@@ -40,6 +42,7 @@ class TokenIds:
 
     _cut = re.compile(r" (?=\S)")
     _odd = re.compile(r" (?!\S)")
+    _space = re.compile(r"\s")
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,6 +50,10 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        # A space at a token's start is written as this letter in byte-level vocabularies.
+        spaced = [place for token, place in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[spaced] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -57,23 +64,41 @@ class TokenIds:
 
         self.places = Places()
         self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.starts = self.lengths = np.empty(0, np.int64)
 
     def _learn(self) -> None:
-        """Encode the pieces that were met for the first time."""
-        known = len(self.ends) - 1
-        if len(self.places) == known:
+        """Encode the pieces that were met for the first time. Those without white space
+        are encoded many at a time; each begins with the token that holds its space."""
+        known = len(self.starts)
+        fresh = list(itertools.islice(self.places, known, None))
+        if not fresh:
             return
-        fresh = list(self.places)[known:]
+        plain = [i for i, piece in enumerate(fresh) if isinstance(piece, str) and not self._space.search(piece)]
+        rest = set(range(len(fresh))).difference(plain)
+        starts, lengths = np.zeros((2, len(fresh)), np.int64)
+        found, at = [self.ids], len(self.ids)
+        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        texts = [" " + " ".join([fresh[i] for i in group]) for group in groups]
+        for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            first = np.flatnonzero(self.spaced[ids])
+            if len(first) != len(group):
+                rest.update(group)
+                continue
+            starts[group], lengths[group] = at + first, np.diff(first, append=len(ids))
+            found.append(ids)
+            at += len(ids)
+        others = sorted(rest)
         # A text's first piece is kept as a tuple: no space stands before it.
-        found = self.tokenizer.encode_batch_fast(
-            [piece[0] if isinstance(piece, tuple) else " " + piece for piece in fresh], add_special_tokens=False
-        )
-        lists = [encoding.ids for encoding in found]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter((i for ids in lists for i in ids), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate((self.ids, flat))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
+        texts = [fresh[i][0] if isinstance(fresh[i], tuple) else " " + fresh[i] for i in others]
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, np.uint32)
+            starts[i], lengths[i] = at, len(ids)
+            found.append(ids)
+            at += len(ids)
+        self.ids = np.concatenate(found)
+        self.starts = np.concatenate((self.starts, starts))
+        self.lengths = np.concatenate((self.lengths, lengths))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > _CACHED_PIECES:
@@ -86,7 +111,7 @@ class TokenIds:
         self._learn()
         result = []
         for at in places:
-            starts, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
+            starts, lengths = self.starts[at], self.lengths[at]
             before = np.cumsum(lengths) - lengths
             result.append(self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())])
         return result
