@@ -236,7 +236,15 @@ def score_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", r
     if not totals[0]:
         return spark.createDataFrame([], "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
-    top = counts.orderBy(F.desc("n"), "word").limit(_FREQUENT).collect()
+    # The most frequent words, down to the count at which they would become too many.
+    step = F.floor(F.log2("n") * 16).cast("int")
+    least, many = 1 << 62, 0
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        many += row["count"]
+        if many > _FREQUENT:
+            break
+        least = row.step
+    top = sorted(counts.filter(step >= least).collect(), key=lambda row: (-row.n, row.word))
     listed = [row.word for row in top if row.word != END][: SYMBOLS - CLASSES - 1]
     ending = F.substring(F.col("word").cast("binary"), -2, 2)
     others = counts.filter(~F.col("word").isin([END, *listed]))
