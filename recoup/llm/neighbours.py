@@ -196,7 +196,7 @@ def nearest(
     full = first.groupBy("query_id").count().filter(F.col("count") >= k)
     short = probes_of.select("query_id").join(full, "query_id", "left_anti")
     if not short.isEmpty():
-        everywhere = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("long"))
+        everywhere = short.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
         all_of = searched(everywhere.withColumn("cells", F.lit(None).cast("array<long>")))
         first = first.join(full, "query_id", "left_semi").unionByName(ranked(all_of))
     return first.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
