@@ -175,8 +175,9 @@ def expand_year_specs(requests: DataFrame) -> dict:
         F.col("rfc"), F.col("fechas"), tid.alias("tax_id"), spec.alias("spec")
     )
     is_range = F.col("spec").rlike(YEAR_RANGE)
-    lo = F.regexp_extract("spec", YEAR_RANGE, 1).cast("int")
-    hi = F.regexp_extract("spec", YEAR_RANGE, 2).cast("int")
+    # Numbers of any length: those too long for an int become null, which is out of range.
+    lo = F.regexp_extract("spec", YEAR_RANGE, 1).try_cast("int")
+    hi = F.regexp_extract("spec", YEAR_RANGE, 2).try_cast("int")
     tokens = F.filter(F.split(F.coalesce(F.col("spec"), F.lit("")), r"[\s,]+"), lambda t: t != "")
     staged = staged.withColumns(
         {
@@ -186,18 +187,23 @@ def expand_year_specs(requests: DataFrame) -> dict:
             "tokens": F.when(~is_range, tokens),
         }
     )
+    in_range = F.coalesce(
+        F.col("lo").between(config.FIRST_REQUEST_YEAR, config.LAST_REQUEST_YEAR)
+        & F.col("hi").between(config.FIRST_REQUEST_YEAR, config.LAST_REQUEST_YEAR),
+        F.lit(False),
+    )
     listed = F.transform("tokens", lambda t: F.when(t.rlike(r"^[0-9]{4}$"), t.cast("int")))
     staged = staged.withColumn(
         "years",
         F.when(
-            F.col("is_range") & (F.col("lo") <= F.col("hi")),
+            F.col("is_range") & in_range & (F.col("lo") <= F.col("hi")),
             F.sequence(F.col("lo"), F.col("hi")),
         ).when(~F.col("is_range"), listed),
     )
     bad_year = F.exists(
         F.coalesce(F.col("years"), F.array().cast("array<int>")),
         lambda y: y.isNull() | (y < config.FIRST_REQUEST_YEAR) | (y > config.LAST_REQUEST_YEAR),
-    ) | (F.col("is_range") & ((F.col("lo") < config.FIRST_REQUEST_YEAR) | (F.col("hi") > config.LAST_REQUEST_YEAR)))
+    ) | (F.col("is_range") & ~in_range)
     reason = (
         F.when(F.col("tax_id").isNull() | (F.col("tax_id") == ""), F.lit("blank_tax_id"))
         .when(F.col("is_range") & (F.col("lo") > F.col("hi")), F.lit("reversed_range"))
@@ -216,8 +222,8 @@ def audit_scope(plan: DataFrame, priority: DataFrame, delivered: DataFrame | Non
     """Per vendor: years to audit and to match, label, gaps, partial-match flag,
     date range, volume, lowest coverage, priority and delivered flag.
 
-    A final year of 2025 or later ends on 2026-03-31 so that late receipts of
-    the last year fall inside the range."""
+    A final year of 2025 or 2026 ends on 2026-03-31 so that late receipts of 2025
+    fall inside the range; any other ends with its last day."""
     conformed = conform_plan(plan).filter(F.col("verb").isin(config.VERB_DOWNLOAD_AND_RUN, config.VERB_RUN))
     prio = priority.groupBy(F.col("proveedor").cast("bigint").alias("prov")).agg(F.min("prioridad").alias("prioridad"))
     per_vendor = conformed.groupBy("prov").agg(
@@ -236,7 +242,7 @@ def audit_scope(plan: DataFrame, priority: DataFrame, delivered: DataFrame | Non
         .when(last - first + 1 == n, F.concat(first.cast("string"), F.lit("-"), last.cast("string")))
         .otherwise(F.array_join("audit_years", ", "))
     )
-    end = F.when(last >= 2025, F.lit("2026-03-31")).otherwise(F.concat(last.cast("string"), F.lit("-12-31")))
+    end = F.when(last.isin(2025, 2026), F.lit("2026-03-31")).otherwise(F.concat(last.cast("string"), F.lit("-12-31")))
     out = per_vendor.join(prio, "prov", "left").select(
         "prov",
         F.col("audit_years").cast("array<int>"),

@@ -33,7 +33,7 @@ WITH f AS (
            list_max(audit_years) - list_min(audit_years) + 1 <> len(audit_years) AS has_gaps,
            len(match_years) > 0 AND len(match_years) < len(audit_years) AS partial_match,
            make_date(list_min(audit_years), 1, 1) AS start_date,
-           CASE WHEN list_max(audit_years) >= 2025 THEN DATE '2026-03-31' ELSE make_date(list_max(audit_years), 12, 31) END AS end_date,
+           CASE WHEN list_max(audit_years) IN (2025, 2026) THEN DATE '2026-03-31' ELSE make_date(list_max(audit_years), 12, 31) END AS end_date,
            v.lines::BIGINT AS lines, v.min_coverage, coalesce(prio.prioridad, 99999)::INTEGER AS priority
     FROM v LEFT JOIN prio USING (prov)
 )

@@ -42,7 +42,7 @@ WITH f AS (
     SELECT vendor_folder, first(reason ORDER BY amount DESC NULLS LAST, reason DESC) AS reason
     FROM (SELECT vendor_folder, reason, sum(claimable) AS amount FROM detail GROUP BY ALL) GROUP BY vendor_folder
 ), summary AS (
-    SELECT rc.vendor_folder, pv.vendor_id, rc.vendor_name,
+    SELECT rc.vendor_folder, coalesce(nullif(regexp_extract(rc.vendor_folder, '^[0-9]+'), ''), pv.vendor_id) AS vendor_id, rc.vendor_name,
            coalesce(pv.first_receipt, rc.first_refund) AS span_start, coalesce(pv.last_receipt, rc.last_refund) AS span_end,
            coalesce(pv.years, [])::INTEGER[] AS years, coalesce(pv.receipts, 0) AS receipts,
            round_even(coalesce(pv.paid, 0), 2) AS paid, round_even(coalesce(pv.due, 0), 2) AS due,

@@ -61,9 +61,11 @@ def vendor_findings_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_as_history(summary: DataFrame) -> DataFrame:
-    """A vendor summary in the shape of the findings history."""
+    """A vendor summary in the shape of the findings history. The vendor is the number
+    its folder starts with, so vendors whose claims fell to zero are there too."""
+    number = F.regexp_extract("vendor_folder", "^[0-9]+", 0)
     return summary.select(
-        F.col("vendor_id").alias("proveedor"),
+        F.when(number != "", number).otherwise(F.col("vendor_id")).alias("proveedor"),
         F.col("vendor_name").alias("nombre"),
         F.col("receipts").alias("recibos"),
         F.col("claimable").alias("monto_reclamable"),

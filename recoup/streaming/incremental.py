@@ -14,6 +14,7 @@ its rows told apart.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,12 +104,15 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
 
 
 def match_history_append(history_path: str, metrics: DataFrame, run_ts, origin: str) -> DataFrame:
-    """Appends a run's match metrics with its time and origin; returns the current
-    view: the latest run per vendor, in numeric vendor order."""
-    rows = metrics.withColumns({"run_ts": F.lit(run_ts).cast("timestamp"), "origin": F.lit(origin)})
+    """Appends a run's match metrics with its time, origin and an ID of its own;
+    returns the current view: one row per vendor, from its latest run, in numeric
+    vendor order. Of runs with equal times, the one with the higher ID counts."""
+    rows = metrics.withColumns(
+        {"run_ts": F.lit(run_ts).cast("timestamp"), "origin": F.lit(origin), "run_id": F.lit(uuid.uuid4().hex)}
+    )
     history = append_rows(rows, history_path)
-    latest = history.groupBy("vendor_id").agg(F.max("run_ts").alias("run_ts"))
-    current = history.join(latest, ["vendor_id", "run_ts"])
+    latest = history.groupBy("vendor_id").agg(F.max(F.struct("run_ts", "run_id"))["run_id"].alias("run_id"))
+    current = history.join(latest, ["vendor_id", "run_id"])
     numeric = F.when(F.col("vendor_id").rlike(r"^[0-9]+$"), F.col("vendor_id").cast("decimal(38,0)"))
     return current.orderBy(numeric.asc_nulls_last(), F.col("vendor_id"))
 
@@ -116,11 +120,12 @@ def match_history_append(history_path: str, metrics: DataFrame, run_ts, origin:
 def refresh_findings(catalog: DataFrame, delivered: DataFrame, cache_root: str, version: str) -> DataFrame:
     """Findings rows of every delivered file, re-reading only files whose
     fingerprint changed since the cached version, reusing the rest and dropping
-    files that are gone. Writes the new cache under ``version`` and returns it."""
+    files that are gone. The new cache goes to a fresh folder named after
+    ``version``; the one before stays readable until the pointer moves."""
     spark = catalog.sparkSession
     manifest = catalog.select("path", "fingerprint")
     current = os.path.join(cache_root, "current")
-    new_path = os.path.join(cache_root, version)
+    new_path = os.path.join(cache_root, f"{version}-{uuid.uuid4().hex[:12]}")
     schema = T.StructType(list(delivered.schema.fields) + [T.StructField("fingerprint", T.StringType())])
     if _exists(spark, current):
         pointer = spark.read.text(current).first()[0]
@@ -132,6 +137,6 @@ def refresh_findings(catalog: DataFrame, delivered: DataFrame, cache_root: str,
         changed = manifest
     fresh = delivered.join(changed, "path").select(*delivered.columns, "fingerprint")
     rows = fresh if reused is None else reused.select(*fresh.columns).unionByName(fresh)
-    rows.write.mode("overwrite").parquet(new_path)
+    rows.write.parquet(new_path)
     spark.createDataFrame([(new_path,)], "value string").coalesce(1).write.mode("overwrite").text(current)
     return spark.read.schema(schema).parquet(new_path)

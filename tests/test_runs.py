@@ -116,3 +116,43 @@ def test_vendor_audit_run_claims_are_overpaid_and_reconciled(spark, data_root):
     )
     assert claims.count() > 0
     assert bad.count() == 0
+
+
+def test_second_refresh_reads_only_changed_files(spark, tmp_path):
+    from recoup.streaming.incremental import refresh_findings
+
+    def catalog(*rows):
+        return spark.createDataFrame(rows, "path string, fingerprint string")
+
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "path string, n int")
+    later = spark.createDataFrame([("a", 2), ("b", 2)], "path string, n int")
+    refresh_findings(catalog(("a", "x"), ("b", "x")), first, str(tmp_path), "v1")
+    found = refresh_findings(catalog(("a", "x"), ("b", "y")), later, str(tmp_path), "v1")
+    assert {(row.path, row.n) for row in found.collect()} == {("a", 1), ("b", 2)}
+
+
+def test_two_match_runs_of_one_time_give_one_current_row(spark, tmp_path):
+    from recoup.streaming.incremental import match_history_append
+
+    metrics = spark.createDataFrame([("12", 3)], "vendor_id string, matched int")
+    match_history_append(str(tmp_path / "history"), metrics, "2026-01-01 00:00:00", "a")
+    assert match_history_append(str(tmp_path / "history"), metrics, "2026-01-01 00:00:00", "b").count() == 1
+
+
+def test_absurd_year_specs_are_rejected(spark):
+    from recoup.operators.scope import expand_year_specs
+
+    specs = ["1-2000000000", "2020-99999999999", "2020-2021"]
+    requests = spark.createDataFrame([("AAA010101AAA", spec) for spec in specs], "rfc string, fechas string")
+    result = expand_year_specs(requests)
+    assert {row.fechas for row in result["rejected"].collect()} == set(specs[:2])
+    assert {row.year for row in result["years"].collect()} == {2020, 2021}
+
+
+def test_compacted_ledger_keeps_every_line(spark, data_root):
+    from recoup.plans.runs import ledger_compaction
+
+    root = os.path.join(data_root, "sf0.001")
+    found = ledger_compaction(spark, root)
+    assert found.count() == spark.read.parquet(f"{root}/purchase_lines.parquet").count()
+    assert found.filter("line_seq is null").isEmpty()
