@@ -88,31 +88,37 @@ def _visited(tables: Tables):
     return task
 
 
-def _rank(k: int):
+def _rank(k: int, tables: int):
     """A function giving the best rows of an index part for each query that visits it."""
     names = ["query_id", "vec_id", "score"]
 
     def task(index: pa.Table, queries: pa.Table) -> pa.Table:
         results: list[list[np.ndarray]] = [[np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]]
         if index.num_rows and queries.num_rows:
-            cells, ids, vectors = index["cell"].to_numpy(), index["vec_id"].to_numpy(), _matrix(index["vector"])
-            order = np.argsort(cells, kind="stable")
-            cells, ids, vectors = cells[order], ids[order], vectors[order]
-            for query_id, query, wanted in zip(
-                queries["query_id"].to_pylist(), _matrix(queries["query"]), queries["cells"].to_pylist(), strict=True
-            ):
-                rows = np.arange(len(cells))
-                if wanted is not None:  # null: all of them
-                    wanted = np.array(wanted)
-                    spans = zip(np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, "right"), strict=True)
-                    rows = np.concatenate([rows[a:b] for a, b in spans])
-                rows = rows[ids[rows] != query_id]
-                # Row by row, so that equal vectors get equal scores wherever they stand.
-                scores = (vectors[rows] * query).sum(axis=1)
-                unique, first = np.unique(ids[rows], return_index=True)
-                best = first[np.lexsort((unique, -scores[first]))[:k]]
-                for result, values in zip(results, (np.full(len(best), query_id), ids[rows[best]], scores[best]), strict=True):
-                    result.append(values)
+            cells, place = np.unique(index["cell"].to_numpy(), return_inverse=True)
+            ids, vectors = index["vec_id"].to_numpy(), _matrix(index["vector"])
+            asked, lists = queries["query_id"].to_pylist(), queries["cells"]
+            wanted_by = _matrix(queries["query"])
+            most = k * tables  # rows that may hold no more than k different vectors
+            for first in range(0, len(asked), 128):
+                block = wanted_by[first : first + 128] @ vectors.T
+                for offset, rough in enumerate(block):
+                    query_id, query = asked[first + offset], wanted_by[first + offset]
+                    visited = lists[first + offset].as_py()
+                    open_rows = ids != query_id
+                    if visited is not None:  # null: all of them
+                        open_rows &= np.isin(cells, visited)[place]
+                    rows = np.flatnonzero(open_rows)
+                    if len(rows) > most:
+                        near = rough[rows]
+                        least = np.partition(near, len(near) - most)[len(near) - most]
+                        rows = rows[near >= least - 1e-9 * max(1.0, abs(least))]
+                    # Row by row, so that equal vectors get equal scores wherever they stand.
+                    scores = (vectors[rows] * query).sum(axis=1)
+                    unique, at = np.unique(ids[rows], return_index=True)
+                    best = at[np.lexsort((unique, -scores[at]))[:k]]
+                    for result, values in zip(results, (np.full(len(best), query_id), ids[rows[best]], scores[best]), strict=True):
+                        result.append(values)
         return pa.table(dict(zip(names, map(np.concatenate, results), strict=True)))
 
     return task
@@ -189,7 +195,7 @@ def nearest(
     def searched(visits: DataFrame) -> DataFrame:
         asked_by_part = visits.join(probes_of, "query_id").select("part", "query_id", "query", "cells")
         return stored.groupBy("part").cogroup(asked_by_part.groupBy("part")).applyInArrow(
-            _rank(k), "query_id long, vec_id long, score double"
+            _rank(k, tables), "query_id long, vec_id long, score double"
         )
 
     first = written(ranked(searched(visits)), "neighbours")
