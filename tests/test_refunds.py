@@ -6,9 +6,6 @@ from __future__ import annotations
 import datetime
 import random
 
-import pytest
-
-from recoup.operators import refunds as refund_ops
 from recoup.plans import refund_jobs, runs
 from tests.conftest import line
 
@@ -37,9 +34,7 @@ def key(number: str, store: str = "7") -> str:
     return "11004" + store.zfill(4)[-4:] + number.zfill(8)[-8:]
 
 
-@pytest.mark.parametrize("large_group", [256, 0])
-def test_worked_refund_cases(spark, build_tables, monkeypatch, large_group):
-    monkeypatch.setattr(refund_ops, "LARGE_GROUP", large_group)
+def test_worked_refund_cases(spark, build_tables):
     lines = []
     seq = iter(range(1, 1000))
     for vendor, variances in (("101", [100, 100, 100]), ("102", [100]), ("103", [100]), ("104", [100, 100]),
@@ -98,10 +93,7 @@ def sequential_allocation(claims, refunds, tolerance=0.005):
     return {k: round(claims[k] - (max(claims[k], 0.0) - balance[k]), 2) for k in claims}
 
 
-@pytest.mark.parametrize("large_group", [256, 0])
-def test_allocation_equals_sequential_loop(spark, build_tables, monkeypatch, large_group):
-    # With a limit of 0 every group takes the grouped pandas walk instead of the array fold.
-    monkeypatch.setattr(refund_ops, "LARGE_GROUP", large_group)
+def test_allocation_equals_sequential_loop(spark, build_tables):
     rng = random.Random(7)
     lines, payments, expected = [], [], {}
     seq, mseq = 0, 0
@@ -131,3 +123,28 @@ def test_allocation_equals_sequential_loop(spark, build_tables, monkeypatch, lar
     assert got.keys() == expected.keys()
     for k in expected:
         assert abs(got[k] - expected[k]) < 0.011, (k, got[k], expected[k])
+
+
+def test_thousands_of_refunds_on_one_invoice(spark, build_tables):
+    lines = [receipt("900", str(n), 50.0, seq=n) for n in range(1, 401)]
+    payments = [invoice_refund(n, "900", 4.0, day=n % 7) for n in range(1, 4001)]
+    root = build_tables(purchase_lines=lines, payment_movements=payments)
+    adjusted = {r["receipt_key"]: r["adjusted_variance"] for r in refund_jobs.refund_allocation(spark, root).collect()}
+    # 4000 x 4 = 320 x 50: the first 320 claims are settled, the others untouched.
+    assert adjusted == {key(str(n)): 0.0 if n <= 320 else 50.0 for n in range(1, 401)}
+
+
+def test_refund_log_and_pending_flags(spark, build_tables):
+    lines = [receipt("901", "1", 100.0, seq=1), receipt("901", "2", 100.0, seq=2)]
+    payments = [invoice_refund(1, "901", 130.0), invoice_refund(2, "901", 20.0, cleared=False),
+                receipt_refund(3, "901", "2", 5.0, cleared=False)]
+    root = build_tables(purchase_lines=lines, payment_movements=payments)
+    log = {(r["movement_seq"], r["receipt_key"]): (r["applied"], r["pending"], r["original_variance"])
+           for r in refund_jobs.refund_application_log(spark, root).collect()}
+    assert log == {
+        (1, key("1")): (-100.0, 0.0, 100.0), (1, key("2")): (-30.0, 0.0, 100.0),
+        (2, key("1")): (0.0, 20.0, 100.0), (2, key("2")): (0.0, 20.0, 100.0), (3, key("2")): (0.0, 5.0, 100.0),
+    }
+    flags = {r["receipt_key"]: (r["pending_count"], r["pending_amount"], r["refund_kinds"])
+             for r in refund_jobs.pending_refund_flags(spark, root).collect()}
+    assert flags == {key("1"): (1, 20.0, "MR8M"), key("2"): (2, 25.0, "KG+MR8M")}
