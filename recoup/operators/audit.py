@@ -359,21 +359,26 @@ def claim_detail(audited: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+def control_tax(rate: str):
+    """The tax at a rate column, backed out of the invoice total."""
+    r = nz(rate)
+    return F.when(r > 0, nz("totfactura") / (F.lit(1.0) + r) * r).otherwise(F.lit(0.0))
+
+
+def tax_disagrees(amount: str, rate: str, tolerance: float = config.TAX_TOLERANCE):
+    """Whether a copied tax amount is further than the tolerance from the one backed out."""
+    return F.abs(nz(amount) - control_tax(rate)) > tolerance
+
+
 def tax_cross_check(lines: DataFrame, tolerance: float = config.TAX_TOLERANCE) -> DataFrame:
     """Flags copied VAT or excise amounts that differ from the tax backed out of
     the invoice total by more than the tolerance. Nothing is corrected."""
-    total = nz("totfactura")
-
-    def control(rate_col):
-        r = nz(rate_col)
-        return F.when(r > 0, total / (F.lit(1.0) + r) * r).otherwise(F.lit(0.0))
-
     return lines.select(
         "line_seq",
-        control("poriva_edi").alias("control_vat"),
-        (F.abs(nz("impiva_edi") - control("poriva_edi")) > tolerance).alias("vat_flag"),
-        control("prieps_edi").alias("control_excise"),
-        (F.abs(nz("imieps_edi") - control("prieps_edi")) > tolerance).alias("excise_flag"),
+        control_tax("poriva_edi").alias("control_vat"),
+        tax_disagrees("impiva_edi", "poriva_edi", tolerance).alias("vat_flag"),
+        control_tax("prieps_edi").alias("control_excise"),
+        tax_disagrees("imieps_edi", "prieps_edi", tolerance).alias("excise_flag"),
     )
 
 
@@ -397,6 +402,3 @@ def claim_totals(claims: DataFrame, vendors: DataFrame) -> DataFrame:
         round_even(F.coalesce("pending_refunds", F.lit(0.0)), 2).alias("pending_refunds"),
     )
 
-
-def trimmed_label():
-    return trim_ws("concepto")

@@ -117,23 +117,12 @@ def vendor_tax_ids(lines: DataFrame) -> DataFrame:
     """Each vendor's tax ID: the cnpj of its first line (by line_seq) that has one,
     trimmed and upper-cased; '' when none has.
 
-    A hash aggregate finds each vendor's first line_seq with a tax ID; a join on
-    (vendor, line_seq), one row per vendor on the small side, fetches that
-    line's tax ID. No line-level sort is needed."""
-    keyed = lines.select(
-        vendor_id().alias("vendor_id"),
-        F.col("line_seq"),
-        F.when(~is_blank("cnpj"), tax_id("cnpj")).alias("tax_id"),
-    )
-    firsts = keyed.groupBy("vendor_id").agg(F.min(F.when(F.col("tax_id").isNotNull(), F.col("line_seq"))).alias("first_seq"))
-    picked = keyed.join(
-        firsts.filter(F.col("first_seq").isNotNull()).withColumnRenamed("first_seq", "line_seq"),
-        ["vendor_id", "line_seq"],
-        "inner",
-    ).select("vendor_id", F.col("tax_id").alias("first_tax_id"))
-    return firsts.join(picked, "vendor_id", "left").select(
-        "vendor_id", F.coalesce(F.col("first_tax_id"), F.lit("")).alias("tax_id")
-    )
+    Lines are combined per vendor and tax ID before they are shuffled, so only a
+    few rows per vendor leave each task."""
+    found = F.when(~is_blank("cnpj"), tax_id("cnpj"))
+    firsts = lines.groupBy(vendor_id().alias("vendor_id"), found.alias("tax_id")).agg(F.min("line_seq").alias("first"))
+    first = F.when(F.col("tax_id").isNotNull(), F.col("first"))
+    return firsts.groupBy("vendor_id").agg(F.coalesce(F.min_by("tax_id", first), F.lit("")).alias("tax_id"))
 
 
 def _years_label(years):
@@ -177,12 +166,13 @@ def missing_invoice_fields(prefix: str = "") -> list:
     return flags
 
 
-def pending_invoice_data(lines: DataFrame) -> DataFrame:
-    """Lines still lacking any electronic-invoice field, for auditors to complete."""
+def pending_invoice_data(lines: DataFrame, keep=()) -> DataFrame:
+    """Lines still lacking any electronic-invoice field, for auditors to complete.
+    ``keep`` names further columns to keep."""
     flags = missing_invoice_fields()
     count = sum((f.cast("int") for f in flags[1:]), flags[0].cast("int"))
     return (
-        lines.select("line_seq", "vndnbr", "strnbr", "rcvnbr", "invnbr", "codbarra", count.alias("missing_count"))
+        lines.select("line_seq", "vndnbr", "strnbr", "rcvnbr", "invnbr", "codbarra", count.alias("missing_count"), *keep)
         .filter(F.col("missing_count") > 0)
     )
 

@@ -25,8 +25,10 @@ from recoup.functions import (
     tax_id,
     trim_ws,
 )
+from recoup.operators.audit import tax_disagrees
 from recoup.operators.common import join_small
-from recoup.operators.ledger import vendor_tax_ids, with_match_keys, vendor_id
+from recoup.operators.ledger import vendor_id, vendor_tax_ids, with_match_keys
+from recoup.sources.tables import new_run_dir
 
 PAYLOAD_FIELDS = tuple(inv for _, inv in config.COPIED_FIELDS)
 
@@ -155,6 +157,16 @@ def prune_candidates(invoices: DataFrame, ledger: DataFrame) -> DataFrame:
     return keyed.filter(F.coalesce(hit, F.lit(False))).drop("strong_hit", "weak_hit")
 
 
+def candidates_per_tax_id(invoices: DataFrame, keyed_ledger: DataFrame) -> DataFrame:
+    """Per tax ID, the invoice lines whose barcode and strong or weak key occur among
+    the ledger lines of the same tax ID. ``keyed_ledger`` has tax IDs and match keys."""
+    keys = F.array_compact(F.array(*[index_key(key, tier) for tier, key in TIERS]))
+    bought = keyed_ledger.select(F.explode(keys).alias("key")).distinct()
+    offered = with_invoice_keys(invoices).groupBy("tax_id", keys.alias("keys")).agg(F.count(F.lit(1)).alias("rows"))
+    found = offered.select("*", F.explode("keys").alias("key")).join(bought, "key", "left_semi").drop("key").distinct()
+    return found.groupBy("tax_id").agg(F.sum("rows").alias("candidate_lines"))
+
+
 def _payload():
     return F.struct(*[F.col(c) for c in PAYLOAD_FIELDS])
 
@@ -192,51 +204,76 @@ def invoice_index(candidates: DataFrame) -> DataFrame:
     return agg.select("key", F.col("lo").eqNullSafe(F.col("hi")).alias("unique"), F.col("lo").alias("payload"))
 
 
+def conflicting_rows(candidates: DataFrame) -> DataFrame:
+    """Ambiguous keys of both tiers with the number of distinct invoice rows they have."""
+    keys = F.array(*[F.struct(F.lit(tier).alias("tier"), index_key(key).alias("key")) for tier, key in TIERS])
+    rows = (
+        candidates.select("tax_id", "barcode_key", F.explode(keys).alias("at"), _payload().alias("payload"))
+        .select("tax_id", "barcode_key", "at.*", "payload")
+        .filter(F.col("key").isNotNull())
+        .distinct()
+    )
+    per_key = rows.groupBy("tax_id", "barcode_key", "tier", "key").agg(F.count(F.lit(1)).alias("rows"))
+    return per_key.filter(F.col("rows") >= 2)
+
+
 def ambiguous_keys(candidates: DataFrame) -> DataFrame:
     """Per tax ID and tier: keys discarded as ambiguous and their distinct rows."""
-    parts = []
-    for tier, key in (("strong", "strong_key"), ("weak", "weak_key")):
-        distinct_rows = (
-            candidates.select("tax_id", index_key(key).alias("key"), _payload().alias("payload"))
-            .filter(F.col("key").isNotNull())
-            .distinct()
-        )
-        per_key = distinct_rows.groupBy("tax_id", "key").agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            per_key.filter(F.col("n") >= 2)
-            .groupBy("tax_id")
-            .agg(F.count(F.lit(1)).alias("ambiguous_keys"), F.sum("n").alias("conflict_rows"))
-            .withColumn("tier", F.lit(tier))
+    return (
+        conflicting_rows(candidates)
+        .groupBy("tax_id", "tier")
+        .agg(F.count(F.lit(1)).alias("ambiguous_keys"), F.sum("rows").alias("conflict_rows"))
+        .select("tax_id", "tier", "ambiguous_keys", "conflict_rows")
+    )
+
+
+def quality_flags(filled: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Per vendor: its lines, conflicting invoice rows of barcodes it bought, and lines
+    whose VAT or excise disagrees with the invoice total. ``filled`` is the matched
+    ledger with its blanks filled, ``conflicts`` come from ``conflicting_rows``."""
+    vat, excise = (tax_disagrees(amount, rate) for amount, rate in (("impiva_edi", "poriva_edi"), ("imieps_edi", "prieps_edi")))
+    bought = filled.groupBy("vendor_id", "tax_id", "barcode_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(vat).alias("vat_flags"), F.count_if(excise).alias("excise_flags")
+    )
+    unusable = conflicts.groupBy("tax_id", "barcode_key").agg(F.sum("rows").alias("conflict_rows"))
+    return (
+        bought.join(unusable, ["tax_id", "barcode_key"], "left")
+        .groupBy("vendor_id")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum("conflict_rows"), F.lit(0)).alias("conflict_rows"),
+            F.sum("vat_flags").alias("vat_flags"),
+            F.sum("excise_flags").alias("excise_flags"),
         )
-    out = parts[0].unionByName(parts[1])
-    return out.select(
-        "tax_id",
-        "tier",
-        F.col("ambiguous_keys").cast("bigint"),
-        F.col("conflict_rows").cast("bigint"),
     )
 
 
-def ledger_with_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None, scope: str | None = None) -> DataFrame:
-    """Ledger lines with their vendor's resolved tax ID and match keys.
+def resolved_tax_ids(ledger: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """One tax ID per vendor: the first one in its own lines, else that of
+    ``fallback`` (vendor_id, tax_id), else ''.
 
-    The tax ID is the vendor's first one in its own lines; ``fallback``
-    (vendor_id, tax_id) supplies one for vendors whose lines carry none. With
-    ``scope`` (a boolean column) only lines in scope resolve tax IDs and only
-    they get one."""
-    source = ledger.filter(F.col(scope)) if scope else ledger
-    taxes = vendor_tax_ids(source).select("vendor_id", F.col("tax_id").alias("ledger_tax_id"))
+    The table is written and read back, so that the planner knows its size before
+    it plans joins with the ledger and spares the ledger a shuffle while one row
+    per vendor is small enough to broadcast."""
+    taxes = vendor_tax_ids(ledger)
     if fallback is not None:
         extra = fallback.select("vendor_id", F.col("tax_id").alias("fallback_tax_id"))
+        own = F.when(F.col("tax_id") != "", F.col("tax_id"))
         taxes = taxes.join(extra, "vendor_id", "left").select(
-            "vendor_id",
-            F.when(F.col("ledger_tax_id") != "", F.col("ledger_tax_id"))
-            .otherwise(F.coalesce("fallback_tax_id", F.lit("")))
-            .alias("ledger_tax_id"),
+            "vendor_id", F.coalesce(own, "fallback_tax_id", F.lit("")).alias("tax_id")
         )
+    path = new_run_dir(ledger.sparkSession, "vendor_tax_ids")
+    taxes.write.parquet(path)
+    return ledger.sparkSession.read.schema(taxes.schema).parquet(path)
+
+
+def ledger_with_tax_ids(ledger: DataFrame, taxes: DataFrame, scope: str | None = None) -> DataFrame:
+    """Ledger lines with their vendor's tax ID (``taxes``: vendor_id, tax_id) and match
+    keys. With ``scope`` (a boolean column) only lines in scope get one."""
     keyed = with_match_keys(ledger.withColumn("vendor_id", vendor_id()))
-    tax = F.col("ledger_tax_id") if not scope else F.when(F.col(scope), F.col("ledger_tax_id"))
-    return join_small(keyed, taxes, "vendor_id", "left").withColumn("tax_id", tax).drop("ledger_tax_id")
+    resolved = taxes.select("vendor_id", F.col("tax_id").alias("resolved_tax_id"))
+    tax = F.when(F.col(scope), F.col("resolved_tax_id")) if scope else F.col("resolved_tax_id")
+    return join_small(keyed, resolved, "vendor_id", "left").withColumn("tax_id", tax).drop("resolved_tax_id")
 
 
 def _salted(key, line_seq):
@@ -270,19 +307,33 @@ def match_invoices(ledger_keyed: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def match_ledger(ledger: DataFrame, invoices: DataFrame, chosen: bool = True,
-                 tax_fallback: DataFrame | None = None, scope: str | None = None) -> DataFrame:
-    """Matches ledger lines to invoice lines of the chosen snapshots. With
-    ``scope`` (a boolean column of ``ledger``) only lines in scope are matched;
-    the others pass through in the same plan with no tax ID and no match."""
-    lake = chosen_invoice_lines(invoices) if chosen else invoices
-    # The index joins on the exact (tax ID, barcode, invoice) key, so invoice
-    # lines no ledger line can reach never match; pruning them first with
-    # prune_candidates would cost one more shuffle of the invoice side and
-    # change no match.
-    candidates = with_invoice_keys(lake)
-    ledger_keyed = ledger_with_tax_ids(ledger, tax_fallback, scope)
-    return match_invoices(ledger_keyed, invoice_index(candidates))
+def chosen_index(invoices: DataFrame) -> DataFrame:
+    """The index of the chosen snapshots' invoice lines.
+
+    It is joined on the exact (tax ID, barcode, invoice) key, so invoice lines no
+    ledger line can reach never match; pruning them first with prune_candidates
+    would cost one more shuffle of the invoice side and change no match."""
+    return invoice_index(with_invoice_keys(chosen_invoice_lines(invoices)))
+
+
+def match_ledger(ledger: DataFrame, invoices: DataFrame, taxes: DataFrame | None = None,
+                 scope: str | None = None) -> DataFrame:
+    """Matches ledger lines to invoice lines of the chosen snapshots. ``taxes``
+    (vendor_id, tax_id) are resolved from the ledger unless given. With ``scope``
+    (a boolean column of ``ledger``) only lines in scope are matched; the others
+    pass through in the same plan with no tax ID and no match."""
+    taxes = resolved_tax_ids(ledger) if taxes is None else taxes
+    return match_invoices(ledger_with_tax_ids(ledger, taxes, scope), chosen_index(invoices))
+
+
+def matched_values(matched: DataFrame) -> DataFrame:
+    """Each ledger line with its match tier and the invoice's unit cost and ID."""
+    return matched.select(
+        "line_seq",
+        "match_tier",
+        F.col("matched.valor_unitario").alias("inv_unit_cost"),
+        F.col("matched.uuid").alias("inv_uuid"),
+    )
 
 
 FILLED_NUMERIC = ("canfac_edi", "ctonto_edi", "poriva_edi", "impiva_edi", "prieps_edi", "imieps_edi", "totfactura")

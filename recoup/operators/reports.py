@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup import config
-from recoup.functions import is_blank, parse_number, round_even, trim_ws
+from recoup.functions import clean_code, is_blank, parse_number, round_even, trim_ws
 
 
 def file_name(path="path"):
@@ -40,7 +40,7 @@ def period_of(path="path", folder="vendor_folder"):
     stem = F.regexp_replace(file_name(path), r"\.xlsx$", "")
     marker = F.concat(F.col(folder), F.lit("_"))
     at = F.position(marker, stem)
-    after = F.substring(stem, at + F.length(marker), F.lit(1 << 20))
+    after = F.substring(stem, at + F.length(marker), F.length(stem))
     return F.when((F.col(folder) != "") & (at > 0), after).otherwise(F.lit("complete"))
 
 
@@ -144,6 +144,26 @@ def authoritative_claims(claims: DataFrame, catalog: DataFrame) -> DataFrame:
     return claims.join(runs, "path", "left_semi")
 
 
+def claims_compared(delivered: DataFrame, current: DataFrame) -> DataFrame:
+    """Delivered claims (with their claimable amount) beside current ones (vendor_id,
+    receipt_key, adjusted_variance): both amounts, the change, and whether the claim
+    is new, gone, changed or the same. A delivered claim of 0 is still a claim."""
+    keys = ["vendor_id", "receipt_key"]
+    before = delivered.groupBy(clean_code("proveedor").alias("vendor_id"), trim_ws("folio").alias("receipt_key")).agg(
+        F.sum(F.coalesce("claimable", F.lit(0.0))).alias("delivered")
+    )
+    now = current.groupBy(*keys).agg(F.sum("adjusted_variance").alias("current"))
+    change = round_even(F.coalesce("current", F.lit(0.0)) - F.coalesce("delivered", F.lit(0.0)), 2)
+    status = (
+        F.when(F.col("delivered").isNull(), "new")
+        .when(F.col("current").isNull(), "gone")
+        .when(F.col("change") == 0, "same")
+        .otherwise("changed")
+    )
+    both = before.join(now, keys, "full").withColumn("change", change)
+    return both.select(*keys, "delivered", "current", "change", status.alias("status"))
+
+
 def findings_by_period(detail: DataFrame) -> DataFrame:
     """Count and claimable amount per vendor, year, quarter and reason."""
     return detail.groupBy("proveedor", "year", "quarter", "reason").agg(
@@ -286,7 +306,7 @@ def period_span(catalog: DataFrame) -> DataFrame:
     at = F.position(F.col("vendor_folder"), name)
     after = F.when(
         (F.col("vendor_folder") != "") & (at > 0),
-        F.substring(name, at + F.length("vendor_folder"), F.lit(1 << 20)),
+        F.substring(name, at + F.length("vendor_folder"), F.length(name)),
     ).otherwise(name)
     years = F.regexp_extract_all(after, F.lit(r"(?<![0-9])(20[0-9]{2})(?![0-9])"), F.lit(1))
     exploded = runs.select("vendor_folder", F.explode(years).alias("y")).select(

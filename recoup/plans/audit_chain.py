@@ -94,10 +94,3 @@ def claim_table(allocated: DataFrame) -> DataFrame:
     """The delivered claim shape (gross figures plus the refund columns)."""
     return allocated.select(*CLAIM_COLUMNS)
 
-
-def with_vendor(df: DataFrame) -> DataFrame:
-    return df.withColumn("vendor_id", vendor_id())
-
-
-def order_claims(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("vendor_id"), F.col("receipt_key"))

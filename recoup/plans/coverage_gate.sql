@@ -25,21 +25,22 @@ WITH l AS (
     WHERE prov IS NOT NULL AND regexp_replace(regexp_replace(coalesce(accion, ''), '[0-9]', '', 'g'), '^\s+|\s+$', '', 'g') = 'Descargar/Ejecutar'
 ), dl AS (
     SELECT * FROM (SELECT p.*, coalesce(regexp_replace(regexp_replace(vndnbr, '^\s+|\s+$', '', 'g'), '^(-?[0-9]+)\.0$', '\1'), '') AS vendor_id FROM purchase_lines p) WHERE vendor_id IN (SELECT vendor_id FROM due)
+), pv AS (
+    SELECT vendor_id, count(*) AS lines, avg(CASE WHEN coalesce(ctonto_edi, 0) <> 0 THEN 1.0 ELSE 0.0 END) AS coverage,
+           coalesce(arg_min(upper(regexp_replace(cnpj, '^\s+|\s+$', '', 'g')), line_seq)
+                    FILTER (WHERE regexp_replace(coalesce(cnpj, ''), '^\s+|\s+$', '', 'g') <> ''), '') AS tax_id
+    FROM dl GROUP BY vendor_id
 ), lk AS (
-    SELECT CASE WHEN regexp_matches(b, '[0-9][eE]') THEN '' ELSE regexp_replace(regexp_replace(b, '[^0-9]', '', 'g'), '^0+', '') END AS barcode_key,
+    SELECT DISTINCT tax_id, CASE WHEN regexp_matches(b, '[0-9][eE]') THEN '' ELSE regexp_replace(regexp_replace(b, '[^0-9]', '', 'g'), '^0+', '') END AS barcode_key,
            regexp_replace(upper(i), '[^A-Z0-9]', '', 'g') AS strong_key,
            regexp_replace(regexp_replace(i, '[^0-9]', '', 'g'), '^0+', '') AS weak_key
-    FROM (SELECT coalesce(regexp_replace(regexp_replace(codbarra, '^\s+|\s+$', '', 'g'), '^(-?[0-9]+)\.0$', '\1'), '') AS b, coalesce(regexp_replace(regexp_replace(invnbr, '^\s+|\s+$', '', 'g'), '^(-?[0-9]+)\.0$', '\1'), '') AS i FROM dl)
+    FROM (SELECT coalesce(regexp_replace(regexp_replace(codbarra, '^\s+|\s+$', '', 'g'), '^(-?[0-9]+)\.0$', '\1'), '') AS b, coalesce(regexp_replace(regexp_replace(invnbr, '^\s+|\s+$', '', 'g'), '^(-?[0-9]+)\.0$', '\1'), '') AS i, pv.tax_id FROM dl JOIN pv USING (vendor_id))
 ), cand AS (
     SELECT tax_id, count(*) AS candidate_lines FROM k
-    WHERE barcode_key <> '' AND barcode_key IN (SELECT barcode_key FROM lk)
-      AND ((strong_key <> '' AND strong_key IN (SELECT strong_key FROM lk)) OR (weak_key <> '' AND weak_key IN (SELECT weak_key FROM lk)))
+    WHERE tax_id <> '' AND barcode_key <> ''
+      AND ((strong_key <> '' AND (tax_id, barcode_key, strong_key) IN (SELECT (tax_id, barcode_key, strong_key) FROM lk))
+           OR (weak_key <> '' AND (tax_id, barcode_key, weak_key) IN (SELECT (tax_id, barcode_key, weak_key) FROM lk)))
     GROUP BY tax_id
-), pv AS (
-    SELECT vendor_id, count(*) AS lines, avg(CASE WHEN coalesce(ctonto_edi, 0) <> 0 THEN 1.0 ELSE 0.0 END) AS coverage,
-           coalesce(arg_min(upper(regexp_replace(cnpj, '^\s+|\s+$', '', 'g')), line_seq)
-                    FILTER (WHERE regexp_replace(coalesce(cnpj, ''), '^\s+|\s+$', '', 'g') <> ''), '') AS tax_id
-    FROM dl GROUP BY vendor_id
 )
 SELECT pv.vendor_id, pv.tax_id, pv.lines, round_even(pv.coverage * 1e4, 0) / 1e4 AS coverage,
        coalesce(cand.candidate_lines, 0) AS candidate_lines,

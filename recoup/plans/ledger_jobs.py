@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recoup import config
 from recoup.operators import audit, ledger
 from recoup.operators.scope import plan_years
-from recoup.sources.tables import AUDIT_PLAN, PURCHASES, read_table
+from recoup.sources.tables import AUDIT_PLAN, PURCHASES, PURCHASES_RECENT, read_purchases, read_table
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +120,16 @@ def year_scope_filter(spark: SparkSession, root: str) -> DataFrame:
     """Ledger lines inside the years the plan asks to audit for their vendor."""
     years = plan_years(read_table(spark, root, AUDIT_PLAN))
     return ledger.year_scope(_lines(spark, root), years).select("line_seq")
+
+
+# The receipt years each purchase database is trusted for, and the days audits ask for.
+TRUSTED_YEARS = {PURCHASES: (2020, 2024), PURCHASES_RECENT: (2025, 2026)}
+AUDITED_DAYS = ("2020-01-01", "2026-03-31")
+
+
+def purchase_source_union(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase ledger of two databases as one, each only for its trusted years."""
+    sources = [(name, read_table(spark, root, name), *years) for name, years in TRUSTED_YEARS.items()]
+    return read_purchases(sources, *AUDITED_DAYS).select(
+        "source", "line_seq", "vndnbr", "strnbr", "rcvnbr", "rcvdt", "can_rec", "ctouni", "paynetamt", "tot_pagado_ne"
+    )

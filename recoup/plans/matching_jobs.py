@@ -44,12 +44,14 @@ def _matched(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_line_match(spark: SparkSession, root: str) -> DataFrame:
     """Each ledger line matched to one unambiguous invoice line, strong key first."""
-    return _matched(spark, root).select(
-        "line_seq",
-        "match_tier",
-        F.col("matched.valor_unitario").alias("inv_unit_cost"),
-        F.col("matched.uuid").alias("inv_uuid"),
-    )
+    return matching.matched_values(_matched(spark, root))
+
+
+def match_quality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor after matching: invoice rows unusable because they conflict, and
+    lines whose VAT or excise disagrees with the invoice total."""
+    chosen = matching.with_invoice_keys(matching.chosen_invoice_lines(_invoices(spark, root)))
+    return matching.quality_flags(matching.fill_blanks(_matched(spark, root)), matching.conflicting_rows(chosen))
 
 
 def ambiguous_invoice_keys(spark: SparkSession, root: str) -> DataFrame:

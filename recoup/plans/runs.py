@@ -26,6 +26,7 @@ from recoup.sources import lake as lake_io
 from recoup.sources import ledger_io
 from recoup.sources.edited import conform_ledger
 from recoup.sources.tables import (
+    ARCHIVES,
     AUDIT_PLAN,
     DELIVERED,
     FINDINGS_HISTORY,
@@ -78,29 +79,24 @@ def write_package(result, out_root: str, metrics: DataFrame | None = None) -> Da
 
 
 def gate_vendors(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
-                  minimum: float = config.MIN_INVOICE_COVERAGE, tax_fallback: DataFrame | None = None) -> DataFrame:
+                 taxes: DataFrame, minimum: float = config.MIN_INVOICE_COVERAGE) -> DataFrame:
     """Vendors due for matching: matched when the lake has candidate lines for
     them; else passed when at least ``minimum`` of their lines already carry a
     nonzero invoice cost, else rejected (they go to a rejects table and the
-    other vendors continue). Tax IDs resolve as in matching, with
-    ``tax_fallback`` (vendor_id, tax_id) for vendors whose lines carry none.
+    other vendors continue). ``taxes`` are the vendors' tax IDs. An invoice line is
+    a candidate when a due vendor of its own tax ID has its barcode and invoice.
 
     Line-level work is two aggregations (candidate invoice lines per tax ID,
     lines and coverage per vendor); everything after joins per-vendor rows."""
     due = wanted_pairs(plan).select(F.col("prov").cast("string").alias("vendor_id")).distinct()
     due_lines = lines.withColumn("vendor_id", vendor_id()).join(due, "vendor_id", "left_semi")
-    candidates = matching.prune_candidates(matching.chosen_invoice_lines(invoices), due_lines)
-    per_tax = candidates.groupBy("tax_id").agg(F.count(F.lit(1)).alias("candidate_lines"))
+    per_tax = matching.candidates_per_tax_id(
+        matching.chosen_invoice_lines(invoices), matching.ledger_with_tax_ids(due_lines, taxes)
+    )
     per_vendor = due_lines.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(quality.invoice_cost_present().cast("double")).alias("coverage"),
     )
-    taxes = matching.vendor_tax_ids(due_lines)
-    if tax_fallback is not None:
-        taxes = taxes.join(tax_fallback.withColumnRenamed("tax_id", "fallback_tax_id"), "vendor_id", "left").select(
-            "vendor_id",
-            F.when(F.col("tax_id") != "", F.col("tax_id")).otherwise(F.coalesce("fallback_tax_id", F.lit(""))).alias("tax_id"),
-        )
     out = per_vendor.join(taxes, "vendor_id", "left").join(per_tax, "tax_id", "left").withColumn(
         "candidate_lines", F.coalesce("candidate_lines", F.lit(0)).cast("bigint")
     )
@@ -121,16 +117,16 @@ def gate_vendors(lines: DataFrame, invoices: DataFrame, plan: DataFrame,
 
 def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
     """Pass or reject vendors due for matching that have no candidate invoice lines."""
+    lines = read_table(spark, root, PURCHASES)
     return gate_vendors(
-        read_table(spark, root, PURCHASES), read_table(spark, root, INVOICES), read_table(spark, root, AUDIT_PLAN)
+        lines, read_table(spark, root, INVOICES), read_table(spark, root, AUDIT_PLAN), matching.resolved_tax_ids(lines)
     )
 
 
 LEDGER_MATCH_OUTPUT = ("match_tier", "cells_filled")
 
 
-def scoped_match(lines: DataFrame, invoices: DataFrame, match_pairs: DataFrame,
-                 tax_fallback: DataFrame | None = None) -> DataFrame:
+def scoped_match(lines: DataFrame, invoices: DataFrame, match_pairs: DataFrame, taxes: DataFrame) -> DataFrame:
     """Matches only lines of the (vendor, year) pairs chosen for matching; other
     lines pass through untouched, with no tax ID, no match tier and no cells
     filled. One pass over the ledger: the scope flag blanks the match keys of
@@ -141,7 +137,7 @@ def scoped_match(lines: DataFrame, invoices: DataFrame, match_pairs: DataFrame,
         "_in_scope", F.coalesce(F.col("_in_scope"), F.lit(False))
     )
     matched = matching.fill_blanks(
-        matching.match_ledger(keyed, invoices, tax_fallback=tax_fallback, scope="_in_scope"), scope="_in_scope"
+        matching.match_ledger(keyed, invoices, taxes, scope="_in_scope"), scope="_in_scope"
     )
     return matched.select(*lines.columns, "vendor_id", "tax_id", *LEDGER_MATCH_OUTPUT)
 
@@ -155,7 +151,8 @@ def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan:
     fallback = None
     if tax_ids is not None:
         fallback = resolved_tax_ids(tax_ids).select(F.col("prov").cast("string").alias("vendor_id"), "tax_id")
-    gate = materialize(gate_vendors(scoped, invoices, plan, settings.min_invoice_coverage, fallback))
+    taxes = matching.resolved_tax_ids(lines, fallback)
+    gate = materialize(gate_vendors(scoped, invoices, plan, taxes, settings.min_invoice_coverage))
     rejected = gate.filter(F.col("status") == "reject").select("vendor_id")
     kept = scoped.withColumn("_vendor", vendor_id()).join(
         rejected.withColumnRenamed("vendor_id", "_vendor"), "_vendor", "left_anti"
@@ -163,7 +160,7 @@ def full_audit(lines: DataFrame, invoices: DataFrame, payments: DataFrame, plan:
     match_pairs = wanted_pairs(plan).select(F.col("prov").cast("string").alias("vendor_id"), F.col("anio").alias("year"))
     # The matched ledger feeds the metrics and every audit output; it is written
     # once under the run folder and read back, so matching runs once.
-    matched = _write(scoped_match(kept, invoices, match_pairs, fallback), os.path.join(out_root, "ledger"), by=())
+    matched = _write(scoped_match(kept, invoices, match_pairs, taxes), os.path.join(out_root, "ledger"), by=())
     metrics = matching.match_metrics(matched.filter(F.col("tax_id").isNotNull()))
     ledger_cols = [c for c in lines.columns]
     result = claims_chain(matched.select(*ledger_cols), payments, settings)
@@ -187,17 +184,22 @@ def vendor_audit_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_match_run(spark: SparkSession, root: str) -> DataFrame:
-    """Matches every ledger line of the years due for matching, fills blank
-    invoice fields, derives amounts, writes the matched ledger and the match
-    metrics per vendor and returns the metrics."""
+    """Matches every ledger line, fills blank invoice fields, derives amounts, writes
+    the matched ledger and the match metrics per vendor and returns the metrics.
+    ``due_lines`` counts the lines of years the plan wants matched."""
     out_root = new_run_dir(spark, "invoice_match_run")
     lines = read_table(spark, root, PURCHASES)
-    plan = read_table(spark, root, AUDIT_PLAN)
-    pairs = wanted_pairs(plan).select(F.col("prov").cast("string").alias("vendor_id"), F.col("anio").alias("year"))
-    matched = scoped_match(lines, read_table(spark, root, INVOICES), pairs)
-    written = _write(matched, os.path.join(out_root, "ledger"))
-    metrics = matching.match_metrics(written.filter(F.col("tax_id").isNotNull()))
-    return _write(metrics, os.path.join(out_root, "match_metrics"))
+    matched = matching.fill_blanks(matching.match_ledger(lines, read_table(spark, root, INVOICES)))
+    written = _write(
+        matched.select(*lines.columns, "vendor_id", "tax_id", *LEDGER_MATCH_OUTPUT), os.path.join(out_root, "ledger"), by=()
+    )
+    due = wanted_pairs(read_table(spark, root, AUDIT_PLAN)).select(
+        F.col("prov").cast("string").alias("vendor_id"), F.col("anio").alias("year")
+    ).distinct()
+    per_year = written.groupBy("vendor_id", F.year("rcvdt").alias("year")).agg(F.count(F.lit(1)).alias("lines"))
+    due_lines = per_year.join(due, ["vendor_id", "year"]).groupBy("vendor_id").agg(F.sum("lines").alias("due_lines"))
+    metrics = matching.match_metrics(written).join(due_lines, "vendor_id", "left").fillna(0, "due_lines")
+    return _write_by_vendor(metrics, os.path.join(out_root, "match_metrics"))
 
 
 def claims_validation_run(spark: SparkSession, root: str) -> DataFrame:
@@ -209,17 +211,16 @@ def claims_validation_run(spark: SparkSession, root: str) -> DataFrame:
 
 def reaudit(edited: DataFrame) -> DataFrame:
     """Recomputes the audited values and the receipt and invoice totals of an
-    edited ledger without matching again. Edited inputs count; audited columns
-    are overwritten, so running it twice changes nothing."""
+    edited ledger without matching again. Edited inputs count, payments included, as
+    they stay as they are; only audited columns are overwritten, so running it
+    twice changes nothing."""
     derived = ("has_invoice", "audited_cost", "audited_vat_rate", "audited_excise_rate", "audited_amount",
                "receipt_due", "receipt_paid", "receipt_variance", "invoice_due", "invoice_paid", "invoice_variance",
                "vendor_id", "receipt_key", "store_receipt", "invoice_key")
     base = edited.drop(*[c for c in derived if c in edited.columns])
     audited = audit.audit_lines(base)
     stamped = audit.stamp_totals(audited, audit.receipt_totals(audited), audit.invoice_totals(audited))
-    return stamped.withColumns(
-        {"tot_pagado_ne": F.col("receipt_paid"), "tot_pagado_inv": F.col("invoice_paid")}
-    ).select(*base.columns, *[c for c in derived if c not in base.columns])
+    return stamped.select(*base.columns, *[c for c in derived if c not in base.columns])
 
 
 def ledger_reaudit(spark: SparkSession, root: str) -> DataFrame:
@@ -230,33 +231,49 @@ def ledger_reaudit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def matched_audit(spark: SparkSession, root: str):
+    """The audit of the whole ledger, every line matched to its invoice first."""
+    lines = read_table(spark, root, PURCHASES)
+    filled = matching.fill_blanks(matching.match_ledger(lines, read_table(spark, root, INVOICES)))
+    ledger = _write(filled.select(*lines.columns), os.path.join(new_run_dir(spark, "matched_audit"), "ledger"), by=())
+    return claims_chain(ledger, read_table(spark, root, PAYMENTS))
+
+
 def period_chunked_audit_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Audits the ledger period by period with a stop after the first half of the
-    periods and a resume, then claims from the merged period totals; the result
-    equals the one-pass audit."""
+    """Matches and audits the ledger year by year, stops after the first half of the
+    years and resumes, then claims from the merged totals; the result equals the
+    audit in one pass."""
     lines = read_table(spark, root, PURCHASES)
     out_root = new_run_dir(spark, "period_chunked_audit")
-    periods = incremental.period_column(lines).select("period").distinct()
-    first_half = periods.orderBy("period").limit(periods.count() // 2)
-    stopped_at = [r[0] for r in first_half.collect()]
-    incremental.write_period_partials(lines, out_root, periods=stopped_at)
-    receipts = incremental.chunked_receipts(lines, out_root, resume=True)
-    result = claims_chain(lines, read_table(spark, root, PAYMENTS), receipts=materialize(receipts))
-    return claim_table(result.surviving)
+    taxes = matching.resolved_tax_ids(lines)
+    index = _write(matching.chosen_index(read_table(spark, root, INVOICES)), os.path.join(out_root, "index"), by=())
+    years = sorted(row[0] for row in lines.select(incremental.year_period()).distinct().collect())
+    incremental.audit_by_period(lines, index, taxes, out_root, periods=years[: len(years) // 2])
+    incremental.audit_by_period(lines, index, taxes, out_root)
+    receipts = materialize(incremental.merged_receipts(lines, out_root))
+    ledger = incremental.matched_ledger(lines, out_root)
+    return claim_table(claims_chain(ledger, read_table(spark, root, PAYMENTS), receipts=receipts).surviving)
+
+
+def claims_against_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """Claims of a whole new audit beside those delivered before, receipt by receipt."""
+    current = matched_audit(spark, root).surviving.select("vendor_id", "receipt_key", "adjusted_variance")
+    delivered = reports.authoritative_claims(read_table(spark, root, DELIVERED), read_table(spark, root, RUN_CATALOG))
+    return reports.claims_compared(reports.findings_detail(delivered), current)
 
 
 def incremental_period_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Stores the audit of all periods but the latest, then adds the latest
-    period's lines by merging period totals; returns the receipt totals, equal to
-    re-auditing the whole ledger."""
+    """Stores the audit of all quarters but the latest, then adds the latest quarter's
+    lines by merging totals; returns the receipt totals, equal to re-auditing the
+    whole ledger."""
     lines = read_table(spark, root, PURCHASES)
     out_root = new_run_dir(spark, "incremental_period_audit")
-    staged = incremental.period_column(lines)
-    latest = staged.filter(F.col("period") != "undated").agg(F.max("period")).first()[0]
-    older = staged.filter(F.col("period") != F.lit(latest)).drop("period")
-    newest = staged.filter(F.col("period") == F.lit(latest)).drop("period")
-    incremental.write_period_partials(older, out_root)
-    receipts = incremental.add_period(out_root, newest)
+    day = F.coalesce("rcvdt", "podt")
+    latest = F.lit(lines.agg(F.max(F.trunc(day, "quarter"))).first()[0])
+    newest = F.coalesce(day >= latest, F.lit(False))
+    incremental.write_partials(lines.filter(~newest), out_root, "stored")
+    incremental.write_partials(lines.filter(newest), out_root, "latest")
+    receipts = incremental.merged_receipts(lines, out_root)
     return receipts.select("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
 
 
@@ -292,6 +309,24 @@ def invoice_lake_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def archive_lake_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the downloaded ZIP archives into a lake partitioned by tax ID, year and
+    request, damaged ones listed apart; returns the lake as read back."""
+    lake = lake_io.load_archives(read_table(spark, root, ARCHIVES), new_run_dir(spark, "archive_lake"))
+    return lake.select(
+        "tax_id", "year", "request_id", "csv_name", "series", "number", "barcode", "valor_unitario", "uuid", "problem"
+    )
+
+
+def archive_invoice_match(spark: SparkSession, root: str) -> DataFrame:
+    """Matches the ledger against the lake that the downloaded archives were loaded
+    into: each line with its tier, invoiced unit cost and invoice ID."""
+    lake = lake_io.load_archives(read_table(spark, root, ARCHIVES), new_run_dir(spark, "archive_match"))
+    return matching.matched_values(
+        matching.match_ledger(read_table(spark, root, PURCHASES), lake_io.as_invoice_lines(lake))
+    )
+
+
 def sync_targets_of_plan(plan: DataFrame, tax_ids: DataFrame) -> DataFrame:
     """(tax ID, year) targets: plan rows to download and run whose vendor has a tax ID."""
     return wanted_pairs(plan).join(resolved_tax_ids(tax_ids), "prov").select(

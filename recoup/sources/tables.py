@@ -26,6 +26,9 @@ VENDOR_PRIORITY = "vendor_priority"
 VENDOR_TAX_IDS = "vendor_tax_ids"
 DOWNLOAD_REQUESTS = "download_requests"
 DOWNLOAD_LOG = "download_log"
+ARCHIVES = "downloaded_archives"
+PURCHASES_RECENT = "purchase_lines_recent"
+PLAN_VOLUMES = "plan_volumes"
 
 PAYMENT_COLUMNS = (
     "movement_seq",
@@ -51,23 +54,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_purchases(spark: SparkSession, sources, start: str, end: str) -> DataFrame:
+def read_purchases(sources, start: str, end: str) -> DataFrame:
     """Purchase lines of several sources, each trusted only inside its own year range.
 
-    ``sources`` is a list of ``(path, first_year, last_year)``. The requested
-    receipt-date window is intersected with each source's range; sources with
-    an empty intersection are not read at all, and rows a source holds outside
-    its range are never returned. Lines without a receipt date fall by order date.
+    ``sources`` is a list of ``(name, lines, first_year, last_year)``. The requested
+    window, both days included, is intersected with each source's range; sources
+    with an empty intersection are not read at all, and rows a source holds outside
+    its range are never returned. A line's day is its receipt date, or its order date
+    without one. ``source`` tells where a line is from.
     """
     parts = []
-    for path, first_year, last_year in sources:
-        lo = max(str(start), f"{int(first_year):04d}-01-01")
-        hi = min(str(end), f"{int(last_year):04d}-12-31")
+    for name, lines, first_year, last_year in sources:
+        lo = max(start, f"{first_year:04d}-01-01")
+        hi = min(end, f"{last_year:04d}-12-31")
         if lo > hi:
             continue
-        df = spark.read.parquet(path)
-        day = F.coalesce(F.col("rcvdt"), F.col("podt"))
-        parts.append(df.filter((day >= F.lit(lo).cast("date")) & (day <= F.lit(hi).cast("date"))))
+        # Stated on the plain columns, so that the scan can skip row groups by date.
+        window = F.to_date(F.lit(lo)), F.to_date(F.lit(hi))
+        received, ordered = F.col("rcvdt"), F.col("podt")
+        inside = received.between(*window) | (received.isNull() & ordered.between(*window))
+        parts.append(lines.filter(inside).withColumn("source", F.lit(name)))
     if not parts:
         raise ValueError("no purchase source covers the requested dates")
     out = parts[0]

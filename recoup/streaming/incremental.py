@@ -2,11 +2,10 @@
 append-only histories.
 
 Receipt figures are sums, maxima and minima, so per-period partial totals
-written once can be merged later into exactly the one-pass result. A large
-vendor is audited period by period by writing each period's partials to its
-own partition; a stopped run resumes by skipping the periods already
-committed, and adding a new period to a stored audit only writes that
-period's partials. Histories are Parquet tables that only grow; each append
+written once can be merged later into exactly the one-pass result. Totals are
+stored by delivery and period: a new delivery of lines adds to a stored audit,
+and a repeated one replaces itself. A large ledger is matched and audited year
+by year; a stopped run resumes by skipping the years already committed. Histories are Parquet tables that only grow; each append
 carries the run time and the run's origin, so a retried run can be found and
 its rows told apart.
 """
@@ -16,85 +15,95 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recoup.functions import quarter_label
-from recoup.operators import audit
+from recoup.operators import audit, matching
 from recoup.operators.common import spread_by
 from recoup.sources.ledger_io import _exists
 
 RECEIPT_PARTIALS = "receipt_partials"
 VENDOR_PARTIALS = "vendor_partials"
+MATCHED_LEDGER = "matched_ledger"
 
 
-def period_column(lines: DataFrame) -> DataFrame:
+def quarter_period() -> Column:
     """Receipt quarter of each line; lines without receipt date by order date."""
-    return lines.withColumn("period", F.coalesce(quarter_label(F.coalesce("rcvdt", "podt")), F.lit("undated")))
+    return F.coalesce(quarter_label(F.coalesce("rcvdt", "podt")), F.lit("undated"))
 
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
+def year_period() -> Column:
+    """Receipt year of each line; lines without receipt date by order date."""
+    return F.coalesce(F.year(F.coalesce("rcvdt", "podt")).cast("string"), F.lit("undated"))
 
 
-def committed(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    path = os.path.join(root, VENDOR_PARTIALS)
-    if not _exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).select("period").distinct()
-
-
-def write_period_partials(lines: DataFrame, root: str, periods=None, resume: bool = True) -> None:
-    """Audits the ledger period by period, writing each period's receipt and
-    vendor partials to its own partition. ``periods`` limits the run to some
-    period labels (a partial run); with ``resume`` committed periods are skipped.
-    The vendor partials are written last, so a period counts as committed only
-    once both tables have it."""
-    spark = lines.sparkSession
-    staged = period_column(audit.audit_lines(lines))
-    if periods is not None:
-        staged = staged.filter(F.col("period").isin(list(periods)))
+def write_partials(lines: DataFrame, root: str, delivery: str, period: Column | None = None) -> None:
+    """Audits one delivery of ledger lines and stores its receipt and vendor totals
+    by period. Totals of several deliveries add up, also within a period; the
+    same delivery written again replaces itself. The vendor totals are written
+    last and commit the delivery's periods."""
+    staged = audit.audit_lines(lines).withColumn("period", quarter_period() if period is None else period)
     parts = audit.receipt_partials(staged, extra=("period",))
-    if resume:
-        done = committed(spark, root, parts["vendors"].schema)
-        if done is not None:
-            parts = {k: v.join(done, "period", "left_anti") for k, v in parts.items()}
     for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors")):
         (
-            spread_by(parts[key], ["period"])
+            spread_by(parts[key].withColumn("delivery", F.lit(delivery)), ["period"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period")
+            .partitionBy("delivery", "period")
             .parquet(os.path.join(root, name))
         )
 
 
-def merged_receipts(spark: SparkSession, root: str, receipt_schema: T.StructType,
-                    vendor_schema: T.StructType) -> DataFrame:
-    """Receipt totals from all committed period partials."""
-    receipts = spark.read.schema(receipt_schema).parquet(os.path.join(root, RECEIPT_PARTIALS))
-    vendors = spark.read.schema(vendor_schema).parquet(os.path.join(root, VENDOR_PARTIALS))
-    merged = audit.merge_receipt_partials(receipts, vendors)
-    return audit.finish_receipts(merged["receipts"], merged["vendors"])
-
+def committed(spark: SparkSession, root: str) -> set[tuple[str, str]]:
+    """(delivery, period) pairs whose totals are complete. There are few of them."""
+    path = os.path.join(root, VENDOR_PARTIALS)
+    if not _exists(spark, path):
+        return set()
+    pairs = spark.read.schema("delivery string, period string").parquet(path).distinct()
+    return {(row.delivery, row.period) for row in pairs.collect()}
 
-def partial_schemas(lines: DataFrame) -> tuple:
-    parts = audit.receipt_partials(period_column(audit.audit_lines(lines)), extra=("period",))
-    return parts["receipts"].schema, parts["vendors"].schema
 
+def merged_receipts(lines: DataFrame, root: str) -> DataFrame:
+    """Receipt totals from all committed totals under ``root``, equal to auditing all
+    deliveries in one pass. ``lines`` only gives the ledger's columns."""
+    spark = lines.sparkSession
+    parts = audit.receipt_partials(audit.audit_lines(lines).withColumn("period", F.lit("")), extra=("period",))
+    receipts, vendors = (
+        spark.read.schema(T.StructType([*parts[key].schema.fields, T.StructField("delivery", T.StringType())])).parquet(
+            os.path.join(root, name)
+        )
+        for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors"))
+    )
+    complete = vendors.select("delivery", "period").distinct()
+    merged = audit.merge_receipt_partials(receipts.join(complete, ["delivery", "period"], "left_semi"), vendors)
+    return audit.finish_receipts(merged["receipts"], merged["vendors"])
 
-def chunked_receipts(lines: DataFrame, root: str, periods=None, resume: bool = True) -> DataFrame:
-    """Writes (or resumes) the period partials and returns merged receipt totals."""
-    write_period_partials(lines, root, periods=periods, resume=resume)
-    receipt_schema, vendor_schema = partial_schemas(lines)
-    return merged_receipts(lines.sparkSession, root, receipt_schema, vendor_schema)
 
+def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root: str, periods=None) -> None:
+    """Matches and audits a large ledger year by year, each year committed on its own.
 
-def add_period(stored_root: str, new_lines: DataFrame) -> DataFrame:
-    """Adds a new period's lines to a stored audit and returns the merged receipt
-    totals; equal to re-auditing the whole ledger."""
-    return chunked_receipts(new_lines, stored_root, resume=True)
+    Per year the matched lines and the receipt totals are written under ``root``;
+    years already committed there are skipped, so a stopped run goes on where it
+    stopped. ``periods`` limits the run to some years. ``index`` is the invoice
+    index and ``taxes`` the vendors' tax IDs, the same for every year."""
+    spark = lines.sparkSession
+    staged = lines.withColumn("period", year_period())
+    done = {period for _, period in committed(spark, root)}
+    for row in staged.select("period").distinct().orderBy("period").collect():
+        if row.period in done or (periods is not None and row.period not in periods):
+            continue
+        part = staged.filter(F.col("period") == row.period)
+        matched = matching.fill_blanks(matching.match_invoices(matching.ledger_with_tax_ids(part, taxes), index))
+        path = os.path.join(root, MATCHED_LEDGER, f"period={row.period}")
+        matched.select(*lines.columns).write.mode("overwrite").parquet(path)
+        write_partials(spark.read.schema(lines.schema).parquet(path), root, row.period, F.lit(row.period))
+
+
+def matched_ledger(lines: DataFrame, root: str) -> DataFrame:
+    """The matched lines of every year audited under ``root``."""
+    return lines.sparkSession.read.schema(lines.schema).parquet(os.path.join(root, MATCHED_LEDGER)).select(*lines.columns)
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:

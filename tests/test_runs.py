@@ -11,8 +11,10 @@ from recoup.operators import audit
 from recoup.plans import ledger_jobs, runs
 from recoup.plans.audit_chain import claim_table, claims_chain
 from recoup.sources import lake as lake_io
+from recoup.sources import ledger_io
 from recoup.sources.tables import new_run_dir
 from recoup.streaming import incremental
+from tests.conftest import line
 
 
 def sample(data_root):
@@ -26,9 +28,10 @@ def rows(df, *cols):
 def test_chunked_audit_equals_one_pass(spark, data_root):
     root = sample(data_root)
     chunked = runs.period_chunked_audit_resume(spark, root)
-    one_pass = runs.claims_validation_run(spark, root)
+    one_pass = claim_table(runs.matched_audit(spark, root).surviving)
     cols = ("vendor_id", "receipt_key", "due", "paid", "variance", "adjusted_variance")
-    assert rows(chunked, *cols) == rows(one_pass, *cols)
+    found = rows(chunked, *cols)
+    assert found and found == rows(one_pass, *cols)
 
 
 def test_adding_a_period_equals_reauditing(spark, data_root):
@@ -37,17 +40,63 @@ def test_adding_a_period_equals_reauditing(spark, data_root):
     assert rows(runs.incremental_period_audit(spark, root), *cols) == rows(ledger_jobs.receipt_variance(spark, root), *cols)
 
 
-def test_resume_skips_written_periods(spark, data_root):
+def test_deliveries_of_one_quarter_add_up(spark, data_root):
     lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet"))
-    out = new_run_dir(spark, "resume-test")
-    incremental.write_period_partials(lines, out, periods=["2021-T1"])
-    before = spark.read.parquet(os.path.join(out, incremental.RECEIPT_PARTIALS)).filter(F.col("period") == "2021-T1").count()
-    merged = incremental.chunked_receipts(lines, out, resume=True)
-    after = spark.read.parquet(os.path.join(out, incremental.RECEIPT_PARTIALS)).filter(F.col("period") == "2021-T1").count()
-    assert before == after
+    out = new_run_dir(spark, "deliveries-test")
+    even = F.col("line_seq") % 2 == 0
+    incremental.write_partials(lines.filter(even), out, "first")
+    incremental.write_partials(lines.filter(~even), out, "second")
+    incremental.write_partials(lines.filter(~even), out, "second")  # a retry
     whole = audit.receipt_totals(audit.audit_lines(lines))
-    cols = ("vendor_id", "receipt_key", "due", "paid", "variance")
-    assert rows(merged, *cols) == rows(whole, *cols)
+    cols = ("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
+    assert rows(incremental.merged_receipts(lines, out), *cols) == rows(whole, *cols)
+
+
+def test_totals_without_commit_do_not_count(spark, data_root):
+    lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet"))
+    out = new_run_dir(spark, "stopped-test")
+    incremental.write_partials(lines, out, "whole")
+    before = incremental.merged_receipts(lines, out).count()
+    # A stop after the receipt totals leaves a delivery without vendor totals.
+    stopped = os.path.join(out, incremental.RECEIPT_PARTIALS)
+    half = spark.read.parquet(stopped).filter("period = '2021-T1'").drop("delivery", "period")
+    half.write.parquet(f"{stopped}/delivery=stopped/period=2021-T1")
+    merged = incremental.merged_receipts(lines, out)
+    assert merged.count() == before and merged.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_extract_stopped_between_its_tables_is_completed(spark, data_root):
+    lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet"))
+    whole, out = new_run_dir(spark, "extract-whole"), new_run_dir(spark, "extract-stopped")
+    expected = ledger_io.write_extract(lines, whole)
+    # A stopped run wrote some ledger lines, but neither the pending list nor the list of written periods.
+    some = ledger_io.conform_extract(lines).limit(300)
+    some.write.partitionBy("vendor_id", "period").parquet(os.path.join(out, ledger_io.LEDGER_DIR))
+    resumed = ledger_io.write_extract(lines, out)
+    again = ledger_io.write_extract(lines, out)
+    assert rows(resumed, "line_seq") == rows(again, "line_seq") == rows(expected, "line_seq") == rows(lines, "line_seq")
+    pending = [ledger_io.read_pending(spark, at) for at in (whole, out)]
+    assert rows(pending[0], "line_seq") == rows(pending[1], "line_seq") != []
+
+
+def test_edited_payments_count_in_a_reaudit(spark, build_tables):
+    root = build_tables(purchase_lines=[line(line_seq=1, paynetamt=150.0)])
+    lines = spark.read.parquet(f"{root}/purchase_lines.parquet")
+    edited = runs.reaudit(lines).withColumn("paynetamt", F.col("paynetamt") + 1000)
+    assert rows(runs.reaudit(edited), "receipt_paid", "receipt_variance") == [(1150.0, 1050.0)]
+
+
+def test_gate_wants_candidates_of_the_vendors_own_tax_id(spark, build_tables):
+    # The invoice of vendor 200's tax ID has an article that only vendor 100 bought.
+    first, second = "7500000000017", "7500000000024"
+    lines = [line(line_seq=1, vndnbr="100", cnpj="AAA010101AAA", invnbr="F-10", codbarra=first),
+             line(line_seq=2, vndnbr="200", cnpj="BBB020202BBB", invnbr="F-10", codbarra=second)]
+    invoices = [{"rfc": rfc, "year": "2024", "request_id": "1", "zip_name": "1", "csv_name": "1", "serie": "F",
+                 "folio": "10", "no_identificacion": first} for rfc in ("AAA010101AAA", "BBB020202BBB")]
+    plan = [{"anio": 2024, "prov": prov, "accion": "Descargar/Ejecutar2024"} for prov in (100, 200)]
+    root = build_tables(purchase_lines=lines, invoice_lines=invoices, audit_plan=plan)
+    found = rows(runs.coverage_gate(spark, root), "vendor_id", "candidate_lines", "status")
+    assert found == [("100", 1, "match"), ("200", 0, "reject")]
 
 
 def test_reaudit_twice_changes_nothing(spark, data_root):
@@ -78,6 +127,22 @@ def test_reloading_a_request_replaces_it(spark, data_root):
     assert lake_io.read_lake(spark, root, schema).count() == invoices.count()
 
 
+def test_reloading_a_request_drops_years_it_lost(spark, data_root):
+    invoices = spark.read.parquet(os.path.join(sample(data_root), "invoice_lines.parquet"))
+    root = os.path.join(new_run_dir(spark, "lake-years-test"), "lake")
+    lake_io.write_lake(invoices, root)
+    conformed = lake_io.conform_invoice_lines(invoices)
+    request = conformed.groupBy("tax_id", "request_id").agg(F.count_distinct("year").alias("n"), F.max("year").alias("year"))
+    tax, number, years, year = request.orderBy(F.desc("n"), "tax_id", "request_id").first()
+    assert years > 1
+    own = (F.upper(F.trim("rfc")) == tax) & (F.col("request_id") == number)
+    kept = invoices.filter(own & (F.trim("year") == str(year)))
+    lake_io.write_lake(kept, root)
+    found = lake_io.read_lake(spark, root, conformed.schema)
+    assert found.filter((F.col("tax_id") == tax) & (F.col("request_id") == number)).count() == kept.count()
+    assert found.count() == invoices.filter(~own).count() + kept.count()
+
+
 def test_second_sync_skips_copied_pairs(spark, data_root):
     root = sample(data_root)
     dest = new_run_dir(spark, "sync-test")

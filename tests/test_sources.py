@@ -2,48 +2,92 @@
 
 from __future__ import annotations
 
+import io
+import os
 import zipfile
 
-from pyspark.sql import functions as F
+import pyarrow as pa
 
+from recoup.operators import matching
 from recoup.sources import lake as lake_io
+from recoup.sources.tables import new_run_dir, read_purchases
 
 
-def test_archives_read_back_every_line(spark, tmp_path):
-    folder = tmp_path / "downloads"
-    folder.mkdir()
+def zipped(members: dict) -> bytes:
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return data.getvalue()
+
+
+def archives_of(spark, **contents):
+    rows = [(f"/down/{name}.zip", bytearray(content)) for name, content in contents.items()]
+    return spark.createDataFrame(rows, "path string, content binary")
+
+
+def test_archives_read_back_every_line(spark):
     # Made-up invoice rows; one member is UTF-8 with a byte-order mark, the other Latin-1.
-    utf8 = "﻿Serie , Folio,Emisor\nFN,1,Peña SA\nFN,2,\"Dos, y tres\"\n"
-    latin = "Serie,Folio,Emisor\nA,7,Ñandú\n"
-    with zipfile.ZipFile(folder / "00123_AAA010101AAA.zip", "w") as z:
-        z.writestr("cfdi_2024_01.csv", utf8.encode("utf-8"))
-        z.writestr("cfdi_2025.csv", latin.encode("latin-1"))
-        z.writestr("readme.txt", b"not a csv")
-    rows = lake_io.read_archives(spark, str(folder), rfc="AAA010101AAA").select(
-        "request_id", "csv_name", "year", F.col("fields")["Serie"].alias("serie"),
-        F.col("fields")["Folio"].alias("folio"), F.col("fields")["Emisor"].alias("emisor"),
-    ).collect()
-    got = sorted(tuple(r) for r in rows)
-    assert got == [
-        ("00123", "cfdi_2024_01.csv", "2024", "FN", "1", "Peña SA"),
-        ("00123", "cfdi_2024_01.csv", "2024", "FN", "2", "Dos, y tres"),
-        ("00123", "cfdi_2025.csv", "2025", "A", "7", "Ñandú"),
-    ]
-
-
-def test_large_member_is_emitted_in_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lake_io, "ARCHIVE_BATCH_ROWS", 3)
-    folder = tmp_path / "big"
-    folder.mkdir()
-    body = "Folio\n" + "".join(f"{i}\n" for i in range(10))
-    with zipfile.ZipFile(folder / "9_X.zip", "w") as z:
-        z.writestr("x_2023.csv", body)
-    batches = list(lake_io._archive_rows([_one_file_batch(str(folder / "9_X.zip"))]))
-    assert [b.num_rows for b in batches] == [3, 3, 3, 1]
+    good = zipped({
+        "in/cfdi_2024_01.csv": "\ufeffFolio , Serie,Emisor\r\n1, FN,Peña SA\r\n\r\n2,FN,\"Dos, y \"\"tres\"\"\nmás\"\r\n".encode(),
+        "cfdi.CSV": "Serie,Folio,Emisor\nA,7\nA,8,Ñandú,x\n".encode("latin-1"),
+        "readme.txt": b"not a csv",
+        "empty_2023.csv": b"",
+    })
+    rows = lake_io.read_archives(archives_of(spark, **{"00123_AAA010101AAA_0": good, "9_BBB020202BBB_1": good[:200]}))
+    cut = rows.filter("problem = 'unreadable'").select("request_id", "rfc").collect()
+    assert [tuple(r) for r in cut] == [("9", "BBB020202BBB")]
+    columns = ("request_id", "rfc", "csv_name", "year", "serie", "folio", "emisor", "uuid", "problem")
+    found = rows.filter("rfc = 'AAA010101AAA'").select(*columns).collect()
+    lineage = ("00123", "AAA010101AAA")
+    assert {tuple(r) for r in found} == {
+        (*lineage, "cfdi_2024_01.csv", "2024", " FN", "1", "Peña SA", None, None),
+        (*lineage, "cfdi_2024_01.csv", "2024", "FN", "2", 'Dos, y "tres"\nmás', None, None),
+        (*lineage, "cfdi.CSV", None, "A", "7", None, None, "short"),
+        (*lineage, "cfdi.CSV", None, "A", "8", "Ñandú", None, "long"),
+    }
+
+
+def test_loading_archives_twice_changes_nothing(spark, data_root):
+    archives = spark.read.parquet(os.path.join(data_root, "sf0.001", "downloaded_archives.parquet"))
+    root = new_run_dir(spark, "archives-test")
+    columns = ("tax_id", "year", "request_id", "csv_name", "number", "problem")
+    once = sorted(map(str, lake_io.load_archives(archives, root).select(*columns).collect()))
+    twice = sorted(map(str, lake_io.load_archives(archives, root).select(*columns).collect()))
+    assert once and once == twice
 
 
-def _one_file_batch(path):
-    import pyarrow as pa
+def test_matching_a_loaded_lake_equals_matching_the_raw_lines(spark, data_root):
+    lines, invoices = (
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")) for name in ("purchase_lines", "invoice_lines")
+    )
+    root = os.path.join(new_run_dir(spark, "lake-match-test"), "lake")
+    lake_io.write_lake(invoices, root)
+    lake = lake_io.read_lake(spark, root, lake_io.conform_invoice_lines(invoices).schema)
+    direct, loaded = (
+        sorted(map(str, matching.matched_values(matching.match_ledger(lines, source)).collect()))
+        for source in (invoices, lake_io.as_invoice_lines(lake))
+    )
+    assert direct == loaded
 
-    with open(path, "rb") as h:
-        return pa.RecordBatch.from_pydict({"path": [path], "content": [h.read()]})
+
+def test_split_date_ranges_add_up(spark, data_root):
+    old, new = (
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        for name in ("purchase_lines", "purchase_lines_recent")
+    )
+    sources = [("old", old, 2020, 2024), ("new", new, 2025, 2026)]
+
+    def found(start, end):
+        return {(r.source, r.line_seq) for r in read_purchases(sources, start, end).select("source", "line_seq").collect()}
+
+    whole = found("2020-01-01", "2026-03-31")
+    assert whole == found("2020-01-01", "2025-05-10") | found("2025-05-11", "2026-03-31")
+    assert {source for source, _ in found("2021-01-01", "2024-12-31")} == {"old"}
+
+
+def test_large_member_is_emitted_in_batches(monkeypatch):
+    monkeypatch.setattr(lake_io, "ARCHIVE_BATCH_ROWS", 3)
+    content = zipped({"x_2023.csv": "Folio\n" + "".join(f"{i}\n" for i in range(10))})
+    batch = pa.RecordBatch.from_pydict({"path": ["/down/9_X_0.zip"], "content": [content]})
+    assert [b.num_rows for b in lake_io._archive_rows([batch])] == [3, 3, 3, 1]
