@@ -174,8 +174,8 @@ def findings_by_period(detail: DataFrame) -> DataFrame:
 
 def vendor_summary(detail: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for every audited vendor folder: span, years, receipts, paid,
-    due, claimable, compensated, detected and the reason with most money,
-    ordered by claimable. Vendors with no claims are 'fully compensated' when
+    due, claimable, compensated, detected, the reason with most money and the
+    file of the run (the last by name, if several count), ordered by claimable. Vendors with no claims are 'fully compensated' when
     refunds were applied, else 'no differences'."""
     runs = authoritative_runs(catalog).join(
         catalog.select("path", "vendor_name", "compensated_amount", "first_refund_date", "last_refund_date"), "path"
@@ -185,6 +185,7 @@ def vendor_summary(detail: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.coalesce("compensated_amount", F.lit(0.0))).alias("compensated"),
         F.min("first_refund_date").alias("first_refund"),
         F.max("last_refund_date").alias("last_refund"),
+        F.max("path").alias("run_path"),
     )
     d = with_run_parts(detail)
     per_vendor = d.groupBy("vendor_folder").agg(
@@ -224,6 +225,7 @@ def vendor_summary(detail: DataFrame, catalog: DataFrame) -> DataFrame:
         round_even(F.col("compensated"), 2).alias("compensated"),
         round_even(claimable + F.col("compensated"), 2).alias("detected"),
         reason.alias("main_reason"),
+        "run_path",
     ).orderBy(F.col("claimable").desc(), F.col("vendor_folder"))
 
 

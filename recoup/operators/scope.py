@@ -287,39 +287,48 @@ def pending_scope(scope: DataFrame, delivered: DataFrame, order: str = "priority
     return ordered
 
 
-def plan_with_uplift(plan: DataFrame, uplift: DataFrame) -> DataFrame:
-    """The plan with after-match invoice coverage, over the plan's own line counts.
-
-    Only vendors whose tax ID has data in the invoice lake are measured: their
-    plan years take the lines with invoice cost after matching, the share of
-    the plan's lines, the gain in share and the lines gained over the plan's
-    invoice-line count. Other pairs keep their current coverage, gain 0 and are
-    marked pending. ``uplift`` has vendor_id, year, lines_with_cost_after and
-    has_invoices."""
-    conformed = conform_plan(plan)
-    ready = uplift.groupBy("vendor_id").agg(F.max(F.col("has_invoices").cast("int")).alias("ready")).filter(
-        F.col("ready") == 1
+def plan_with_uplift(plan: DataFrame, uplift: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The plan with after-match invoice coverage, over the line counts it was drawn up with.
+
+    ``volumes`` has these counts (prov, anio, reg_compras, reg_edi; rows of one
+    vendor-year add up) and ``uplift`` has vendor_id, year, lines_with_cost_after
+    and has_invoices. Only vendors whose tax ID has data in the invoice lake are
+    measured: their plan years take the lines with invoice cost after matching,
+    their share of the counted lines, the gain in share and the lines gained.
+    Lines that arrived after the count can lift a share above 1. Other pairs,
+    and those never counted, keep their current coverage, gain 0 and are marked
+    pending."""
+    counted = (
+        volumes.groupBy(F.col("prov").cast("bigint").alias("prov"), F.col("anio").cast("int").alias("anio"))
+        .agg(F.sum("reg_compras").alias("reg_compras"), F.sum("reg_edi").alias("reg_edi"))
+        .filter("reg_compras > 0")
     )
-    u = uplift.join(ready.select("vendor_id"), "vendor_id", "left_semi").select(
+    ready = uplift.groupBy("vendor_id").agg(F.max("has_invoices").alias("ready")).filter("ready")
+    after_match = uplift.join(ready, "vendor_id", "left_semi").select(
         F.col("vendor_id").alias("prov_text"),
         F.col("year").alias("anio"),
         F.col("lines_with_cost_after").alias("measured_after"),
     )
-    joined = conformed.withColumn("prov_text", F.col("prov").cast("string")).join(u, ["prov_text", "anio"], "left")
-    measured = F.col("measured_after").isNotNull()
-    edi_after = F.when(measured, F.col("measured_after")).otherwise(F.col("reg_edi"))
-    after = F.when(measured, F.try_divide(F.col("measured_after"), F.col("reg_compras"))).otherwise(F.col("pct"))
+    joined = (
+        conform_plan(plan)
+        .select("prov", "anio", "verb", "pct", F.col("prov").cast("string").alias("prov_text"))
+        .join(counted, ["prov", "anio"], "left")
+        .join(after_match, ["prov_text", "anio"], "left")
+    )
+    measured = F.col("measured_after").isNotNull() & F.col("reg_compras").isNotNull()
+    before = F.coalesce(F.try_divide("reg_edi", "reg_compras"), "pct")
+    after = F.when(measured, F.try_divide("measured_after", "reg_compras")).otherwise(before)
     return joined.select(
         "prov",
         "anio",
         "verb",
         "reg_compras",
         "reg_edi",
-        edi_after.cast("bigint").alias("edi_after"),
-        F.col("pct").alias("pct_before"),
+        F.when(measured, F.col("measured_after")).otherwise(F.col("reg_edi")).cast("bigint").alias("edi_after"),
+        round_even(before, 6).alias("pct_before"),
         round_even(after, 6).alias("pct_after"),
-        round_even(F.when(measured, after - F.col("pct")).otherwise(F.lit(0.0)), 6).alias("gain"),
-        F.when(measured, F.col("measured_after") - F.col("reg_edi")).otherwise(F.lit(0)).cast("bigint").alias(
+        round_even(F.when(measured, after - before).otherwise(F.lit(0.0)), 6).alias("gain"),
+        F.when(measured, F.col("measured_after") - F.coalesce("reg_edi", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(
             "lines_gained"
         ),
         F.when(measured, F.lit("measured")).otherwise(F.lit("pending")).alias("uplift_status"),

@@ -13,7 +13,7 @@ WITH f AS (
     SELECT path, vendor_folder FROM k WHERE rk IS NOT NULL AND rk = (SELECT min(rk) FROM k k2 WHERE k2.vendor_folder = k.vendor_folder)
 ), rc AS (
     SELECT r.vendor_folder, max(c.vendor_name) AS vendor_name, sum(coalesce(c.compensated_amount, 0)) AS compensated,
-           min(c.first_refund_date) AS first_refund, max(c.last_refund_date) AS last_refund
+           min(c.first_refund_date) AS first_refund, max(c.last_refund_date) AS last_refund, max(r.path) AS run_path
     FROM runs r JOIN run_catalog c USING (path) GROUP BY r.vendor_folder
 ), claims AS (
     SELECT * FROM delivered_claims WHERE path IN (SELECT path FROM runs)
@@ -48,7 +48,7 @@ WITH f AS (
            round_even(coalesce(pv.paid, 0), 2) AS paid, round_even(coalesce(pv.due, 0), 2) AS due,
            round_even(coalesce(pv.claimable, 0), 2) AS claimable, round_even(rc.compensated, 2) AS compensated,
            round_even(coalesce(pv.claimable, 0) + rc.compensated, 2) AS detected,
-           CASE WHEN top.reason IS NOT NULL THEN top.reason WHEN rc.compensated > 0 THEN 'Compensado totalmente' ELSE 'Sin diferencias' END AS main_reason
+           CASE WHEN top.reason IS NOT NULL THEN top.reason WHEN rc.compensated > 0 THEN 'Compensado totalmente' ELSE 'Sin diferencias' END AS main_reason, rc.run_path
     FROM rc LEFT JOIN pv USING (vendor_folder) LEFT JOIN top USING (vendor_folder)
 ), latest AS (
     SELECT proveedor,
@@ -58,7 +58,7 @@ WITH f AS (
 )
 SELECT (SELECT max(generated_at) FROM run_catalog) AS fecha, s.vendor_id AS proveedor, s.vendor_name AS nombre,
        s.receipts::BIGINT AS recibos, s.claimable AS monto_reclamable, s.compensated AS monto_compensado,
-       s.detected AS monto_detectado, s.vendor_folder AS archivo
+       s.detected AS monto_detectado, s.run_path AS archivo
 FROM summary s LEFT JOIN latest l ON l.proveedor = s.vendor_id
 WHERE s.vendor_id IS NOT NULL
   AND (l.last.recibos IS NULL

@@ -71,7 +71,7 @@ def summary_as_history(summary: DataFrame) -> DataFrame:
         F.col("claimable").alias("monto_reclamable"),
         F.col("compensated").alias("monto_compensado"),
         F.col("detected").alias("monto_detectado"),
-        F.col("vendor_folder").alias("archivo"),
+        F.col("run_path").alias("archivo"),
     ).filter(F.col("proveedor").isNotNull())
 
 

@@ -11,6 +11,7 @@ from recoup.sources.tables import (
     DOWNLOAD_LOG,
     DOWNLOAD_REQUESTS,
     INVOICES,
+    PLAN_VOLUMES,
     RUN_CATALOG,
     VENDOR_PRIORITY,
     VENDOR_TAX_IDS,
@@ -115,5 +116,7 @@ def pending_audit_scope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_with_uplift(spark: SparkSession, root: str) -> DataFrame:
-    """The plan with after-match invoice coverage over its own line counts."""
-    return scope.plan_with_uplift(read_table(spark, root, AUDIT_PLAN), coverage_uplift(spark, root))
+    """The plan with after-match invoice coverage over the counts it was drawn up with."""
+    return scope.plan_with_uplift(
+        read_table(spark, root, AUDIT_PLAN), coverage_uplift(spark, root), read_table(spark, root, PLAN_VOLUMES)
+    )

@@ -221,3 +221,37 @@ def test_compacted_ledger_keeps_every_line(spark, data_root):
     found = ledger_compaction(spark, root)
     assert found.count() == spark.read.parquet(f"{root}/purchase_lines.parquet").count()
     assert found.filter("line_seq is null").isEmpty()
+
+
+def test_plan_takes_coverage_after_matching(spark):
+    from recoup.operators.scope import plan_with_uplift
+
+    plan = spark.createDataFrame(
+        [(year, vendor, "Ejecutar2024", 900_000, 90_000, 0.1) for vendor, year in [(1, 2023), (1, 2024), (1, 2025), (2, 2024)]],
+        "anio int, prov bigint, accion string, reg_compras bigint, reg_edi bigint, pct double",
+    )
+    # Vendor 1 was counted in two parts in 2024, and not at all in 2025. Vendor 2 has no invoices.
+    volumes = spark.createDataFrame(
+        [(1, 2023, 10, 1), (1, 2024, 6, 1), (1, 2024, 4, 1), (2, 2024, 10, 5)],
+        "prov bigint, anio int, reg_compras bigint, reg_edi bigint",
+    )
+    uplift = spark.createDataFrame(
+        [("1", 2024, 7, True), ("1", 2025, 3, True), ("2", 2024, 5, False)],
+        "vendor_id string, year int, lines_with_cost_after bigint, has_invoices boolean",
+    )
+    found = rows(plan_with_uplift(plan, uplift, volumes), "prov", "anio", "edi_after", "pct_before", "pct_after", "gain", "lines_gained", "uplift_status")
+    assert found == [
+        (1, 2023, 1, 0.1, 0.1, 0.0, 0, "pending"),
+        (1, 2024, 7, 0.2, 0.7, 0.5, 5, "measured"),
+        (1, 2025, None, 0.1, 0.1, 0.0, 0, "pending"),
+        (2, 2024, 5, 0.5, 0.5, 0.0, 0, "pending"),
+    ]
+
+
+def test_history_names_the_file_of_the_run(spark, data_root):
+    from recoup.plans.report_jobs import findings_history_append
+
+    root = sample(data_root)
+    known = {row.path for row in spark.read.parquet(f"{root}/run_catalog.parquet").select("path").collect()}
+    files = {row.archivo for row in findings_history_append(spark, root).collect()}
+    assert files and files <= known
