@@ -1,4 +1,4 @@
-"""Near copies of documents: an exact Jaccard join on four-word shingles.
+"""Near copies of documents: an exact Jaccard join on shingles of a few words.
 
 Sets are joined by signatures that every pair above the threshold must share.
 Two sets whose symmetric difference has at most d elements, dealt by hash into
@@ -16,6 +16,7 @@ neighbours, by their differences from the hub.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -29,27 +30,39 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 
 SHINGLE = 4
 SIMILAR = 85  # percent
-_LEAST = 100 // (100 - SIMILAR)  # smaller sets link only if equal
 _BLOCK = 1_000_000  # shingles of a hub's neighbours compared in one task
 
 
-def _classes() -> np.ndarray:
-    """Borders of the size classes; both sets of a pair use the larger one's class."""
-    borders = [_LEAST]
-    while borders[-1] < 1 << 40:
-        borders.append(borders[-1] * 27 // 20 + 1)
-    return np.array(borders)
+class Likeness:
+    """When two texts are near copies: words in a shingle, and the least Jaccard
+    similarity of their shingle sets in percent."""
 
+    def __init__(self, shingle: int = SHINGLE, similar: int = SIMILAR):
+        self.shingle, self.similar = shingle, similar
+        # Sets of n and n + 1 elements are at most n / (n + 1) similar; smaller sets link only if equal.
+        self.least = -(-similar // (100 - similar))
 
-CLASSES = _classes()
-# The most elements in which a pair may differ, if its larger set is of the class.
-DIFFERENCE = 2 * (CLASSES[1:] - 1) * (100 - SIMILAR) // (100 + SIMILAR)
+    @cached_property
+    def classes(self) -> np.ndarray:
+        """Borders of the size classes; both sets of a pair use the larger one's class."""
+        borders = [self.least]
+        while borders[-1] < 1 << 40:
+            borders.append(borders[-1] * 27 // 20 + 1)
+        return np.array(borders)
 
+    @cached_property
+    def difference(self) -> np.ndarray:
+        """The most elements in which a pair may differ, if its larger set is of the class."""
+        return 2 * (self.classes[1:] - 1) * (100 - self.similar) // (100 + self.similar)
 
-def shingle_set(text: bytes) -> np.ndarray:
-    """Sorted fingerprints of the distinct shingles of a text."""
-    words = text.lower().split()
-    return np.unique(window_hashes(word_hashes(words), min(SHINGLE, len(words)))) if words else np.empty(0, np.uint64)
+    def holds(self, size_a, size_b, difference):
+        """Whether sets of these sizes that differ in so many elements are similar."""
+        return difference * (100 + self.similar) <= (size_a + size_b) * (100 - self.similar)
+
+    def shingle_set(self, text: bytes) -> np.ndarray:
+        """Sorted fingerprints of the distinct shingles of a text."""
+        words = text.lower().split()
+        return np.unique(window_hashes(word_hashes(words), min(self.shingle, len(words)))) if words else np.empty(0, np.uint64)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -57,17 +70,18 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles + np.uint64(7)).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
-def light_classes(sets_by_class: dict[int, int], chance: float = 0.1) -> int:
+def light_classes(sets_by_class: dict[int, int], chance: float = 0.1, likeness: Likeness | None = None) -> int:
     """Number of size classes, from the smallest, for which subsets cost less.
 
     Subsets cost one row each. Single buckets cost fewer rows, but each also meets
     unrelated sets that agree on it; ``chance`` is the estimated probability that two
     unrelated sets agree on one shingle.
     """
+    likeness = likeness or Likeness()
     light = 0
-    for place, difference in enumerate(DIFFERENCE.tolist()):
+    for place, difference in enumerate(likeness.difference.tolist()):
         subsets = (difference + 2) * (difference + 1) // 2
-        shared = CLASSES[place] / (difference + 1)
+        shared = likeness.classes[place] / (difference + 1)
         lists = (difference + 1) * (1 + sets_by_class.get(place, 0) * chance**shared)
         if subsets > lists:
             break
@@ -75,17 +89,17 @@ def light_classes(sets_by_class: dict[int, int], chance: float = 0.1) -> int:
     return light
 
 
-def signatures(shingles: np.ndarray, light: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarray:
     """What a set shares at least once with every set similar to it."""
     size = len(shingles)
-    if size < _LEAST:
+    if size < likeness.least:
         return np.empty(0, np.int64)
-    own = int(np.searchsorted(CLASSES, size, "right")) - 1
+    own = int(np.searchsorted(likeness.classes, size, "right")) - 1
     found = []
-    for place in (own, own + 1):
-        if place > own and size * 100 < SIMILAR * CLASSES[place]:
-            break  # no set of the next class is similar
-        needed = int(DIFFERENCE[place]) + (2 if place < light else 1)
+    for place in range(own, len(likeness.difference)):
+        if place > own and size * 100 < likeness.similar * likeness.classes[place]:
+            break  # no set of this class or a larger one is similar
+        needed = int(likeness.difference[place]) + (2 if place < light else 1)
         buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
         np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
@@ -101,25 +115,28 @@ def signatures(shingles: np.ndarray, light: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text) for text in batch.column(1).to_pylist()]
-        sizes = pa.array([len(s) for s in sets], pa.int64())
-        keys = pa.array([_set_key(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys], ["text_key", "n_shingles", "set_key"])
+def _described(likeness: Likeness):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [likeness.shingle_set(text) for text in batch.column(1).to_pylist()]
+            sizes = pa.array([len(s) for s in sets], pa.int64())
+            keys = pa.array([_set_key(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys], ["text_key", "n_shingles", "set_key"])
+
+    return task
 
 
-def _signed(light: int):
+def _signed(light: int, likeness: Likeness):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # equal sets of one task are sent on once
         for batch in batches:
             keys, rows = [], []
             for text in batch.column(0).to_pylist():
-                shingles = shingle_set(text)
+                shingles = likeness.shingle_set(text)
                 key = _set_key(shingles)
                 if key not in seen:
                     seen.add(key)
-                    found = signatures(shingles, light)
+                    found = signatures(shingles, light, likeness)
                     rows.append(found)
                     keys.append(np.full(len(found), key))
             if rows:
@@ -150,21 +167,19 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(signature[keep]), pa.array(key[keep])], names)
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(text).tobytes() for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_key", "shingles"])
-
+def _sets(likeness: Likeness):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [likeness.shingle_set(text).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_key", "shingles"])
 
-def _similar(size_a, size_b, difference):
-    """Whether sets of these sizes that differ in so many elements are similar."""
-    return difference * (100 + SIMILAR) <= (size_a + size_b) * (100 - SIMILAR)
+    return task
 
 
 HUB, LEFT, RIGHT = 0, 1, 2  # a set's part in a group: the hub, or bits of what it is compared as
 
 
-def _links(group: pa.Table) -> pa.Table:
+def _links(group: pa.Table, likeness: Likeness) -> pa.Table:
     """Links among the neighbours of one hub. All are compared with the hub. Those that
     aren't similar to it are compared with the others. Two sets differ exactly where
     their differences from the hub differ, so these shorter lists replace the sets.
@@ -178,7 +193,7 @@ def _links(group: pa.Table) -> pa.Table:
     sizes = np.array([len(sets[i]) for i in others], np.int64)
     lists = [np.setxor1d(sets[i], hub, assume_unique=True) for i in others]
     lengths = np.array([len(x) for x in lists], np.int64)
-    near = _similar(sizes, len(hub), lengths)
+    near = likeness.holds(sizes, len(hub), lengths)
     lefts, rights = np.flatnonzero((part & LEFT > 0) & ~near), np.flatnonzero(part & RIGHT > 0)
     found_a, found_b = [keys[near]], [np.full(near.sum(), hub_key)]
     if len(lefts) and len(others) > 1:
@@ -196,7 +211,7 @@ def _links(group: pa.Table) -> pa.Table:
                 incidence[row[here], column[here] - start] = 1
                 overlap += incidence[some] @ incidence[rights].T
             difference = lengths[some][:, None] + lengths[rights][None, :] - 2 * overlap.astype(np.int64)
-            x, y = np.nonzero(_similar(sizes[some][:, None], sizes[rights][None, :], difference))
+            x, y = np.nonzero(likeness.holds(sizes[some][:, None], sizes[rights][None, :], difference))
             found_a.append(keys[some[x]])
             found_b.append(keys[rights[y]])
     a, b = np.concatenate(found_a), np.concatenate(found_b)
@@ -227,26 +242,30 @@ def _maybe_in(rows: DataFrame, key: str) -> Column:
     return there(F.col(key))
 
 
-def near_copy_groups(documents: DataFrame, text: str = "text", columns: tuple[str, ...] = ("*",)) -> DataFrame:
+def near_copy_groups(
+    documents: DataFrame, text: str = "text", columns: tuple[str, ...] = ("*",), shingle: int = SHINGLE, similar: int = SIMILAR
+) -> DataFrame:
     """The group of near copies of each row of ``documents``: ``doc`` (the row's
     ``columns``), ``n_shingles`` and ``group``, equal for rows linked directly or through
-    others. Two texts link when their sets of lower-case four-word shingles have a
-    Jaccard similarity of 0.85 or more. Shorter texts have one shingle of all their
+    others. Two texts link when their sets of lower-case shingles of ``shingle`` words have
+    a Jaccard similarity of ``similar`` percent or more. Shorter texts have one shingle of all their
     words. Null and blank texts have none, and each such row is alone: its group is
     null. An empty table gives no rows.
     """
+    likeness = Likeness(shingle, similar)
     told = documents.select(
         F.struct(*columns).alias("doc"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     ).withColumn("text_key", F.xxhash64("text"))
-    described = told.select("text_key", "text").mapInArrow(_describe, "text_key long, n_shingles long, set_key long")
+    described = told.select("text_key", "text").mapInArrow(_described(likeness), "text_key long, n_shingles long, set_key long")
     # One row per distinct text; copies are counted before they are moved.
     texts = written(described.groupBy("text_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("set_key").alias("set_key")), "texts")
     sizes = texts.groupBy(F.floor(F.log2(F.greatest("n_shingles", F.lit(1)))).alias("octave")).count().collect()
     by_class: dict[int, int] = {}
     for octave, count in sizes:
-        place = int(np.searchsorted(CLASSES, 1 << octave, "right")) - 1
+        place = int(np.searchsorted(likeness.classes, 1 << octave, "right")) - 1
         by_class[max(0, place)] = by_class.get(max(0, place), 0) + count
-    signed = told.select("text").mapInArrow(_signed(light_classes(by_class)), "signature long, set_key long")
+    light = light_classes(by_class, likeness=likeness)
+    signed = told.select("text").mapInArrow(_signed(light, likeness), "signature long, set_key long")
     shared = written(
         signed.repartition("signature").sortWithinPartitions("signature", "set_key").mapInArrow(_shared, "signature long, set_key long"),
         "signatures",
@@ -265,7 +284,7 @@ def near_copy_groups(documents: DataFrame, text: str = "text", columns: tuple[st
     )
     bodies = told.select("text_key", "text").filter(_maybe_in(chosen, "text_key")).join(chosen, "text_key")
     sets = written(
-        bodies.dropDuplicates(["text_key"]).select("set_key", "text").mapInArrow(_sets, "set_key long, shingles binary"), "shingle-sets"
+        bodies.dropDuplicates(["text_key"]).select("set_key", "text").mapInArrow(_sets(likeness), "set_key long, shingles binary"), "shingle-sets"
     )
 
     # The neighbours of a hub are compared in blocks of bounded size, one for nearly all.
@@ -275,8 +294,11 @@ def near_copy_groups(documents: DataFrame, text: str = "text", columns: tuple[st
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     columns, schema = ("hub", "i", "j", "part", "set_key"), "hub long, a long, b long"
 
+    def compared(group: pa.Table) -> pa.Table:
+        return _links(group, likeness)
+
     def linked(parts: DataFrame) -> DataFrame:
-        return parts.select(*columns).join(sets, "set_key").groupBy("hub", "i", "j").applyInArrow(_links, schema)
+        return parts.select(*columns).join(sets, "set_key").groupBy("hub", "i", "j").applyInArrow(compared, schema)
 
     hub_in = blocks.select("hub", every.alias("i")).select("hub", "i", F.col("i").alias("j"), F.lit(HUB).alias("part"), F.col("hub").alias("set_key"))
     both = placed.select("hub", F.col("block").alias("i"), F.col("block").alias("j"), F.lit(LEFT | RIGHT).alias("part"), "set_key")
@@ -308,10 +330,12 @@ def with_first_of_group(
     return rows.join(firsts, "group", "left").select("doc", "n_shingles", "group", F.coalesce("first", "id").alias("first"))
 
 
-def without_near_copies(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def without_near_copies(
+    documents: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE, similar: int = SIMILAR
+) -> DataFrame:
     """One row of each group: that with the smallest id, of several such any one with
     the smallest text fingerprint. Rows without words are kept."""
-    rows = near_copy_groups(documents, text)
+    rows = near_copy_groups(documents, text, shingle=shingle, similar=similar)
     alone = rows.filter("group is null").select("doc.*")
     order = F.struct(F.col("doc")[key].isNull(), F.col("doc")[key], F.xxhash64(F.col("doc")[text]))
     kept = rows.filter("group is not null").groupBy("group").agg(F.min_by("doc", order).alias("doc"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from recoup.llm import (
     chat,
     jobs,
@@ -173,6 +174,29 @@ def test_license_notices_by_their_wording(spark):
     texts = ["Some words.\nLicensed under CC BY-NC 4.0.\nMore", "Licensed under CC BY 4.0.", "a license to cook", None]
     found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc.doc_id").collect()
     assert [[n.license for n in row.notices] for row in found] == [["CC-BY-NC-4.0"], ["CC-BY-4.0"], [], []]
+def test_near_copies_at_another_shingle_length_and_similarity(spark):
+    draw = random.Random(9)
+    texts = []
+    for size in (8, 9, 14, 40, 90, 260):  # eight words have four shingles, one more word makes five
+        base = _text(draw, size)
+        texts += [base, f"{base} more"]
+        for edits in (1, 2, 4, 5, 6, 8):
+            copy = base.split()
+            for _ in range(edits):
+                copy[draw.randrange(size)] = f"new{draw.random()}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, table, "")
+    assert root[1] == 0 and sorted(row.doc_id for row in kept.collect()) == sorted(set(root))
+
+
 
 
 def test_packed_pieces_restore_every_document(documents, rows):
