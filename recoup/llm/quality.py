@@ -22,7 +22,7 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_windows": "100 * n_repeat_words > 30 * n_words",
     "repeated_lines": "n_lines >= 4 and 100 * n_dup_lines > 50 * n_lines",
-    "symbols": "n_symbols > n_words",
+    "symbols": "10 * n_symbols > n_words",
     "exclamations": "n_exclamations > n_words",
     "long_words": "word_chars > 40 * n_words",
 }

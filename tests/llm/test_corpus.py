@@ -71,6 +71,18 @@ def test_quality_measures_match_plain_counts(documents, rows):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_menus_fail_by_their_symbols_and_prose_passes(spark):
+    # Invented menus and prose.
+    words = "home about news shop cart help login terms press jobs blog forum".split()
+    menus = [" | ".join(words * 2), " > ".join(f"{a} {b}" for a in words for b in words[:2])]
+    prose = "We paid $20 for lunch & walked home along the river, where nobody else had been since the rain began in the morning"
+    table = spark.createDataFrame(list(enumerate([*menus, prose, None])), "doc_id long, text string")
+    ledger = quality.rule_ledger(table).orderBy("doc.doc_id")
+    bit = 1 << list(quality.RULES).index("symbols")
+    assert [bool(row.failed_rules & bit) for row in ledger.collect()] == [True, True, False, False]
+    assert [row.doc_id for row in ledger.filter(quality.passes("1")).select("doc.doc_id").collect()] == [2]
+
+
 def test_ablation_counts_what_only_one_rule_rejects(documents):
     ledger = quality.rule_ledger(documents)
     rules = {row.rule: row for row in quality.rule_ablation(ledger, "1").collect()}
