@@ -32,8 +32,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source what its weight asks for."""
-    return mixing.mixed_documents(mixing.mix_plan(docs))
+    """Take from each source what its weight asks for, in whole documents."""
+    return mixing.mixed_documents(mixing.mix_plan(docs), whole=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -105,12 +105,16 @@ def _leading_words(text: Column, count: Column) -> Column:
     return F.array_join(F.slice(words(text), 1, count.cast("int")), " ")
 
 
-def mixed_documents(plan: DataFrame, text: str = "text") -> DataFrame:
+def mixed_documents(plan: DataFrame, text: str = "text", whole: bool = False) -> DataFrame:
     """The mix itself: each document as often as taken. A document taken in part
-    (one per source at most) keeps its leading words, joined by spaces."""
+    (one per source at most) keeps its leading words, joined by spaces. With ``whole``
+    no text is cut: that document is taken or left, whichever is nearer to the target."""
     size, taken = F.col("size"), F.col("taken")
-    copies = F.sequence(F.lit(1), F.ceil(F.try_divide(taken, size)).cast("int"))
-    copy = plan.filter("taken > 0").withColumn("copy", F.explode(copies))
+    passes = F.try_divide(taken, size)
+    counted = plan.withColumn("copies", (F.round(passes) if whole else F.ceil(passes)).cast("int")).filter("copies > 0")
+    copy = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    if whole:
+        return copy.select("doc.*")
     left = F.least(size, taken - (F.col("copy") - 1) * size)
     doc = F.when(left == size, F.col("doc")).otherwise(
         F.col("doc").withField(text, _leading_words(F.col("doc")[text], left))

@@ -101,6 +101,18 @@ def test_mix_reaches_its_targets(documents):
     assert mixing.mixed_documents(plan).agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == taken
 
 
+def test_the_mixed_corpus_has_only_whole_documents(spark):
+    texts = [(i, f"title {i}\n\n" + "a  line\n" * (5 + i), f"s{i % 3}") for i in range(30)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    plan = mixing.mix_plan(table)
+    assert not plan.filter("taken % size != 0").isEmpty()
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    assert {tuple(row) for row in mixed.collect()} <= set(texts)
+    given = {row.source: row.n for row in mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
+    for row in plan.groupBy("doc.source").agg(F.first("target").alias("target"), F.max("size").alias("longest")).collect():
+        assert abs(given[row.source] - row.target) <= row.longest / 2 + 1
+
+
 def test_branching_replies_give_ranked_conversations_that_read_back(spark):
     # An invented tree: 1 -> 2 -> 4 and 1 -> 3, the second branch scored higher.
     control = "</s>[INST] a\\b [/INST]"
@@ -162,6 +174,29 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
     assert near_copies.without_near_copies(table).count() == len(set(root))
 
 
+def test_near_copies_at_another_shingle_length_and_similarity(spark):
+    draw = random.Random(9)
+    texts = []
+    for size in (8, 9, 14, 40, 90, 260):  # eight words have four shingles, one more word makes five
+        base = _text(draw, size)
+        texts += [base, f"{base} more"]
+        for edits in (1, 2, 4, 5, 6, 8):
+            copy = base.split()
+            for _ in range(edits):
+                copy[draw.randrange(size)] = f"new{draw.random()}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, table, "")
+    assert root[1] == 0 and sorted(row.doc_id for row in kept.collect()) == sorted(set(root))
+
+
 def test_light_sets_meet_in_subsets_when_there_are_many():
     assert near_copies.light_classes({0: 10}) <= near_copies.light_classes({i: 10**9 for i in range(20)})
 
@@ -186,29 +221,6 @@ def test_license_notices_by_their_wording(spark):
     texts = ["Some words.\nLicensed under CC BY-NC 4.0.\nMore", "Licensed under CC BY 4.0.", "a license to cook", None]
     found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc.doc_id").collect()
     assert [[n.license for n in row.notices] for row in found] == [["CC-BY-NC-4.0"], ["CC-BY-4.0"], [], []]
-def test_near_copies_at_another_shingle_length_and_similarity(spark):
-    draw = random.Random(9)
-    texts = []
-    for size in (8, 9, 14, 40, 90, 260):  # eight words have four shingles, one more word makes five
-        base = _text(draw, size)
-        texts += [base, f"{base} more"]
-        for edits in (1, 2, 4, 5, 6, 8):
-            copy = base.split()
-            for _ in range(edits):
-                copy[draw.randrange(size)] = f"new{draw.random()}"
-            texts.append(" ".join(copy))
-    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
-    root = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                low, high = sorted((root[a], root[b]))
-                root = [low if r == high else r for r in root]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    kept = corpus_pipeline.keep_one_of_each(spark, table, "")
-    assert root[1] == 0 and sorted(row.doc_id for row in kept.collect()) == sorted(set(root))
-
-
 
 
 def test_packed_pieces_restore_every_document(documents, rows):
