@@ -223,6 +223,34 @@ def test_license_notices_by_their_wording(spark):
     assert [[n.license for n in row.notices] for row in found] == [["CC-BY-NC-4.0"], ["CC-BY-4.0"], [], []]
 
 
+def test_license_texts_headers_and_changed_wordings():
+    permission = licenses.NOTICES["MIT"][2].replace("documentation files", "documents").replace(" of this", "\n * of this")
+    header = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public\n"
+        "# License as published by the Free Software Foundation; either version 3\n# of the License, or (at your option) any later version."
+    )
+    cases = {
+        permission: ["MIT"],
+        header: ["GPL-3.0-or-later"],
+        licenses.NOTICES["BSD-3-Clause"][1]: ["BSD-3-Clause"],
+        licenses.NOTICES["BSD-2-Clause"][1] + " This software is provided as is.": ["BSD-2-Clause"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode": ["MIT", "Apache-2.0"],
+        "Distributed under the\nMIT License.": ["MIT"],
+        "Licensed under the Other License.": [],
+        "This work is licensed under the GNU General Public License, version 4.": [],
+    }
+    scanner = licenses.LicenceScanner()
+    assert {text: [n["license"] for n in scanner.scan(text)] for text in cases} == cases
+
+
+def test_every_license_notice_of_a_line_is_found():
+    scanner = licenses.LicenceScanner()
+    two = "Licensed under the MIT License. Licensed under CC BY 4.0."
+    assert [two[n["start"] : n["end"]] for n in scanner.scan(two)] == ["Licensed under the MIT License", "Licensed under CC BY 4.0"]
+    late = "a license " + "word " * 16 + "Released into the public domain under CC0 1.0."
+    assert [n["license"] for n in scanner.scan(late)] == ["CC0-1.0"]
+
+
 def test_packed_pieces_restore_every_document(documents, rows):
     from tokenizers import Tokenizer
 
