@@ -2,10 +2,11 @@
 
 Sets are joined by signatures that every pair above the threshold must share.
 Two sets whose symmetric difference has at most d elements, dealt by hash into
-d + g buckets, agree on at least g buckets. Light sets enumerate all subsets of
-two agreeing buckets (g = 2): few, large and selective. For heavy sets these are
-too many, so their single buckets (g = 1) become keys of inverted lists, which are
-scanned. The boundary between light and heavy is where the estimated costs cross.
+d + 2 buckets, agree on at least two. Light sets enumerate all subsets of two
+agreeing buckets: few, large and selective. For heavy sets these are too many. They
+put their shingles in one order, rarest first, and take as many from the front as
+any similar set must share one of. The boundary between light and heavy is where the
+estimated costs cross.
 
 Lists are not expanded into pairs. Each list has a hub, its best-connected set, to
 which all others are compared exactly. Sets found similar to the hub are linked
@@ -31,6 +32,8 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 SHINGLE = 4
 SIMILAR = 85  # percent
 _BLOCK = 1_000_000  # shingles of a hub's neighbours compared in one task
+_JUDGED = 20_000  # texts, about, in which shingles are counted to tell the common ones
+_COMMON = 5  # of these texts
 
 
 class Likeness:
@@ -70,26 +73,35 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles + np.uint64(7)).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
-def light_classes(sets_by_class: dict[int, int], chance: float = 0.1, likeness: Likeness | None = None) -> int:
+def light_classes(sets_by_class: dict[int, int], chance: float = 1e-6, likeness: Likeness | None = None) -> int:
     """Number of size classes, from the smallest, for which subsets cost less.
 
-    Subsets cost one row each. Single buckets cost fewer rows, but each also meets
-    unrelated sets that agree on it; ``chance`` is the estimated probability that two
-    unrelated sets agree on one shingle.
+    Subsets cost one row each. Single shingles cost fewer rows, but each also meets
+    unrelated sets that have it; ``chance`` is the estimated probability that an
+    unrelated set has a given rare shingle.
     """
     likeness = likeness or Likeness()
     light = 0
     for place, difference in enumerate(likeness.difference.tolist()):
         subsets = (difference + 2) * (difference + 1) // 2
-        shared = likeness.classes[place] / (difference + 1)
-        lists = (difference + 1) * (1 + sets_by_class.get(place, 0) * chance**shared)
+        lists = (difference + 1) * (1 + sets_by_class.get(place, 0) * chance)
         if subsets > lists:
             break
         light = place + 1
     return light
 
 
-def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarray:
+def _rarest(shingles: np.ndarray, count: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first shingles in an order that is the same for all sets, common ones last."""
+    known, times = common
+    often = np.zeros(len(shingles), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        often = np.where(known[at] == shingles, times[at], 0)
+    return shingles[np.lexsort((shingles, often))[:count]]
+
+
+def signatures(shingles: np.ndarray, light: int, likeness: Likeness, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """What a set shares at least once with every set similar to it."""
     size = len(shingles)
     if size < likeness.least:
@@ -99,7 +111,11 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
     for place in range(own, len(likeness.difference)):
         if place > own and size * 100 < likeness.similar * likeness.classes[place]:
             break  # no set of this class or a larger one is similar
-        needed = int(likeness.difference[place]) + (2 if place < light else 1)
+        if place >= light:
+            # The first shingle in this order that two similar sets share is among those both take.
+            found.append(mixed(_rarest(shingles, size - -(-likeness.similar * size // 100) + 1, common) + np.uint64(11)))
+            break  # holds for all larger classes
+        needed = int(likeness.difference[place]) + 2
         buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
         np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
@@ -108,10 +124,8 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
         # them. Only sets with fewer, on both sides of a pair, must meet in empty ones.
         if np.count_nonzero(sums) >= needed:
             each = each[sums != 0]
-        if place < light:
-            a, b = np.triu_indices(len(each), 1)
-            each = mixed(each[a] + np.uint64(3) * each[b])
-        found.append(each)
+        a, b = np.triu_indices(len(each), 1)
+        found.append(mixed(each[a] + np.uint64(3) * each[b]))
     return np.concatenate(found).view(np.int64)
 
 
@@ -126,7 +140,26 @@ def _described(likeness: Likeness):
     return task
 
 
-def _signed(light: int, likeness: Likeness):
+def _listed(likeness: Likeness):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [likeness.shingle_set(text) for text in batch.column(0).to_pylist()]
+            if sets:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], ["shingle"])
+
+    return task
+
+
+def _common_shingles(texts: DataFrame, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of the texts have, sorted, and in how many."""
+    counts = texts.mapInArrow(_listed(likeness), "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    found = counts.filter(F.col("n") >= _COMMON).toArrow()
+    known, times = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(known)
+    return known[order], times[order]
+
+
+def _signed(light: int, likeness: Likeness, common: tuple[np.ndarray, np.ndarray]):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # equal sets of one task are sent on once
         for batch in batches:
@@ -136,7 +169,7 @@ def _signed(light: int, likeness: Likeness):
                 key = _set_key(shingles)
                 if key not in seen:
                     seen.add(key)
-                    found = signatures(shingles, light, likeness)
+                    found = signatures(shingles, light, likeness, common)
                     rows.append(found)
                     keys.append(np.full(len(found), key))
             if rows:
@@ -265,7 +298,9 @@ def near_copy_groups(
         place = int(np.searchsorted(likeness.classes, 1 << octave, "right")) - 1
         by_class[max(0, place)] = by_class.get(max(0, place), 0) + count
     light = light_classes(by_class, likeness=likeness)
-    signed = told.select("text").mapInArrow(_signed(light, likeness), "signature long, set_key long")
+    every_nth = sum(by_class.values()) // _JUDGED + 1
+    common = _common_shingles(told.filter(F.pmod("text_key", F.lit(every_nth)) == 0).select("text"), likeness)
+    signed = told.select("text").mapInArrow(_signed(light, likeness, common), "signature long, set_key long")
     shared = written(
         signed.repartition("signature").sortWithinPartitions("signature", "set_key").mapInArrow(_shared, "signature long, set_key long"),
         "signatures",
