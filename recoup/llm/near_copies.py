@@ -113,8 +113,9 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness, common: tup
             break  # no set of this class or a larger one is similar
         if place >= light:
             # The first shingle in this order that two similar sets share is among those both take.
-            found.append(mixed(_rarest(shingles, size - -(-likeness.similar * size // 100) + 1, common) + np.uint64(11)))
-            break  # holds for all larger classes
+            taken = _rarest(shingles, size - -(-likeness.similar * size // 100) + 1, common)
+            found.append(mixed(taken + mixed(np.array([place + 11], np.uint64))))
+            continue
         needed = int(likeness.difference[place]) + 2
         buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
