@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.llm import (
+    alignment,
     chat,
     language_model,
     licenses,
@@ -122,3 +123,10 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under word counts and under the trained model."""
     return language_model.score_texts(_table(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document.
+
+    ``folder`` holds their files and defaults to the one TOKENIZER_DIR names."""
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *alignment.tokenizer_files(folder))[0]
