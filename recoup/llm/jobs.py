@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recoup.llm import (
     alignment,
     chat,
+    language,
     language_model,
     licenses,
     mixing,
@@ -130,3 +131,11 @@ def tokenizer_alignment(spark: SparkSession, tables_dir: str, folder: str | None
 
     ``folder`` holds their files and defaults to the one TOKENIZER_DIR names."""
     return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), *alignment.tokenizer_files(folder))[0]
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    documents = _table(spark, tables_dir, "documents")
+    model = language.learn_languages(documents.filter(~language.is_held_out()))
+    found = language.identify_languages(documents, model, columns=("doc_id",))
+    return found.select("doc.doc_id", language.is_held_out("doc.doc_id").alias("held_out"), "lang_pred", "score")
