@@ -8,14 +8,17 @@ too many, so their single buckets (g = 1) become keys of inverted lists, which a
 scanned. The boundary between light and heavy is where the estimated costs cross.
 
 Lists are not expanded into pairs. Each list has a hub, its best-connected set, to
-which all others are compared exactly. Sets found similar to the hub are linked
-through it. Only sets that are not are compared with the rest of the hub's
-neighbours, by their differences from the hub.
+which all others are compared. Sets found similar to the hub are linked through it.
+Only sets that are not are compared with the rest of the hub's neighbours.
+
+Comparisons begin with sketches: 16 bits of each bucket's sum. Each element in which
+two sets differ changes one bucket at most, so sets whose sketches disagree too often
+can't be similar. Shingles are fetched only for pairs whose sketches leave it open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -30,7 +33,8 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 
 SHINGLE = 4
 SIMILAR = 85  # percent
-_BLOCK = 1_000_000  # shingles of a hub's neighbours compared in one task
+_BLOCK = 2000  # neighbours of a hub on either side of a comparison
+_PLACE = 127  # bits of a signature that tell its size class
 
 
 class Likeness:
@@ -89,13 +93,13 @@ def light_classes(sets_by_class: dict[int, int], chance: float = 0.1, likeness:
     return light
 
 
-def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarray:
-    """What a set shares at least once with every set similar to it."""
+def bucket_sums(shingles: np.ndarray, light: int, likeness: Likeness) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each size class a set can meet similar ones in: the class, how many buckets
+    similar sets agree on there, and the sum of the set's shingles in each bucket."""
     size = len(shingles)
     if size < likeness.least:
-        return np.empty(0, np.int64)
+        return
     own = int(np.searchsorted(likeness.classes, size, "right")) - 1
-    found = []
     for place in range(own, len(likeness.difference)):
         if place > own and size * 100 < likeness.similar * likeness.classes[place]:
             break  # no set of this class or a larger one is similar
@@ -103,7 +107,15 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
         buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
         np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
-        each = mixed(sums + mixed(np.arange(buckets, dtype=np.uint64) + np.uint64(place << 32)))
+        yield place, needed, sums
+
+
+def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarray:
+    """What a set shares at least once with every set similar to it. The lowest bits
+    tell the size class."""
+    found = [np.empty(0, np.uint64)]
+    for place, needed, sums in bucket_sums(shingles, light, likeness):
+        each = mixed(sums + mixed(np.arange(len(sums), dtype=np.uint64) + np.uint64(place << 32)))
         # Enough buckets agree even among those with shingles, if there are ``needed`` of
         # them. Only sets with fewer, on both sides of a pair, must meet in empty ones.
         if np.count_nonzero(sums) >= needed:
@@ -111,7 +123,7 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
         if place < light:
             a, b = np.triu_indices(len(each), 1)
             each = mixed(each[a] + np.uint64(3) * each[b])
-        found.append(each)
+        found.append(each & ~np.uint64(_PLACE) | np.uint64(place))
     return np.concatenate(found).view(np.int64)
 
 
@@ -176,53 +188,53 @@ def _sets(likeness: Likeness):
     return task
 
 
-HUB, LEFT, RIGHT = 0, 1, 2  # a set's part in a group: the hub, or bits of what it is compared as
-
-
-def _links(group: pa.Table, likeness: Likeness) -> pa.Table:
-    """Links among the neighbours of one hub. All are compared with the hub. Those that
-    aren't similar to it are compared with the others. Two sets differ exactly where
-    their differences from the hub differ, so these shorter lists replace the sets.
-    Neighbours apart from the hub are also returned, with nothing they link to."""
-    part, keys = group["part"].to_numpy(), group["set_key"].to_numpy()
-    sets = [np.frombuffer(value, np.uint64) for value in group["shingles"].to_pylist()]
-    at = int(np.flatnonzero(part == HUB)[0])
-    hub, hub_key = sets[at], keys[at]
-    others = np.flatnonzero(part != HUB)
-    part, keys = part[others], keys[others]
-    sizes = np.array([len(sets[i]) for i in others], np.int64)
-    lists = [np.setxor1d(sets[i], hub, assume_unique=True) for i in others]
-    lengths = np.array([len(x) for x in lists], np.int64)
-    near = likeness.holds(sizes, len(hub), lengths)
-    lefts, rights = np.flatnonzero((part & LEFT > 0) & ~near), np.flatnonzero(part & RIGHT > 0)
-    found_a, found_b = [keys[near]], [np.full(near.sum(), hub_key)]
-    if len(lefts) and len(others) > 1:
-        elements, column = np.unique(np.concatenate(lists), return_inverse=True)
-        row = np.repeat(np.arange(len(lists)), lengths)
-        common = np.bincount(column, minlength=len(elements)) > 1
-        place, width = np.cumsum(common) - 1, int(common.sum())
-        row, column = row[common[column]], place[column[common[column]]]
-        for first in range(0, len(lefts), 256):
-            some = lefts[first : first + 256]
-            overlap = np.zeros((len(some), len(rights)), np.float32)
-            for start in range(0, width, 4096):
-                here = (column >= start) & (column < start + 4096)
-                incidence = np.zeros((len(lists), min(4096, width - start)), np.float32)
-                incidence[row[here], column[here] - start] = 1
-                overlap += incidence[some] @ incidence[rights].T
-            difference = lengths[some][:, None] + lengths[rights][None, :] - 2 * overlap.astype(np.int64)
-            x, y = np.nonzero(likeness.holds(sizes[some][:, None], sizes[rights][None, :], difference))
-            found_a.append(keys[some[x]])
-            found_b.append(keys[rights[y]])
-    a, b = np.concatenate(found_a), np.concatenate(found_b)
-    apart = keys[lefts]
-    return pa.table(
-        {
-            "hub": np.full(len(a) + len(apart), hub_key),
-            "a": np.concatenate((a, apart)),
-            "b": pa.concat_arrays([pa.array(b, pa.int64()), pa.nulls(len(apart), pa.int64())]),
-        }
-    )
+def _sketches(light: int, likeness: Likeness):
+    """16 bits of each bucket's sum, for each size class of each set."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (key, place, len(shingles) // 8, (mixed(sums) >> np.uint64(48)).astype(np.uint16).tobytes())
+                for key, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for place, _, sums in bucket_sums(np.frombuffer(shingles, np.uint64), light, likeness)
+            ]
+            columns = list(zip(*rows)) or [()] * 4
+            types = pa.int64(), pa.int32(), pa.int64(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["set_key", "place", "n", "sketch"])
+
+    return task
+
+
+def _within(likeness: Likeness, width: type) -> Callable[..., Column]:
+    """Whether two sets may be similar, from their sketches, or are, from their shingles."""
+
+    @F.pandas_udf("boolean")
+    def told(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
+        differ = np.empty(len(a), np.int64)
+        for at, (one, other) in enumerate(zip(a, b)):
+            one, other = np.frombuffer(one, width), np.frombuffer(other, width)
+            if width is np.uint64:
+                both = np.sort(np.concatenate((one, other)))
+                differ[at] = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
+            else:
+                differ[at] = np.count_nonzero(one != other)
+        return pd.Series(likeness.holds(n_a.to_numpy(), n_b.to_numpy(), differ))
+
+    return told
+
+
+def _open_pairs(group: pa.Table, likeness: Likeness) -> pa.Table:
+    """Pairs of sets to the left and to the right, not linked yet, that may be similar by their sketches."""
+    left, right = (np.flatnonzero(group[side].to_numpy()) for side in ("left", "right"))
+    keys, roots, n = (group[name].to_numpy() for name in ("set_key", "root", "n"))
+    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(len(keys), -1)
+    there, found = sketches[right], []
+    for at in left.tolist():
+        differ = np.count_nonzero(there != sketches[at], axis=1)
+        near = right[likeness.holds(n[at], n[right], differ) & (roots[right] != roots[at])]
+        found.append((np.full(len(near), keys[at]), keys[near]))
+    a, b = (np.concatenate(side) for side in zip(*found)) if found else (np.empty(0, np.int64),) * 2
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def _maybe_in(rows: DataFrame, key: str) -> Column:
@@ -275,7 +287,8 @@ def near_copy_groups(
     counts = shared.groupBy("signature").agg(F.count("*").alias("n"))
     degrees = shared.join(counts, "signature").groupBy("set_key").agg(F.sum("n").alias("degree"))
     hubs = shared.join(degrees, "set_key").groupBy("signature").agg(F.max(F.struct("degree", "set_key"))["set_key"].alias("hub"))
-    pairs = written(shared.join(hubs, "signature").filter("set_key != hub").select("set_key", "hub").distinct(), "hub-pairs")
+    place = F.col("signature").bitwiseAND(_PLACE).cast("int").alias("place")
+    pairs = written(shared.join(hubs, "signature").filter("set_key != hub").select("set_key", "hub", place).distinct(), "hub-pairs")
 
     wanted = pairs.select("set_key").union(pairs.select("hub")).distinct()
     chosen = written(
@@ -287,32 +300,39 @@ def near_copy_groups(
         bodies.dropDuplicates(["text_key"]).select("set_key", "text").mapInArrow(_sets(likeness), "set_key long, shingles binary"), "shingle-sets"
     )
 
-    # The neighbours of a hub are compared in blocks of bounded size, one for nearly all.
-    weights = pairs.join(chosen.select("set_key", "n"), "set_key").groupBy("hub").agg(F.sum("n").alias("n"))
-    blocks = written(weights.select("hub", (F.floor(F.col("n") / _BLOCK) + 1).alias("blocks")), "hub-blocks")
-    placed = pairs.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns, schema = ("hub", "i", "j", "part", "set_key"), "hub long, a long, b long"
+    sketches = written(sets.mapInArrow(_sketches(light, likeness), "set_key long, place int, n long, sketch binary"), "sketches")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose shingles are alike enough."""
+        one, other = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"{side}_shingles")) for side in "ab")
+        size_a, size_b = (F.length(f"{side}_shingles") / 8 for side in "ab")
+        return pairs.join(one, "a").join(other, "b").filter(_within(likeness, np.uint64)("a_shingles", "b_shingles", size_a, size_b)).select("a", "b")
+
+    hub = sketches.select(F.col("set_key").alias("hub"), "place", F.col("n").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
+    by_hub = pairs.join(sketches, ["set_key", "place"]).join(hub, ["hub", "place"])
+    open_pairs = by_hub.filter(_within(likeness, np.uint16)("sketch", "hub_sketch", "n", "hub_n"))
+    near = written(similar(open_pairs.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()), "links")
+
+    # Sets apart from their hub meet its other neighbours, in blocks of bounded size. Those
+    # that are linked already, directly or through others, need no comparison.
+    roots = components(near).withColumnRenamed("node", "set_key")
+    apart = pairs.join(near.select(F.col("a").alias("set_key"), F.col("b").alias("hub"), F.lit(True).alias("near")), ["set_key", "hub"], "left")
+    placed = apart.withColumn("left", F.col("near").isNull()).join(
+        apart.groupBy("hub", "place").agg((F.floor(F.count("*") / _BLOCK) + 1).alias("blocks"), F.count_if(F.col("near").isNull()).alias("lefts")), ["hub", "place"]
+    ).filter("lefts > 0").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
+    cells = F.expr(
+        "explode(array_union(transform(sequence(0, blocks - 1), at -> struct(block as i, at as j)), transform(sequence(0, blocks - 1), at -> struct(at as i, block as j))))"
+    )
+    sides = placed.withColumn("cell", cells).select(
+        "hub", "place", "cell.i", "cell.j", "set_key", (F.col("left") & (F.col("cell.i") == F.col("block"))).alias("left"), (F.col("cell.j") == F.col("block")).alias("right")
+    ).filter("left or right")
+    told_sides = sides.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")).join(sketches, ["set_key", "place"])
 
     def compared(group: pa.Table) -> pa.Table:
-        return _links(group, likeness)
-
-    def linked(parts: DataFrame) -> DataFrame:
-        return parts.select(*columns).join(sets, "set_key").groupBy("hub", "i", "j").applyInArrow(compared, schema)
-
-    hub_in = blocks.select("hub", every.alias("i")).select("hub", "i", F.col("i").alias("j"), F.lit(HUB).alias("part"), F.col("hub").alias("set_key"))
-    both = placed.select("hub", F.col("block").alias("i"), F.col("block").alias("j"), F.lit(LEFT | RIGHT).alias("part"), "set_key")
-    links = written(linked(both.unionByName(hub_in.join(both.select("hub", "i").distinct(), ["hub", "i"]))), "links")
-    if not blocks.filter("blocks > 1").isEmpty():
-        # Sets apart from a hub that has several blocks also meet the other blocks.
-        apart = links.filter("b is null").select("hub", F.col("a").alias("set_key"))
-        large = placed.filter("blocks > 1")
-        lefts = large.join(apart, ["hub", "set_key"]).withColumn("j", every).filter("j != block")
-        lefts = lefts.select("hub", F.col("block").alias("i"), "j", F.lit(LEFT).alias("part"), "set_key")
-        cells = lefts.select("hub", "i", "j").distinct()
-        rights = large.select("hub", F.col("block").alias("j"), F.lit(RIGHT).alias("part"), "set_key").join(cells, ["hub", "j"])
-        hub_too = cells.select("*", F.lit(HUB).alias("part"), F.col("hub").alias("set_key"))
-        links = links.unionByName(linked(lefts.unionByName(rights.select(*columns)).unionByName(hub_too)))
+        return _open_pairs(group, likeness)
+
+    others = told_sides.groupBy("hub", "place", "i", "j").applyInArrow(compared, "a long, b long").distinct()
+    links = near.unionByName(written(similar(others), "links"))
     groups = components(links).select(F.col("node").alias("set_key"), "root")
     named = texts.join(groups, "set_key", "left").select(
         "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("group")

@@ -146,7 +146,7 @@ def test_repeated_passages_match_brute_force(documents, rows, monkeypatch):
         assert Counter(map(tuple, repeats.without_repeats(documents).collect())) == expected
 
 
-@pytest.mark.parametrize("block", [1_000_000, 500])
+@pytest.mark.parametrize("block", [2000, 3])
 def test_near_copies_match_brute_force(spark, monkeypatch, block):
     draw = random.Random(8)
     texts = [None, "", "one two"]
@@ -197,6 +197,22 @@ def test_near_copies_at_another_shingle_length_and_similarity(spark):
     assert root[1] == 0 and sorted(row.doc_id for row in kept.collect()) == sorted(set(root))
 
 
+@pytest.mark.parametrize("similar", [80, 85])
+def test_sketches_never_part_similar_sets(similar):
+    likeness, draw = near_copies.Likeness(5, similar), np.random.default_rng(similar)
+    for size in (*range(likeness.least, 40), 99, 400, 3000):
+        one = np.unique(draw.integers(0, 1 << 62, size, np.uint64))
+        # As many elements replaced and added as similar sets allow.
+        change = size * (100 - similar) // (100 + similar)
+        other = np.concatenate((one[change:], draw.integers(0, 1 << 62, change, np.uint64)))
+        size_change = len(np.setxor1d(one, other))
+        assert likeness.holds(len(one), len(other), size_change)
+        sums = [{place: sums for place, _, sums in near_copies.bucket_sums(x, 0, likeness)} for x in (one, other)]
+        place = max(sums[0].keys() & sums[1].keys())
+        assert np.count_nonzero(sums[0][place] != sums[1][place]) <= size_change
+        assert set(near_copies.signatures(one, 0, likeness)) & set(near_copies.signatures(other, 0, likeness))
+
+
 def test_light_sets_meet_in_subsets_when_there_are_many():
     assert near_copies.light_classes({0: 10}) <= near_copies.light_classes({i: 10**9 for i in range(20)})
 
