@@ -7,13 +7,15 @@ two agreeing buckets (g = 2): few, large and selective. For heavy sets these are
 too many, so their single buckets (g = 1) become keys of inverted lists, which are
 scanned. The boundary between light and heavy is where the estimated costs cross.
 
-Lists are not expanded into pairs. Each list has a hub, its best-connected set, to
-which all others are compared. Sets found similar to the hub are linked through it.
-Only sets that are not are compared with the rest of the hub's neighbours.
-
-Comparisons begin with sketches: 16 bits of each bucket's sum. Each element in which
-two sets differ changes one bucket at most, so sets whose sketches disagree too often
-can't be similar. Shingles are fetched only for pairs whose sketches leave it open.
+Lists are not expanded into pairs. Each list has a hub, its best-connected set, and the
+neighbours of a hub are compared with one another in blocks. They are compared by
+sketches: 8 bits of the sum of each of some buckets. Each element in which two sets
+differ changes one bucket at most, so sets whose sketches disagree too often can't be
+similar. Only for pairs that this leaves open are the shingles themselves fetched.
+
+A large group needs few links to hang together. Each set first tries the hub and the
+few sets nearest to it; what is linked by then, directly or through others, is not tried
+again. The last round tries all that is left, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 SHINGLE = 4
 SIMILAR = 85  # percent
 _BLOCK = 2000  # neighbours of a hub on either side of a comparison
+_TRIED = (4, 64)  # nearest sets that each set tries in the first rounds
 _PLACE = 127  # bits of a signature that tell its size class
 
 
@@ -93,29 +96,27 @@ def light_classes(sets_by_class: dict[int, int], chance: float = 0.1, likeness:
     return light
 
 
-def bucket_sums(shingles: np.ndarray, light: int, likeness: Likeness) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each size class a set can meet similar ones in: the class, how many buckets
-    similar sets agree on there, and the sum of the set's shingles in each bucket."""
-    size = len(shingles)
-    if size < likeness.least:
-        return
-    own = int(np.searchsorted(likeness.classes, size, "right")) - 1
-    for place in range(own, len(likeness.difference)):
-        if place > own and size * 100 < likeness.similar * likeness.classes[place]:
-            break  # no set of this class or a larger one is similar
-        needed = int(likeness.difference[place]) + (2 if place < light else 1)
-        buckets = needed + needed // 25
-        sums = np.zeros(buckets, np.uint64)
-        np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
-        yield place, needed, sums
+def size_classes(size: int, likeness: Likeness) -> Iterator[int]:
+    """The size classes in which a set of this size can have similar ones."""
+    if size >= likeness.least:
+        own = int(np.searchsorted(likeness.classes, size, "right")) - 1
+        yield own
+        for place in range(own + 1, len(likeness.difference)):
+            if size * 100 < likeness.similar * likeness.classes[place]:
+                break  # no set of this class or a larger one is similar
+            yield place
 
 
 def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarray:
     """What a set shares at least once with every set similar to it. The lowest bits
     tell the size class."""
     found = [np.empty(0, np.uint64)]
-    for place, needed, sums in bucket_sums(shingles, light, likeness):
-        each = mixed(sums + mixed(np.arange(len(sums), dtype=np.uint64) + np.uint64(place << 32)))
+    for place in size_classes(len(shingles), likeness):
+        needed = int(likeness.difference[place]) + (2 if place < light else 1)
+        buckets = needed + needed // 25
+        sums = np.zeros(buckets, np.uint64)
+        np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
+        each = mixed(sums + mixed(np.arange(buckets, dtype=np.uint64) + np.uint64(place << 32)))
         # Enough buckets agree even among those with shingles, if there are ``needed`` of
         # them. Only sets with fewer, on both sides of a pair, must meet in empty ones.
         if np.count_nonzero(sums) >= needed:
@@ -127,6 +128,14 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
     return np.concatenate(found).view(np.int64)
 
 
+def sketch(shingles: np.ndarray, place: int, likeness: Likeness) -> np.ndarray:
+    """A byte for each of twice as many buckets as similar sets of the class may differ in."""
+    buckets = 2 * int(likeness.difference[place]) + 8
+    values = mixed(shingles)
+    sums = np.bincount((values % np.uint64(buckets)).astype(np.int64), (values >> np.uint64(56)).astype(np.float64), buckets)
+    return sums.astype(np.int64).astype(np.uint8)
+
+
 def _described(likeness: Likeness):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,16 +197,15 @@ def _sets(likeness: Likeness):
     return task
 
 
-def _sketches(light: int, likeness: Likeness):
-    """16 bits of each bucket's sum, for each size class of each set."""
+def _sketches(likeness: Likeness):
+    """The sketches of each text's set, one for each size class."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (key, place, len(shingles) // 8, (mixed(sums) >> np.uint64(48)).astype(np.uint16).tobytes())
-                for key, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                for place, _, sums in bucket_sums(np.frombuffer(shingles, np.uint64), light, likeness)
-            ]
+            rows = []
+            for key, text in zip(*(column.to_pylist() for column in batch.columns)):
+                shingles = likeness.shingle_set(text)
+                rows += [(key, place, len(shingles), sketch(shingles, place, likeness).tobytes()) for place in size_classes(len(shingles), likeness)]
             columns = list(zip(*rows)) or [()] * 4
             types = pa.int64(), pa.int32(), pa.int64(), pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["set_key", "place", "n", "sketch"])
@@ -205,36 +213,46 @@ def _sketches(light: int, likeness: Likeness):
     return task
 
 
-def _within(likeness: Likeness, width: type) -> Callable[..., Column]:
-    """Whether two sets may be similar, from their sketches, or are, from their shingles."""
+def _similar(likeness: Likeness) -> Callable[..., Column]:
+    """Whether two sorted sets of shingles are similar."""
 
     @F.pandas_udf("boolean")
-    def told(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        differ = np.empty(len(a), np.int64)
-        for at, (one, other) in enumerate(zip(a, b)):
-            one, other = np.frombuffer(one, width), np.frombuffer(other, width)
-            if width is np.uint64:
-                both = np.sort(np.concatenate((one, other)))
-                differ[at] = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
-            else:
-                differ[at] = np.count_nonzero(one != other)
-        return pd.Series(likeness.holds(n_a.to_numpy(), n_b.to_numpy(), differ))
+    def told(a: pd.Series, b: pd.Series) -> pd.Series:
+        found = []
+        for one, other in zip(a, b):
+            one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+            both = np.sort(np.concatenate((one, other)), kind="stable")
+            found.append(likeness.holds(len(one), len(other), len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])))
+        return pd.Series(found, dtype=bool)
 
     return told
 
 
-def _open_pairs(group: pa.Table, likeness: Likeness) -> pa.Table:
-    """Pairs of sets to the left and to the right, not linked yet, that may be similar by their sketches."""
+def _open_pairs(group: pa.Table, most: int | None, likeness: Likeness) -> pa.Table:
+    """For each set to the left, the sets to the right that it may be similar to and isn't
+    linked with: the hub and the ``most`` nearest by their sketches, or all. ``more`` tells
+    whether there are others."""
     left, right = (np.flatnonzero(group[side].to_numpy()) for side in ("left", "right"))
-    keys, roots, n = (group[name].to_numpy() for name in ("set_key", "root", "n"))
-    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint16).reshape(len(keys), -1)
+    keys, roots, n, hub = (group[name].to_numpy() for name in ("set_key", "root", "n", "hub"))
+    sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
     there, found = sketches[right], []
     for at in left.tolist():
         differ = np.count_nonzero(there != sketches[at], axis=1)
-        near = right[likeness.holds(n[at], n[right], differ) & (roots[right] != roots[at])]
-        found.append((np.full(len(near), keys[at]), keys[near]))
-    a, b = (np.concatenate(side) for side in zip(*found)) if found else (np.empty(0, np.int64),) * 2
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        near = np.flatnonzero(likeness.holds(n[at], n[right], differ) & (roots[right] != roots[at]))
+        more = most is not None and len(near) > most
+        if more:
+            closest = near[np.argsort(differ[near], kind="stable")[:most]]
+            near = np.union1d(closest, near[keys[right[near]] == hub[at]])
+        found.append((np.full(len(near), keys[at]), keys[right[near]], np.full(len(near), more)))
+    a, b, more = (np.concatenate(side) for side in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
+    return pa.table({"hub": np.full(len(a), hub[0]), "place": np.full(len(a), group["place"][0].as_py(), np.int32), "a": a, "b": b, "more": more})
+
+
+def _compared(most: int | None, likeness: Likeness):
+    def task(group: pa.Table) -> pa.Table:
+        return _open_pairs(group, most, likeness)
+
+    return task
 
 
 def _maybe_in(rows: DataFrame, key: str) -> Column:
@@ -290,49 +308,42 @@ def near_copy_groups(
     place = F.col("signature").bitwiseAND(_PLACE).cast("int").alias("place")
     pairs = written(shared.join(hubs, "signature").filter("set_key != hub").select("set_key", "hub", place).distinct(), "hub-pairs")
 
-    wanted = pairs.select("set_key").union(pairs.select("hub")).distinct()
-    chosen = written(
-        texts.join(wanted, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n")),
-        "chosen-texts",
-    )
-    bodies = told.select("text_key", "text").filter(_maybe_in(chosen, "text_key")).join(chosen, "text_key")
-    sets = written(
-        bodies.dropDuplicates(["text_key"]).select("set_key", "text").mapInArrow(_sets(likeness), "set_key long, shingles binary"), "shingle-sets"
-    )
+    members = written(pairs.unionByName(pairs.select(F.col("hub").alias("set_key"), "hub", "place").distinct()), "hub-members")
 
-    sketches = written(sets.mapInArrow(_sketches(light, likeness), "set_key long, place int, n long, sketch binary"), "sketches")
+    def bodies(keys: DataFrame) -> DataFrame:
+        """One text for each of the given sets."""
+        chosen = written(texts.join(keys, "set_key").groupBy("set_key").agg(F.min("text_key").alias("text_key")), "chosen-texts")
+        found = told.select("text_key", "text").filter(_maybe_in(chosen, "text_key")).join(chosen, "text_key")
+        return found.dropDuplicates(["text_key"]).select("set_key", "text")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs whose shingles are alike enough."""
+        """The pairs ``a``, ``b`` whose shingles are alike enough."""
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        sets = written(bodies(keys).mapInArrow(_sets(likeness), "set_key long, shingles binary"), "shingle-sets")
         one, other = (sets.select(F.col("set_key").alias(side), F.col("shingles").alias(f"{side}_shingles")) for side in "ab")
-        size_a, size_b = (F.length(f"{side}_shingles") / 8 for side in "ab")
-        return pairs.join(one, "a").join(other, "b").filter(_within(likeness, np.uint64)("a_shingles", "b_shingles", size_a, size_b)).select("a", "b")
-
-    hub = sketches.select(F.col("set_key").alias("hub"), "place", F.col("n").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
-    by_hub = pairs.join(sketches, ["set_key", "place"]).join(hub, ["hub", "place"])
-    open_pairs = by_hub.filter(_within(likeness, np.uint16)("sketch", "hub_sketch", "n", "hub_n"))
-    near = written(similar(open_pairs.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()), "links")
-
-    # Sets apart from their hub meet its other neighbours, in blocks of bounded size. Those
-    # that are linked already, directly or through others, need no comparison.
-    roots = components(near).withColumnRenamed("node", "set_key")
-    apart = pairs.join(near.select(F.col("a").alias("set_key"), F.col("b").alias("hub"), F.lit(True).alias("near")), ["set_key", "hub"], "left")
-    placed = apart.withColumn("left", F.col("near").isNull()).join(
-        apart.groupBy("hub", "place").agg((F.floor(F.count("*") / _BLOCK) + 1).alias("blocks"), F.count_if(F.col("near").isNull()).alias("lefts")), ["hub", "place"]
-    ).filter("lefts > 0").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks"))
-    cells = F.expr(
-        "explode(array_union(transform(sequence(0, blocks - 1), at -> struct(block as i, at as j)), transform(sequence(0, blocks - 1), at -> struct(at as i, block as j))))"
-    )
-    sides = placed.withColumn("cell", cells).select(
-        "hub", "place", "cell.i", "cell.j", "set_key", (F.col("left") & (F.col("cell.i") == F.col("block"))).alias("left"), (F.col("cell.j") == F.col("block")).alias("right")
-    ).filter("left or right")
-    told_sides = sides.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")).join(sketches, ["set_key", "place"])
-
-    def compared(group: pa.Table) -> pa.Table:
-        return _open_pairs(group, likeness)
-
-    others = told_sides.groupBy("hub", "place", "i", "j").applyInArrow(compared, "a long, b long").distinct()
-    links = near.unionByName(written(similar(others), "links"))
+        return pairs.join(one, "a").join(other, "b").filter(_similar(likeness)("a_shingles", "b_shingles")).select("a", "b")
+
+    sketches = bodies(members.select("set_key").distinct()).mapInArrow(_sketches(likeness), "set_key long, place int, n long, sketch binary")
+    sketches = written(sketches, "sketches")
+    every = "transform(sequence(0, blocks - 1), at -> {})"
+    cells = F.expr(f"explode(array_union({every.format('struct(block as i, at as j)')}, {every.format('struct(at as i, block as j)')}))")
+    todo = members.withColumns({"left": F.col("set_key") != F.col("hub"), "root": F.col("set_key")})
+    links = None
+    for most in (*_TRIED, None):
+        blocks = todo.groupBy("hub", "place").agg((F.floor(F.count("*") / _BLOCK) + 1).alias("blocks"))
+        sides = todo.join(blocks, ["hub", "place"]).withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks")).withColumn("cell", cells)
+        own, meets = F.col("cell.i") == F.col("block"), F.col("cell.j") == F.col("block")
+        sides = sides.select("hub", "place", "cell.i", "cell.j", "set_key", "root", (F.col("left") & own).alias("left"), meets.alias("right"))
+        compared = sides.filter("left or right").join(sketches, ["set_key", "place"]).groupBy("hub", "place", "i", "j")
+        tried = written(compared.applyInArrow(_compared(most, likeness), "hub long, place int, a long, b long, more boolean"), "open-pairs")
+        found = similar(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = written(found if links is None else links.unionByName(found), "links")
+        more = tried.filter("more").select("hub", "place", F.col("a").alias("set_key"), F.lit(True).alias("left")).distinct()
+        if most is None or more.isEmpty():
+            break
+        roots = components(links).withColumnRenamed("node", "set_key")
+        todo = members.join(more.select("hub", "place").distinct(), ["hub", "place"], "left_semi").join(more, ["hub", "place", "set_key"], "left")
+        todo = todo.join(roots, "set_key", "left").withColumns({"left": F.coalesce("left", F.lit(False)), "root": F.coalesce("root", "set_key")})
     groups = components(links).select(F.col("node").alias("set_key"), "root")
     named = texts.join(groups, "set_key", "left").select(
         "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_key")).alias("group")

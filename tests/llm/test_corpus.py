@@ -146,8 +146,8 @@ def test_repeated_passages_match_brute_force(documents, rows, monkeypatch):
         assert Counter(map(tuple, repeats.without_repeats(documents).collect())) == expected
 
 
-@pytest.mark.parametrize("block", [2000, 3])
-def test_near_copies_match_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "tried"), [(2000, (4, 64)), (3, (1,))])
+def test_near_copies_match_brute_force(spark, monkeypatch, block, tried):
     draw = random.Random(8)
     texts = [None, "", "one two"]
     for size in (9, 14, 40, 90, 260):
@@ -168,6 +168,7 @@ def test_near_copies_match_brute_force(spark, monkeypatch, block):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
     monkeypatch.setattr(near_copies, "_BLOCK", block)
+    monkeypatch.setattr(near_copies, "_TRIED", tried)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_copies.with_first_of_group(table).select("doc.doc_id", "n_shingles", "first").orderBy("doc_id").collect()
     assert [tuple(row) for row in found] == [(i, len(sets[i]), root[i]) for i in range(len(texts))]
@@ -207,9 +208,9 @@ def test_sketches_never_part_similar_sets(similar):
         other = np.concatenate((one[change:], draw.integers(0, 1 << 62, change, np.uint64)))
         size_change = len(np.setxor1d(one, other))
         assert likeness.holds(len(one), len(other), size_change)
-        sums = [{place: sums for place, _, sums in near_copies.bucket_sums(x, 0, likeness)} for x in (one, other)]
-        place = max(sums[0].keys() & sums[1].keys())
-        assert np.count_nonzero(sums[0][place] != sums[1][place]) <= size_change
+        places = [set(near_copies.size_classes(len(x), likeness)) for x in (one, other)]
+        a, b = (near_copies.sketch(x, max(places[0] & places[1]), likeness) for x in (one, other))
+        assert np.count_nonzero(a != b) <= size_change
         assert set(near_copies.signatures(one, 0, likeness)) & set(near_copies.signatures(other, 0, likeness))
 
 
