@@ -25,6 +25,12 @@ from recoup.functions import (
 )
 from recoup.operators.ledger import ledger_trim_label, with_receipt_keys
 
+# Ledger columns that receipt totals are made from.
+RECEIPT_INPUTS = (
+    "line_seq", "vndnbr", "strnbr", "rcvnbr", "po_org", "ponbr", "podt", "rcvdt", "invnbr", "invnbr_ne",
+    "can_rec", "ctouni", "iva_t007s", "ieps_t007s", "ctonto_edi", "prieps_edi", "poriva_edi", "uuid",
+    "paynetamt", "tot_pagado_ne", "paychkdt_ne", "paychknbr_ne", "concepto",
+)
 AUDIT_COLUMNS = ("has_invoice", "audited_cost", "audited_vat_rate", "audited_excise_rate", "audited_amount")
 
 

@@ -33,12 +33,13 @@ from recoup.sources.tables import (
     INVOICES,
     PAYMENTS,
     PURCHASES,
+    PURCHASES_RECENT,
     RUN_CATALOG,
     VENDOR_TAX_IDS,
     new_run_dir,
     read_table,
 )
-from recoup.streaming import incremental
+from recoup.streaming import commits, incremental
 
 
 def _write(df: DataFrame, path: str, by=("vendor_id",)) -> DataFrame:
@@ -123,6 +124,8 @@ def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# First year whose quarters the newer purchase database delivers again.
+CORRECTED_FROM = 2025
 LEDGER_MATCH_OUTPUT = ("match_tier", "cells_filled")
 
 
@@ -277,6 +280,22 @@ def incremental_period_audit(spark: SparkSession, root: str) -> DataFrame:
     return receipts.select("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
 
 
+def quarterly_audit_correction(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the audit of the ledger quarter by quarter, then replaces every quarter from
+    2025 on by its lines in the newer database; returns the receipts that changed."""
+    lines, recent = read_table(spark, root, PURCHASES), read_table(spark, root, PURCHASES_RECENT)
+    out_root = new_run_dir(spark, "quarterly_audit")
+    incremental.deliver_quarters(lines, out_root, "ledger")
+    before = commits.valid_versions(spark, out_root)
+    corrected = incremental.quarter_period() >= F.lit(f"{CORRECTED_FROM}-T1")
+    incremental.deliver_quarters(recent.select(*lines.columns).filter(corrected), out_root, "recent")
+    # A quarter that the newer database doesn't have at all has no lines any more.
+    gone = {period for period in before if period >= f"{CORRECTED_FROM}-T1"} - commits.committed_items(spark, out_root, "recent")
+    for period in sorted(gone):
+        incremental.write_partials(recent.select(*lines.columns).limit(0), out_root, period, "recent")
+    return incremental.changed_receipts(lines, out_root, before, commits.valid_versions(spark, out_root))
+
+
 def ledger_extract(spark: SparkSession, root: str) -> DataFrame:
     """Conforms the ledger, parses its dates and writes it split by vendor and
     quarter with the pending invoice-data list; returns the written lines."""

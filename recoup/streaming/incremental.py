@@ -1,13 +1,13 @@
 """Incremental audit work: period-by-period audits, resumable runs and
 append-only histories.
 
-Receipt figures are sums, maxima and minima, so per-period partial totals
-written once can be merged later into exactly the one-pass result. Totals are
-stored by delivery and period: a new delivery of lines adds to a stored audit,
-and a repeated one replaces itself. A large ledger is matched and audited year
-by year; a stopped run resumes by skipping the years already committed. Histories are Parquet tables that only grow; each append
-carries the run time and the run's origin, so a retried run can be found and
-its rows told apart.
+Receipt figures are sums, maxima and minima, so partial totals written once can
+be merged later into exactly the one-pass result. Totals are stored by delivery:
+a new delivery of lines adds to a stored audit, and one delivered again replaces
+its earlier version whole once a commit names the new one. A large ledger is
+matched and audited year by year; a stopped run resumes by skipping the years
+already committed. Histories are Parquet tables that only grow; each append
+carries the run time, a running number and the run's origin.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recoup import config
 from recoup.functions import quarter_label
 from recoup.operators import audit, matching
 from recoup.operators.common import spread_by
 from recoup.sources.ledger_io import _exists
+from recoup.streaming import commits
 
 RECEIPT_PARTIALS = "receipt_partials"
 VENDOR_PARTIALS = "vendor_partials"
 MATCHED_LEDGER = "matched_ledger"
+DELIVERED_LINES = "delivered_lines"
 
 
 def quarter_period() -> Column:
@@ -39,48 +42,83 @@ def year_period() -> Column:
     return F.coalesce(F.year(F.coalesce("rcvdt", "podt")).cast("string"), F.lit("undated"))
 
 
-def write_partials(lines: DataFrame, root: str, delivery: str, period: Column | None = None) -> None:
-    """Audits one delivery of ledger lines and stores its receipt and vendor totals
-    by period. Totals of several deliveries add up, also within a period; the
-    same delivery written again replaces itself. The vendor totals are written
-    last and commit the delivery's periods."""
-    staged = audit.audit_lines(lines).withColumn("period", quarter_period() if period is None else period)
-    parts = audit.receipt_partials(staged, extra=("period",))
+def write_partials(lines: DataFrame, root: str, delivery: str, source: str = "") -> None:
+    """Audits one delivery of ledger lines and stores its receipt and vendor totals.
+
+    Totals of several deliveries add up, also within a receipt. A delivery written
+    again replaces its earlier version whole, receipts that it no longer has included.
+    Until the commit at the end the earlier version stays valid."""
+    version = commits.new_version()
+    parts = audit.receipt_partials(audit.audit_lines(lines))
     for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors")):
-        (
-            spread_by(parts[key].withColumn("delivery", F.lit(delivery)), ["period"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery", "period")
-            .parquet(os.path.join(root, name))
-        )
+        parts[key].write.parquet(os.path.join(root, name, f"version={version}"))
+    commits.commit(lines.sparkSession, root, {delivery: version}, source)
 
 
-def committed(spark: SparkSession, root: str) -> set[tuple[str, str]]:
-    """(delivery, period) pairs whose totals are complete. There are few of them."""
-    path = os.path.join(root, VENDOR_PARTIALS)
-    if not _exists(spark, path):
-        return set()
-    pairs = spark.read.schema("delivery string, period string").parquet(path).distinct()
-    return {(row.delivery, row.period) for row in pairs.collect()}
+def read_partials(lines: DataFrame, root: str, versions) -> dict:
+    """Stored receipt and vendor totals of the given versions; only their folders are
+    read. ``lines`` only gives the ledger's columns."""
+    parts = audit.receipt_partials(audit.audit_lines(lines))
+    found = {}
+    for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors")):
+        schema = T.StructType([*parts[key].schema.fields, T.StructField("version", T.StringType())])
+        stored = lines.sparkSession.read.schema(schema).parquet(os.path.join(root, name))
+        found[key] = stored.filter(F.col("version").isin(sorted(versions)))
+    return found
 
 
 def merged_receipts(lines: DataFrame, root: str) -> DataFrame:
-    """Receipt totals from all committed totals under ``root``, equal to auditing all
-    deliveries in one pass. ``lines`` only gives the ledger's columns."""
-    spark = lines.sparkSession
-    parts = audit.receipt_partials(audit.audit_lines(lines).withColumn("period", F.lit("")), extra=("period",))
-    receipts, vendors = (
-        spark.read.schema(T.StructType([*parts[key].schema.fields, T.StructField("delivery", T.StringType())])).parquet(
-            os.path.join(root, name)
-        )
-        for name, key in ((RECEIPT_PARTIALS, "receipts"), (VENDOR_PARTIALS, "vendors"))
-    )
-    complete = vendors.select("delivery", "period").distinct()
-    merged = audit.merge_receipt_partials(receipts.join(complete, ["delivery", "period"], "left_semi"), vendors)
+    """Receipt totals from the valid version of every delivery under ``root``, equal to
+    auditing all deliveries in one pass. ``lines`` only gives the ledger's columns."""
+    parts = read_partials(lines, root, commits.valid_versions(lines.sparkSession, root).values())
+    merged = audit.merge_receipt_partials(parts["receipts"], parts["vendors"])
     return audit.finish_receipts(merged["receipts"], merged["vendors"])
 
 
+def deliver_quarters(lines: DataFrame, root: str, source: str, most: int | None = None) -> None:
+    """Delivers ledger lines quarter by quarter, oldest first, each committed on its own.
+
+    The lines are laid out by quarter once, so each quarter reads only its own. Quarters
+    that ``source`` has committed already are skipped: after a stop the next call goes on
+    at the first quarter not committed. ``most`` ends the call after so many quarters."""
+    spark = lines.sparkSession
+    staged = os.path.join(root, DELIVERED_LINES, f"source={source}")
+    if not _exists(spark, os.path.join(staged, "_SUCCESS")):
+        columns = [name for name in lines.columns if name in audit.RECEIPT_INPUTS]
+        by_quarter = lines.select(*columns).withColumn("period", quarter_period())
+        spread_by(by_quarter, ["period"]).write.mode("overwrite").partitionBy("period").parquet(staged)
+    stored = spark.read.schema(T.StructType([*lines.schema.fields, T.StructField("period", T.StringType())])).parquet(staged)
+    done = commits.committed_items(spark, root, source)
+    waiting = sorted({row.period for row in stored.select("period").distinct().collect()} - done)
+    for period in waiting[:most]:
+        write_partials(stored.filter(F.col("period") == period).drop("period"), root, period, source)
+
+
+def changed_receipts(lines: DataFrame, root: str, before: dict, after: dict, tolerance: float = config.REFUND_TOLERANCE) -> DataFrame:
+    """Receipts whose due or paid amount moved by more than the tolerance between two
+    states of a stored audit, or that only one state has.
+
+    ``before`` and ``after`` name the valid version of each delivery, as by
+    ``valid_versions``. Totals are merged again only for receipts of deliveries whose
+    version changed, and for vendors whose source of paid amounts changed with them."""
+    replaced = set(before.values()) ^ set(after.values())
+    states = [read_partials(lines, root, versions.values()) for versions in (before, after)]
+    vendors = [state["vendors"].groupBy("vendor_id").agg(F.max("vendor_has_receipt_paid").alias(side)) for state, side in zip(states, ("was", "is"))]
+    switched = vendors[0].join(vendors[1], "vendor_id").filter("was != is").select("vendor_id")
+    moved = read_partials(lines, root, replaced)["receipts"].select("vendor_id", "receipt_key")
+    others = states[0]["receipts"].select("vendor_id", "receipt_key").join(switched, "vendor_id", "left_semi")
+    touched = moved.unionByName(others).distinct()
+    sides = []
+    for state, side in zip(states, ("before", "after")):
+        merged = audit.merge_receipt_partials(state["receipts"].join(touched, ["vendor_id", "receipt_key"], "left_semi"), state["vendors"])
+        totals = audit.finish_receipts(merged["receipts"], merged["vendors"])
+        sides.append(totals.select("vendor_id", "receipt_key", *[F.col(name).alias(f"{name}_{side}") for name in ("due", "paid", "variance")]))
+    both = sides[0].join(sides[1], ["vendor_id", "receipt_key"], "full")
+    still = [F.abs(F.col(f"{name}_after") - F.col(f"{name}_before")) <= tolerance for name in ("due", "paid")]
+    names = [f"{name}_{side}" for name in ("due", "paid", "variance") for side in ("before", "after")]
+    return both.filter(~F.coalesce(still[0] & still[1], F.lit(False))).select("vendor_id", "receipt_key", *names)
+
+
 def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root: str, periods=None) -> None:
     """Matches and audits a large ledger year by year, each year committed on its own.
 
@@ -90,7 +128,7 @@ def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root:
     index and ``taxes`` the vendors' tax IDs, the same for every year."""
     spark = lines.sparkSession
     staged = lines.withColumn("period", year_period())
-    done = {period for _, period in committed(spark, root)}
+    done = commits.valid_versions(spark, root)
     for row in staged.select("period").distinct().orderBy("period").collect():
         if row.period in done or (periods is not None and row.period not in periods):
             continue
@@ -98,7 +136,7 @@ def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root:
         matched = matching.fill_blanks(matching.match_invoices(matching.ledger_with_tax_ids(part, taxes), index))
         path = os.path.join(root, MATCHED_LEDGER, f"period={row.period}")
         matched.select(*lines.columns).write.mode("overwrite").parquet(path)
-        write_partials(spark.read.schema(lines.schema).parquet(path), root, row.period, F.lit(row.period))
+        write_partials(spark.read.schema(lines.schema).parquet(path), root, row.period)
 
 
 def matched_ledger(lines: DataFrame, root: str) -> DataFrame:
@@ -113,15 +151,19 @@ def append_rows(rows: DataFrame, path: str) -> DataFrame:
 
 
 def match_history_append(history_path: str, metrics: DataFrame, run_ts, origin: str) -> DataFrame:
-    """Appends a run's match metrics with its time, origin and an ID of its own;
-    returns the current view: one row per vendor, from its latest run, in numeric
-    vendor order. Of runs with equal times, the one with the higher ID counts."""
+    """Appends a run's match metrics with its time, origin and a number one above the
+    last run's; returns the current view: one row per vendor, from its latest run, in
+    numeric vendor order. Of runs with equal times, the one appended later counts."""
+    spark = metrics.sparkSession
+    number = -1
+    if _exists(spark, history_path):
+        number = spark.read.parquet(history_path).agg(F.max("run_number")).first()[0]
     rows = metrics.withColumns(
-        {"run_ts": F.lit(run_ts).cast("timestamp"), "origin": F.lit(origin), "run_id": F.lit(uuid.uuid4().hex)}
+        {"run_ts": F.lit(run_ts).cast("timestamp"), "origin": F.lit(origin), "run_number": F.lit((-1 if number is None else number) + 1).cast("long")}
     )
     history = append_rows(rows, history_path)
-    latest = history.groupBy("vendor_id").agg(F.max(F.struct("run_ts", "run_id"))["run_id"].alias("run_id"))
-    current = history.join(latest, ["vendor_id", "run_id"])
+    latest = history.groupBy("vendor_id").agg(F.max(F.struct("run_ts", "run_number"))["run_number"].alias("run_number"))
+    current = history.join(latest, ["vendor_id", "run_number"])
     numeric = F.when(F.col("vendor_id").rlike(r"^[0-9]+$"), F.col("vendor_id").cast("decimal(38,0)"))
     return current.orderBy(numeric.asc_nulls_last(), F.col("vendor_id"))
 

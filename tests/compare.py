@@ -20,6 +20,9 @@ TABLES = (
     "vendor_tax_ids",
     "download_requests",
     "download_log",
+    "downloaded_archives",
+    "purchase_lines_recent",
+    "edited_ledger_parts",
 )
 
 

@@ -13,7 +13,7 @@ from recoup.plans.audit_chain import claim_table, claims_chain
 from recoup.sources import lake as lake_io
 from recoup.sources import ledger_io
 from recoup.sources.tables import new_run_dir
-from recoup.streaming import incremental
+from recoup.streaming import commits, incremental
 from tests.conftest import line
 
 
@@ -59,12 +59,38 @@ def test_totals_without_commit_do_not_count(spark, data_root):
     before = incremental.merged_receipts(lines, out).count()
     # A stop after the receipt totals leaves a delivery without vendor totals.
     stopped = os.path.join(out, incremental.RECEIPT_PARTIALS)
-    half = spark.read.parquet(stopped).filter("period = '2021-T1'").drop("delivery", "period")
-    half.write.parquet(f"{stopped}/delivery=stopped/period=2021-T1")
+    half = spark.read.parquet(stopped).drop("version").limit(20)
+    half.write.parquet(f"{stopped}/version=stopped")
     merged = incremental.merged_receipts(lines, out)
     assert merged.count() == before and merged.agg(F.sum("lines")).first()[0] == lines.count()
 
 
+def test_corrected_delivery_that_lost_a_quarter_replaces_the_old_one(spark, data_root):
+    lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet"))
+    out = new_run_dir(spark, "correction-test")
+    corrected = lines.filter(F.year(F.coalesce("rcvdt", "podt")) != 2022)
+    incremental.write_partials(lines, out, "whole")
+    incremental.write_partials(corrected, out, "whole")
+    cols = ("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
+    assert rows(incremental.merged_receipts(lines, out), *cols) == rows(audit.receipt_variance(audit.audit_lines(corrected)), *cols)
+
+
+def test_quarters_resume_where_they_stopped(spark, data_root):
+    lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet")).filter("podt >= '2024-06-01'")
+    out, whole = new_run_dir(spark, "quarters-test"), audit.receipt_variance(audit.audit_lines(lines))
+    incremental.deliver_quarters(lines, out, "ledger", most=2)
+    first = commits.valid_versions(spark, out)
+    incremental.deliver_quarters(lines, out, "ledger")
+    after = commits.valid_versions(spark, out)
+    assert len(first) == 2 < len(after) and first.items() <= after.items()
+    cols = ("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
+    assert rows(incremental.merged_receipts(lines, out), *cols) == rows(whole, *cols)
+    # Delivered a second time, no receipt changes, and the state before stays readable.
+    incremental.deliver_quarters(lines, out, "again")
+    assert incremental.changed_receipts(lines, out, after, commits.valid_versions(spark, out)).isEmpty()
+    assert not incremental.changed_receipts(lines, out, first, after).isEmpty()
+
+
 def test_extract_stopped_between_its_tables_is_completed(spark, data_root):
     lines = spark.read.parquet(os.path.join(sample(data_root), "purchase_lines.parquet"))
     whole, out = new_run_dir(spark, "extract-whole"), new_run_dir(spark, "extract-stopped")
@@ -201,7 +227,9 @@ def test_two_match_runs_of_one_time_give_one_current_row(spark, tmp_path):
 
     metrics = spark.createDataFrame([("12", 3)], "vendor_id string, matched int")
     match_history_append(str(tmp_path / "history"), metrics, "2026-01-01 00:00:00", "a")
-    assert match_history_append(str(tmp_path / "history"), metrics, "2026-01-01 00:00:00", "b").count() == 1
+    for origin in "bcde":
+        current = match_history_append(str(tmp_path / "history"), metrics, "2026-01-01 00:00:00", origin).collect()
+        assert [row.origin for row in current] == [origin]
 
 
 def test_absurd_year_specs_are_rejected(spark):
