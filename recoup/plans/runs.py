@@ -38,8 +38,9 @@ from recoup.sources.tables import (
     VENDOR_TAX_IDS,
     new_run_dir,
     read_table,
+    table_path,
 )
-from recoup.streaming import commits, incremental
+from recoup.streaming import arrivals, commits, incremental
 
 
 def _write(df: DataFrame, path: str, by=("vendor_id",)) -> DataFrame:
@@ -337,6 +338,17 @@ def archive_lake_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def archive_arrival_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the downloaded archives as a stream, each once, and returns the inventory
+    per tax ID kept along with them."""
+    path = table_path(root, ARCHIVES)
+    # As a pattern, the path may name a folder of files or one file; a stream takes only folders otherwise.
+    archives = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    out_root = new_run_dir(spark, "archive_arrivals")
+    arrivals.load_arrivals(archives, out_root)
+    return arrivals.inventory(spark, out_root)
+
+
 def archive_invoice_match(spark: SparkSession, root: str) -> DataFrame:
     """Matches the ledger against the lake that the downloaded archives were loaded
     into: each line with its tier, invoiced unit cost and invoice ID."""
