@@ -164,6 +164,46 @@ def claims_compared(delivered: DataFrame, current: DataFrame) -> DataFrame:
     return both.select(*keys, "delivered", "current", "change", status.alias("status"))
 
 
+def report_figures(catalog: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per vendor folder, over the files that count: ``receipts`` (delivered rows, repeats
+    included), ``claimable`` and ``compensated`` amounts and the list of ``files``."""
+    runs = authoritative_runs(catalog).join(catalog.select("path", "compensated_amount"), "path")
+    per_file = findings_detail(rows).groupBy("path").agg(F.count(F.lit(1)).alias("receipts"), F.sum("claimable").alias("claimable"))
+    return runs.join(per_file, "path", "left").groupBy("vendor_folder").agg(
+        F.coalesce(F.sum("receipts"), F.lit(0)).alias("receipts"),
+        *[F.round(F.coalesce(F.sum(name), F.lit(0.0)), 2).alias(to) for name, to in (("claimable", "claimable"), ("compensated_amount", "compensated"))],
+        F.collect_list("path").alias("files"),
+    )
+
+
+def report_changes(before: DataFrame, after: DataFrame, known: DataFrame) -> DataFrame:
+    """Vendor folders that only the later report has, or whose figures differ. ``known`` has
+    the paths that the earlier report could choose from."""
+    figures = ("receipts", "claimable", "compensated")
+    fresh = after.select("vendor_folder", F.explode("files").alias("path")).join(known.select("path"), "path", "left_anti")
+    counts = fresh.groupBy("vendor_folder").agg(F.count(F.lit(1)).alias("new_files"))
+    old = before.select("vendor_folder", *[F.col(name).alias(f"{name}_before") for name in figures])
+    both = after.withColumnsRenamed({name: f"{name}_after" for name in figures}).join(old, "vendor_folder", "left").join(counts, "vendor_folder", "left")
+    same = [F.col(f"{name}_before").eqNullSafe(F.col(f"{name}_after")) for name in figures]
+    return both.filter(~(same[0] & same[1] & same[2])).select(
+        "vendor_folder", F.when(F.col("receipts_before").isNull(), "new").otherwise("changed").alias("status"),
+        *[f"{name}_{side}" for name in figures for side in ("before", "after")], F.coalesce("new_files", F.lit(0)).cast("bigint").alias("new_files"),
+    )
+
+
+def changes_as_history(changes: DataFrame, catalog: DataFrame, run_ts) -> DataFrame:
+    """Changed vendors as entries of the findings history. The vendor is the number that
+    its folder starts with, or the folder's name without one."""
+    runs = authoritative_runs(catalog).join(catalog.select("path", "vendor_name"), "path")
+    named = runs.groupBy("vendor_folder").agg(F.max("vendor_name").alias("nombre"), F.max("path").alias("archivo"))
+    number = F.regexp_extract("vendor_folder", "^[0-9]+", 0)
+    return changes.join(named, "vendor_folder").select(
+        F.lit(run_ts).cast("timestamp").alias("fecha"), F.when(number != "", number).otherwise(F.col("vendor_folder")).alias("proveedor"), "nombre",
+        F.col("receipts_after").alias("recibos"), F.col("claimable_after").alias("monto_reclamable"), F.col("compensated_after").alias("monto_compensado"),
+        F.round(F.col("claimable_after") + F.col("compensated_after"), 2).alias("monto_detectado"), "archivo",
+    )
+
+
 def findings_by_period(detail: DataFrame) -> DataFrame:
     """Count and claimable amount per vendor, year, quarter and reason."""
     return detail.groupBy("proveedor", "year", "quarter", "reason").agg(
@@ -256,12 +296,11 @@ def history_changes(history: DataFrame, summary: DataFrame, run_ts, tolerance: f
     monto_detectado and archivo."""
     last = latest_history(history)
     joined = summary.join(last, "proveedor", "left")
-    moved = (
-        F.col("last_receipts").isNull()
-        | (F.abs(F.col("recibos") - F.col("last_receipts")) >= tolerance)
-        | (F.abs(F.col("monto_reclamable") - F.col("last_claimable")) >= tolerance - 1e-9)
-        | (F.abs(F.col("monto_compensado") - F.col("last_compensated")) >= tolerance - 1e-9)
-    )
+    figures = (("recibos", "last_receipts"), ("monto_reclamable", "last_claimable"), ("monto_compensado", "last_compensated"))
+    moved = F.col("last_receipts").isNull()
+    for now, before in figures:
+        # A figure that one side lacks is a change, too.
+        moved |= F.coalesce(F.abs(F.col(now) - F.col(before)) >= tolerance - 1e-9, F.col(now).isNull() != F.col(before).isNull())
     return joined.filter(moved).select(
         F.lit(run_ts).cast("timestamp").alias("fecha"),
         "proveedor",

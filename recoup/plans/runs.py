@@ -127,6 +127,8 @@ def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
 
 # First year whose quarters the newer purchase database delivers again.
 CORRECTED_FROM = 2025
+# Audit files generated from this day on count as newly arrived in the report of changes.
+LATEST_FILES_FROM = "2026-03-01"
 LEDGER_MATCH_OUTPUT = ("match_tier", "cells_filled")
 
 
@@ -383,7 +385,7 @@ def findings_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     Returns the vendor summary."""
     out_root = new_run_dir(spark, "findings_refresh")
     catalog = read_table(spark, root, RUN_CATALOG)
-    rows = incremental.refresh_findings(catalog, read_table(spark, root, DELIVERED), os.path.join(out_root, "cache"), "v1")
+    rows = incremental.refresh_findings(catalog, read_table(spark, root, DELIVERED), os.path.join(out_root, "cache"))
     detail = reports.findings_detail(reports.authoritative_claims(rows.drop("fingerprint"), catalog))
     summary = reports.vendor_summary(detail, catalog)
     written = _write(summary.withColumn("vendor_key", F.coalesce("vendor_id", F.lit(""))),
@@ -396,6 +398,25 @@ def findings_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return written.drop("vendor_key")
 
 
+def findings_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the differences report twice, before and after the latest audit files arrived.
+    The second one reads only files that the first didn't. Returns the vendors whose
+    figures moved, as appended to a copy of the findings history."""
+    out_root = new_run_dir(spark, "findings_changes")
+    catalog, delivered = read_table(spark, root, RUN_CATALOG), read_table(spark, root, DELIVERED)
+    known = catalog.filter(F.col("generated_at") < F.lit(LATEST_FILES_FROM).cast("timestamp"))
+    states = []
+    for files in (known, catalog):
+        chosen = files.join(reports.authoritative_runs(files).select("path"), "path", "left_semi")
+        rows = incremental.refresh_findings(chosen, delivered, os.path.join(out_root, "cache"))
+        states.append(materialize(reports.report_figures(files, rows.drop("fingerprint"))))
+    changes = _write(reports.report_changes(*states, known), os.path.join(out_root, "changes"), by=())
+    history = os.path.join(out_root, "findings_history")
+    read_table(spark, root, FINDINGS_HISTORY).write.parquet(history)
+    incremental.append_rows(reports.changes_as_history(changes, catalog, _latest_run_time(catalog)), history)
+    return changes
+
+
 def exception_report_build(spark: SparkSession, root: str) -> DataFrame:
     """Builds the exception report from one delivered file per vendor and block:
     writes the per-vendor summary with its TOTAL row and the per-receipt detail;

@@ -31,13 +31,14 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(path).orderBy("number")
 
 
-def commit(spark: SparkSession, root: str, versions: dict[str, str], source: str = "") -> None:
-    """Makes new versions of items valid, all at once. ``source`` tells where they came from."""
+def commit(spark: SparkSession, root: str, versions: dict[str, str], source: str | dict[str, str] = "") -> None:
+    """Makes new versions of items valid, all at once. ``source`` tells where they came
+    from, for all of them or by item."""
     if not versions:
         return
     last = read_log(spark, root).agg({"number": "max"}).first()[0]
     number = 0 if last is None else last + 1
-    rows = [(number, item, version, source) for item, version in versions.items()]
+    rows = [(number, item, version, source if isinstance(source, str) else source[item]) for item, version in versions.items()]
     # One file appears under its name in one step, so a commit is whole or not there.
     spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, LOG))
 

@@ -30,6 +30,7 @@ RECEIPT_PARTIALS = "receipt_partials"
 VENDOR_PARTIALS = "vendor_partials"
 MATCHED_LEDGER = "matched_ledger"
 DELIVERED_LINES = "delivered_lines"
+FINDINGS = "findings"
 
 
 def quarter_period() -> Column:
@@ -168,26 +169,27 @@ def match_history_append(history_path: str, metrics: DataFrame, run_ts, origin:
     return current.orderBy(numeric.asc_nulls_last(), F.col("vendor_id"))
 
 
-def refresh_findings(catalog: DataFrame, delivered: DataFrame, cache_root: str, version: str) -> DataFrame:
-    """Findings rows of every delivered file, re-reading only files whose
-    fingerprint changed since the cached version, reusing the rest and dropping
-    files that are gone. The new cache goes to a fresh folder named after
-    ``version``; the one before stays readable until the pointer moves."""
+def refresh_findings(catalog: DataFrame, delivered: DataFrame, cache_root: str) -> DataFrame:
+    """Findings rows of every delivered file in ``catalog`` (``path``, ``fingerprint``), each
+    with its file's fingerprint.
+
+    Only rows of files that are new or whose fingerprint changed are read from
+    ``delivered``; the filter names these files, so the scan can skip the others. They are
+    kept under ``cache_root``, where the files read before are taken from. The catalog has
+    one short row for each delivered file."""
     spark = catalog.sparkSession
-    manifest = catalog.select("path", "fingerprint")
-    current = os.path.join(cache_root, "current")
-    new_path = os.path.join(cache_root, f"{version}-{uuid.uuid4().hex[:12]}")
-    schema = T.StructType(list(delivered.schema.fields) + [T.StructField("fingerprint", T.StringType())])
-    if _exists(spark, current):
-        pointer = spark.read.text(current).first()[0]
-        cached = spark.read.schema(schema).parquet(pointer)
-        reused = cached.join(manifest, ["path", "fingerprint"], "left_semi")
-        changed = manifest.join(cached.select("path", "fingerprint").distinct(), ["path", "fingerprint"], "left_anti")
-    else:
-        reused = None
-        changed = manifest
-    fresh = delivered.join(changed, "path").select(*delivered.columns, "fingerprint")
-    rows = fresh if reused is None else reused.select(*fresh.columns).unionByName(fresh)
-    rows.write.parquet(new_path)
-    spark.createDataFrame([(new_path,)], "value string").coalesce(1).write.mode("overwrite").text(current)
-    return spark.read.schema(schema).parquet(new_path)
+    wanted = {row.path: row.fingerprint for row in catalog.select("path", "fingerprint").collect()}
+    kept = {row.item: row for row in commits.read_log(spark, cache_root).collect()}
+    changed = {path: print_ for path, print_ in wanted.items() if path not in kept or kept[path].source != print_}
+    if changed:
+        version = commits.new_version()
+        fresh = delivered.filter(F.col("path").isin(sorted(changed)))
+        fresh.write.parquet(os.path.join(cache_root, FINDINGS, f"version={version}"))
+        commits.commit(spark, cache_root, dict.fromkeys(changed, version), changed)
+    valid = commits.valid_versions(spark, cache_root)
+    schema = T.StructType([*delivered.schema.fields, T.StructField("version", T.StringType())])
+    if not wanted:
+        return spark.createDataFrame([], schema).drop("version").withColumn("fingerprint", F.lit(""))
+    current = spark.createDataFrame([(path, valid[path], print_) for path, print_ in wanted.items()], "path string, version string, fingerprint string")
+    rows = spark.read.schema(schema).parquet(os.path.join(cache_root, FINDINGS)).filter(F.col("version").isin(sorted({valid[path] for path in wanted})))
+    return rows.join(current, ["path", "version"]).select(*delivered.columns, "fingerprint")

@@ -215,11 +215,23 @@ def test_second_refresh_reads_only_changed_files(spark, tmp_path):
     def catalog(*rows):
         return spark.createDataFrame(rows, "path string, fingerprint string")
 
-    first = spark.createDataFrame([("a", 1), ("b", 1)], "path string, n int")
-    later = spark.createDataFrame([("a", 2), ("b", 2)], "path string, n int")
-    refresh_findings(catalog(("a", "x"), ("b", "x")), first, str(tmp_path), "v1")
-    found = refresh_findings(catalog(("a", "x"), ("b", "y")), later, str(tmp_path), "v1")
-    assert {(row.path, row.n) for row in found.collect()} == {("a", 1), ("b", 2)}
+    def found(files, delivered):
+        return {(row.path, row.n, row.fingerprint) for row in refresh_findings(files, delivered, str(tmp_path)).collect()}
+
+    first, later = (spark.createDataFrame([(path, n) for path in "abcd"], "path string, n int") for n in (1, 2))
+    assert found(catalog(("a", "x"), ("b", "x"), ("d", "x")), first) == {("a", 1, "x"), ("b", 1, "x"), ("d", 1, "x")}
+    assert found(catalog(("a", "x"), ("b", "y"), ("c", "x")), later) == {("a", 1, "x"), ("b", 2, "y"), ("c", 2, "x")}
+    assert found(catalog(("a", "x")), later.limit(0)) == {("a", 1, "x")}
+
+
+def test_an_amount_that_appears_is_a_change(spark, data_root):
+    from recoup.operators.reports import history_changes
+
+    schema = spark.read.parquet(os.path.join(sample(data_root), "findings_history.parquet")).schema
+    day = datetime.datetime(2026, 1, 1)
+    history = spark.createDataFrame([(day, vendor, "n", 3, amount, 0.0, 0.0, "f") for vendor, amount in (("1", None), ("2", 5.0))], schema)
+    now = spark.createDataFrame([(day, vendor, "n", 3, 5.0, 0.0, 0.0, "f") for vendor in "12"], schema).drop("fecha")
+    assert [row.proveedor for row in history_changes(history, now, day).collect()] == ["1"]
 
 
 def test_two_match_runs_of_one_time_give_one_current_row(spark, tmp_path):
