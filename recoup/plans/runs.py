@@ -17,18 +17,19 @@ from pyspark.sql import functions as F
 from recoup import config
 from recoup.operators import audit, matching, quality, reports
 from recoup.operators.common import join_small, materialize, spread_by
-from recoup.operators.ledger import vendor_id, year_scope
+from recoup.operators.ledger import vendor_id, with_receipt_keys, year_scope
 from recoup.operators.scope import plan_years, resolved_tax_ids, wanted_pairs
 from recoup.plans.audit_chain import claim_table, claims_chain
 from recoup.plans.matching_jobs import rollup_metrics
 from recoup.plans.report_jobs import summary_as_history
 from recoup.sources import lake as lake_io
 from recoup.sources import ledger_io
-from recoup.sources.edited import conform_ledger
+from recoup.sources.edited import as_ledger, conform_ledger, parts_without_header, read_edited_parts
 from recoup.sources.tables import (
     ARCHIVES,
     AUDIT_PLAN,
     DELIVERED,
+    EDITED_PARTS,
     FINDINGS_HISTORY,
     INVOICES,
     PAYMENTS,
@@ -237,6 +238,18 @@ def ledger_reaudit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def edited_ledger_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Reads the ledger parts that auditors edited as one ledger, audits it again and writes
+    it; parts without header are listed apart. Returns each line with its receipt's totals."""
+    out_root = new_run_dir(spark, "edited_ledger")
+    records = _write(read_edited_parts(read_table(spark, root, EDITED_PARTS)), os.path.join(out_root, "records"), by=())
+    parts_without_header(records).write.parquet(os.path.join(out_root, "parts_without_header"))
+    audited = audit.audit_lines(as_ledger(records))
+    totals = audit.receipt_variance(audited).drop("lines")
+    written = _write(with_receipt_keys(audited).join(totals, ["vendor_id", "receipt_key"], "left"), os.path.join(out_root, "ledger"), by=())
+    return written.select("path", "line_no", "vendor_id", "receipt_key", "audited_cost", "audited_amount", "due", "paid", "variance")
+
+
 def matched_audit(spark: SparkSession, root: str):
     """The audit of the whole ledger, every line matched to its invoice first."""
     lines = read_table(spark, root, PURCHASES)
@@ -351,6 +364,15 @@ def archive_arrival_inventory(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.inventory(spark, out_root)
 
 
+def extract_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """All records of all downloaded archives in one table, whatever columns each file has,
+    written with a summary of its members."""
+    out_root = new_run_dir(spark, "extract_consolidation")
+    records = _write(lake_io.read_extracts(read_table(spark, root, ARCHIVES)), os.path.join(out_root, "records"), by=())
+    lake_io.extract_summary(records).write.parquet(os.path.join(out_root, "members"))
+    return records.filter("not is_header").drop("is_header")
+
+
 def archive_invoice_match(spark: SparkSession, root: str) -> DataFrame:
     """Matches the ledger against the lake that the downloaded archives were loaded
     into: each line with its tier, invoiced unit cost and invoice ID."""

@@ -29,6 +29,7 @@ DOWNLOAD_LOG = "download_log"
 ARCHIVES = "downloaded_archives"
 PURCHASES_RECENT = "purchase_lines_recent"
 PLAN_VOLUMES = "plan_volumes"
+EDITED_PARTS = "edited_ledger_parts"
 
 PAYMENT_COLUMNS = (
     "movement_seq",

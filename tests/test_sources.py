@@ -9,6 +9,7 @@ import zipfile
 import pyarrow as pa
 
 from recoup.operators import matching
+from recoup.plans import runs
 from recoup.sources import lake as lake_io
 from recoup.sources.tables import new_run_dir, read_purchases
 
@@ -91,3 +92,30 @@ def test_large_member_is_emitted_in_batches(monkeypatch):
     content = zipped({"x_2023.csv": "Folio\n" + "".join(f"{i}\n" for i in range(10))})
     batch = pa.RecordBatch.from_pydict({"path": ["/down/9_X_0.zip"], "content": [content]})
     assert [b.num_rows for b in lake_io._archive_rows([batch])] == [3, 3, 3, 1]
+
+
+def test_extracts_with_other_columns_share_one_table(spark):
+    members = {
+        "in/A_2023.csv": "Folio, Serie ,Nota,\n1,F,x,y\n2,\n3,G,,z,surplus\n",
+        "B.CSV": "\nSerie,Valor Unitario\n\"a\nb\",\"1,5\"\n",
+        "empty_2024.csv": "",
+        "readme.txt": "Folio\n1\n",
+    }
+    archives = spark.createDataFrame([("/d/1_X_1.zip", bytearray(zipped(members))), ("/d/2_X_1.zip", bytearray(b"damaged"))], "path string, content binary")
+    records = lake_io.read_extracts(archives)
+    rows = {(r.zip_name, r.csv_name, r.year, r.folio, r.serie, r.valor_unitario, r.uuid, tuple(r.more)) for r in records.filter("not is_header").collect()}
+    assert rows == {
+        ("1_X_1.zip", "A_2023.csv", 2023, "1", "F", None, None, ("Nota=x",)), ("1_X_1.zip", "A_2023.csv", 2023, "2", "", None, None, ()),
+        ("1_X_1.zip", "A_2023.csv", 2023, "3", "G", None, None, ("Nota=",)), ("1_X_1.zip", "B.CSV", None, None, "a\nb", "1,5", None, ()),
+    }
+    summary = {(r.csv_name, r.rows, r["columns"]) for r in lake_io.extract_summary(records).collect()}
+    assert summary == {("A_2023.csv", 3, 7), ("B.CSV", 1, 5), ("empty_2024.csv", 0, 3)}
+
+
+def test_consolidated_extracts_have_the_records_of_the_lake(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    archives = spark.read.parquet(f"{root}/downloaded_archives.parquet")
+    lines = lake_io.read_archives(archives).filter("problem is null or problem != 'unreadable'")
+    columns = ("zip_name", "csv_name", "folio", "uuid", "importe_impuesto")
+    found = runs.extract_consolidation(spark, root)
+    assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, lines.select(*columns).collect())) != []
