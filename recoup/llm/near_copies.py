@@ -129,8 +129,9 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
 
 
 def sketch(shingles: np.ndarray, place: int, likeness: Likeness) -> np.ndarray:
-    """A byte for each of twice as many buckets as similar sets of the class may differ in."""
-    buckets = 2 * int(likeness.difference[place]) + 8
+    """A byte for each of twice as many buckets as similar sets of the class may differ in,
+    filled up to whole 8-byte words."""
+    buckets = (2 * int(likeness.difference[place]) + 15) // 8 * 8
     values = mixed(shingles)
     sums = np.bincount((values % np.uint64(buckets)).astype(np.int64), (values >> np.uint64(56)).astype(np.float64), buckets)
     return sums.astype(np.int64).astype(np.uint8)
@@ -228,23 +229,39 @@ def _similar(likeness: Likeness) -> Callable[..., Column]:
     return told
 
 
+def disagreements(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """In how many bytes each sketch differs from one. The eight lanes of a word are
+    counted at a time, each up to 255."""
+    found = np.zeros(len(sketches), np.int64)
+    for first in range(0, sketches.shape[1], 8 * 255):
+        differ = sketches[:, first : first + 8 * 255] != one[first : first + 8 * 255]
+        lanes = differ.view(np.uint64).sum(axis=1)
+        found += lanes.view(np.uint8).reshape(-1, 8).sum(axis=1, dtype=np.int64)
+    return found
+
+
 def _open_pairs(group: pa.Table, most: int | None, likeness: Likeness) -> pa.Table:
-    """For each set to the left, the sets to the right that it may be similar to and isn't
-    linked with: the hub and the ``most`` nearest by their sketches, or all. ``more`` tells
-    whether there are others."""
-    left, right = (np.flatnonzero(group[side].to_numpy()) for side in ("left", "right"))
+    """Pairs of sets that may be similar and aren't linked: for each set to the left, the hub
+    and the ``most`` nearest to the right by their sketches, or all. Two sets that are on both
+    sides meet once. ``more`` tells whether there were others."""
+    left, right = (group[side].to_numpy() for side in ("left", "right"))
+    group = group.take(pa.array(np.argsort(np.where(right, np.where(left, 1, 2), 0), kind="stable")))
+    lefts, only_left = int(left.sum()), int((~right).sum())
     keys, roots, n, hub = (group[name].to_numpy() for name in ("set_key", "root", "n", "hub"))
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
-    there, found = sketches[right], []
-    for at in left.tolist():
-        differ = np.count_nonzero(there != sketches[at], axis=1)
-        near = np.flatnonzero(likeness.holds(n[at], n[right], differ) & (roots[right] != roots[at]))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
+    for at in range(lefts):
+        first = max(at + 1, only_left)
+        differ = disagreements(sketches[first:], sketches[at])
+        near = np.flatnonzero(likeness.holds(n[at], n[first:], differ) & (roots[first:] != roots[at]))
+        if not len(near):
+            continue
         more = most is not None and len(near) > most
         if more:
             closest = near[np.argsort(differ[near], kind="stable")[:most]]
-            near = np.union1d(closest, near[keys[right[near]] == hub[at]])
-        found.append((np.full(len(near), keys[at]), keys[right[near]], np.full(len(near), more)))
-    a, b, more = (np.concatenate(side) for side in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
+            near = np.union1d(closest, near[keys[first + near] == hub[at]])
+        found.append((np.full(len(near), keys[at]), keys[first + near], np.full(len(near), more)))
+    a, b, more = (np.concatenate(side) for side in zip(*found))
     return pa.table({"hub": np.full(len(a), hub[0]), "place": np.full(len(a), group["place"][0].as_py(), np.int32), "a": a, "b": b, "more": more})
 
 

@@ -201,7 +201,7 @@ def test_near_copies_at_another_shingle_length_and_similarity(spark):
 @pytest.mark.parametrize("similar", [80, 85])
 def test_sketches_never_part_similar_sets(similar):
     likeness, draw = near_copies.Likeness(5, similar), np.random.default_rng(similar)
-    for size in (*range(likeness.least, 40), 99, 400, 3000):
+    for size in (*range(likeness.least, 40), 99, 400, 3000, 20_000):
         one = np.unique(draw.integers(0, 1 << 62, size, np.uint64))
         # As many elements replaced and added as similar sets allow.
         change = size * (100 - similar) // (100 + similar)
@@ -210,6 +210,7 @@ def test_sketches_never_part_similar_sets(similar):
         assert likeness.holds(len(one), len(other), size_change)
         places = [set(near_copies.size_classes(len(x), likeness)) for x in (one, other)]
         a, b = (near_copies.sketch(x, max(places[0] & places[1]), likeness) for x in (one, other))
+        assert near_copies.disagreements(np.stack([a, b]), b).tolist() == [np.count_nonzero(a != b), 0]
         assert np.count_nonzero(a != b) <= size_change
         assert set(near_copies.signatures(one, 0, likeness)) & set(near_copies.signatures(other, 0, likeness))
 
