@@ -26,7 +26,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.llm.components import components
@@ -249,7 +249,7 @@ def _open_pairs(group: pa.Table, most: int | None, likeness: Likeness) -> pa.Tab
     lefts, only_left = int(left.sum()), int((~right).sum())
     keys, roots, n, hub = (group[name].to_numpy() for name in ("set_key", "root", "n", "hub"))
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(keys), -1)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))]
+    found = [tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.float64, bool))]
     for at in range(lefts):
         first = max(at + 1, only_left)
         differ = disagreements(sketches[first:], sketches[at])
@@ -260,9 +260,10 @@ def _open_pairs(group: pa.Table, most: int | None, likeness: Likeness) -> pa.Tab
         if more:
             closest = near[np.argsort(differ[near], kind="stable")[:most]]
             near = np.union1d(closest, near[keys[first + near] == hub[at]])
-        found.append((np.full(len(near), keys[at]), keys[first + near], np.full(len(near), more)))
-    a, b, more = (np.concatenate(side) for side in zip(*found))
-    return pa.table({"hub": np.full(len(a), hub[0]), "place": np.full(len(a), group["place"][0].as_py(), np.int32), "a": a, "b": b, "more": more})
+        found.append((np.full(len(near), keys[at]), keys[first + near], differ[near] / (n[at] + n[first + near]), np.full(len(near), more)))
+    a, b, apart, more = (np.concatenate(side) for side in zip(*found))
+    place = np.full(len(a), group["place"][0].as_py(), np.int32)
+    return pa.table({"hub": np.full(len(a), hub[0]), "place": place, "a": a, "b": b, "apart": apart, "more": more})
 
 
 def _compared(most: int | None, likeness: Likeness):
@@ -352,8 +353,14 @@ def near_copy_groups(
         own, meets = F.col("cell.i") == F.col("block"), F.col("cell.j") == F.col("block")
         sides = sides.select("hub", "place", "cell.i", "cell.j", "set_key", "root", (F.col("left") & own).alias("left"), meets.alias("right"))
         compared = sides.filter("left or right").join(sketches, ["set_key", "place"]).groupBy("hub", "place", "i", "j")
-        tried = written(compared.applyInArrow(_compared(most, likeness), "hub long, place int, a long, b long, more boolean"), "open-pairs")
-        found = similar(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        tried = written(compared.applyInArrow(_compared(most, likeness), "hub long, place int, a long, b long, apart double, more boolean"), "open-pairs")
+        if most is not None:
+            # A set has many hubs; over all of them, too, it tries only the nearest sets.
+            nearest = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
+            once = tried.groupBy("a", "b").agg(F.min("apart").alias("apart")).withColumn("nearest", nearest)
+            tried = written(tried.join(once.select("a", "b", "nearest"), ["a", "b"]).withColumn("more", F.col("more") | (F.col("nearest") > most)), "tried-pairs")
+        nearby = tried if most is None else tried.filter(F.col("nearest") <= most)
+        found = similar(nearby.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         links = written(found if links is None else links.unionByName(found), "links")
         more = tried.filter("more").select("hub", "place", F.col("a").alias("set_key"), F.lit(True).alias("left")).distinct()
         if most is None or more.isEmpty():
