@@ -1,9 +1,9 @@
 """Conversations from reply trees, without leaving Spark's own functions.
 
 Messages point to the message they answer. Self-joins that double their reach
-each round list all ancestors of every leaf, so a chain of a thousand replies
+each round follow all replies to their root, so a chain of a thousand replies
 takes ten rounds. Each root-to-leaf path is one possible conversation; the best
-paths of each tree are formatted as text with a loss mask.
+paths of each tree are listed and formatted as text with a loss mask.
 """
 
 from __future__ import annotations
@@ -28,63 +28,78 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """All root-to-leaf paths: ``tree``, ``leaf``, ``node`` and ``above``, the number
-    of steps from the leaf up to the node.
+def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The ``branches`` best root-to-leaf paths of each tree: ``tree``, ``leaf``,
+    ``branch`` (1 is best), ``node`` and ``above``, the number of steps from the leaf
+    up to the node. Paths rank by their mean score, ties by leaf.
 
-    ``messages`` has ``tree``, ``node`` (unique in its tree) and ``parent`` (null or
-    unknown for roots). Messages whose replies form a circle have no leaf and
-    appear in no path.
+    ``messages`` has ``tree``, ``node`` (unique in its tree), ``parent`` (null or
+    unknown for roots) and ``score``. Replies that form a circle, and all that answers
+    them, lead to no root and appear in no path.
     """
-    nodes = written(messages.select("tree", "node", "parent"), "reply-nodes")
-    known = nodes.select("tree", F.col("node").alias("parent"))
-    hops = nodes.filter("parent is not null").join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up"))
-    leaves = nodes.join(hops.select("tree", F.col("up").alias("node")).distinct(), ["tree", "node"], "left_anti")
-    paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above"))
-    reach = 1
-    hops = written(hops, "reply-hops")
-    while not hops.isEmpty():
-        longer = paths.join(hops, ["tree", "node"]).select(
-            "tree", "leaf", F.col("up").alias("node"), (F.col("above") + reach).alias("above")
+    nodes = messages.select("tree", "node", "parent", "score")
+    known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
+    # Each node looks up 1, 2, 4 ... steps and adds up the scores it passes.
+    climbed = written(
+        nodes.join(known, ["tree", "parent"], "left").select(
+            "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.col("score").alias("total"), F.lit(1).cast("long").alias("steps")
+        ),
+        "reply-climbs",
+    )
+    hops, waiting = [], -1
+    while True:
+        below = climbed.filter("up is not null")
+        before, waiting = waiting, below.count()
+        # Each round some node reaches its root, unless only circles are left.
+        if waiting in (0, before):
+            break
+        hops.append(below.select("tree", "node", "up"))
+        onward = climbed.select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("total").alias("more"), F.col("steps").alias("further"))
+        longer = below.join(onward, ["tree", "up"]).select(
+            "tree", "node", F.col("top").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps")
+        )
+        climbed = written(climbed.filter("up is null").unionByName(longer), "reply-climbs")
+
+    answered = nodes.select("tree", F.col("parent").alias("node")).distinct()
+    best = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("steps")), "node")
+    paths = (
+        climbed.filter("up is null")
+        .join(answered, ["tree", "node"], "left_anti")
+        .withColumn("branch", F.row_number().over(best))
+        .filter(F.col("branch") <= branches)
+        .select("tree", F.col("node").alias("leaf"), "branch", "node", F.lit(0).cast("long").alias("above"))
+    )
+    for place, hop in enumerate(hops):
+        longer = paths.join(hop, ["tree", "node"]).select(
+            "tree", "leaf", "branch", F.col("up").alias("node"), (F.col("above") + (1 << place)).alias("above")
         )
         paths = written(paths.unionByName(longer), "reply-paths")
-        onward = hops.select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
-        hops = written(hops.join(onward, ["tree", "up"]).select("tree", "node", F.col("top").alias("up")), "reply-hops")
-        reach *= 2
-        if reach > 1 << 40:
-            raise ValueError("replies form a circle")
     return paths
 
 
 def format_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """Format the ``branches`` best paths of each tree as one conversation each.
 
-    ``messages`` also has ``role``, ``text`` and ``score``. Paths rank by their mean
-    score, ties by leaf. Null roles and texts count as empty, null scores as 0.
+    ``messages`` is as for ``best_paths``, with ``role`` and ``text``. Null roles and
+    texts count as empty, null scores as 0. Of messages that share an id in their tree,
+    the first by parent, role, text and score counts; those without a tree or an id
+    are left out. An empty table gives no rows.
     Returns ``tree``, ``leaf``, ``branch`` (1 is best), ``formatted`` and
     ``loss_spans``: start and length, in characters of ``formatted``, of each
     assistant text.
     """
-    known = messages.select(
-        "tree",
-        "node",
+    fields = F.struct(
+        "parent",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
-    paths = reply_paths(messages)
-    ranked = (
-        paths.join(known.select("tree", "node", "score"), ["tree", "node"])
-        .groupBy("tree", "leaf")
-        .agg(F.avg("score").alias("score"))
-        .withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")))
-        .filter(F.col("branch") <= branches)
-        .select("tree", "leaf", "branch")
-    )
+    named = messages.filter("tree is not null and node is not null")
+    known = written(named.groupBy("tree", "node").agg(F.min(fields).alias("first")).select("tree", "node", "first.*"), "messages")
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(BODY))
     body = escape(F.col("text"))
     turns = (
-        paths.join(ranked, ["tree", "leaf"])
+        best_paths(known, branches)
         .join(known, ["tree", "node"])
         .select(
             "tree", "leaf", "branch", "above",
