@@ -5,7 +5,8 @@ fingerprint. Equal windows have equal anchors, so only anchors that recur in
 several documents matter. They are confirmed as phrases, dealt to shards of
 documents by where they occur, and compiled per shard into an Aho-Corasick
 automaton that every document of the shard streams through. Windows around the
-occurrences are compared by fingerprint to tell which came first.
+occurrences are compared by fingerprint to tell which came first. Where a phrase is
+frequent, shards tell each window once, however many of their documents hold it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from recoup.llm.words import window_hashes, word_hashes
 WINDOW = 50
 PHRASE = 8
 _SHARD_BYTES = 16 << 20
-_HOT_PHRASE = 20_000  # documents; the windows of more frequent phrases are dealt out one by one
+_HOT_PHRASE = 20_000  # documents; of more frequent phrases, a shard tells each window once
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc, least: int) -> np.ndarray:
@@ -78,6 +80,15 @@ _RUNS = pa.schema(
     ]
 )
 _RUNS_DDL = "bucket int, shard int, doc_id long, text_key long, anchor long, first int, windows array<long>"
+_WHOLE_SHARD = -1  # as ``first``: told for all documents of the shard, of which doc_id is the smallest
+
+
+def _once_each(anchors: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Places of the smallest document of each window."""
+    order = np.lexsort((docs, anchors, windows))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(windows[order]) != 0) | (np.diff(anchors[order]) != 0)
+    return order[new]
 
 
 def _locate(shards: int):
@@ -87,63 +98,88 @@ def _locate(shards: int):
     def task(documents: pa.Table, phrases: pa.Table) -> pa.Table:
         import ahocorasick
 
-        columns: list[list] = [[] for _ in _RUNS]
-        if documents.num_rows and phrases.num_rows:
-            automaton = ahocorasick.Automaton()
-            anchors, hot = phrases["anchor"].to_pylist(), {}
-            for anchor, phrase, count in zip(anchors, phrases["phrase"].to_pylist(), phrases["n"].to_pylist(), strict=True):
-                automaton.add_word(f" {phrase.decode()} ", anchor)
-                if count > _HOT_PHRASE:
-                    hot[anchor] = True
-            automaton.make_automaton()
-            shard = phrases["shard"][0].as_py()
-            frequent = np.array(list(hot), np.int64)
-            for doc, key, text in zip(
-                documents["doc_id"].to_pylist(), documents["text_key"].to_pylist(), documents["text"].to_pylist(), strict=True
+        if not documents.num_rows or not phrases.num_rows:
+            return _RUNS.empty_table()
+        automaton = ahocorasick.Automaton()
+        for anchor, phrase in zip(phrases["anchor"].to_pylist(), phrases["phrase"].to_pylist(), strict=True):
+            automaton.add_word(f" {phrase.decode()} ", anchor)
+        automaton.make_automaton()
+        shard = phrases["shard"][0].as_py()
+        frequent = np.unique(phrases["anchor"].to_numpy()[phrases["n"].to_numpy() > _HOT_PHRASE])
+        columns: list[list] = [[] for _ in range(5)]  # document, text key, anchor, first window, number of windows
+        listed: list[np.ndarray] = []
+        common: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for doc, key, text in zip(
+            documents["doc_id"].to_pylist(), documents["text_key"].to_pylist(), documents["text"].to_pylist(), strict=True
+        ):
+            words = text.split() if doc is not None else []
+            if len(words) < WINDOW:
+                continue
+            line = f" {b' '.join(words).decode()} "
+            found = list(automaton.iter(line))
+            if not found:
+                continue
+            # Only windows between the first and the last occurrence can hold one.
+            first, last = (line.count(" ", 0, end) - PHRASE for end in (found[0][0], found[-1][0]))
+            offset = max(0, first - WINDOW + PHRASE)
+            hashes = word_hashes(words[offset : last + WINDOW])
+            chosen = _anchors(hashes)[1].view(np.int64)
+            there = {anchor for _, anchor in found}
+            recurs = np.isin(chosen, np.fromiter(there, np.int64, len(there)))
+            if not recurs.any():
+                continue
+            windows = window_hashes(hashes, WINDOW).view(np.int64)
+            if len(frequent):
+                often = recurs & np.isin(chosen, frequent)
+                common.append((chosen[often], windows[often], np.full(np.count_nonzero(often), doc)))
+                recurs &= ~often
+            begins = np.ones(len(chosen), bool)
+            begins[1:] = (chosen[1:] != chosen[:-1]) | (recurs[1:] != recurs[:-1])
+            starts = np.flatnonzero(begins)
+            ends = np.append(starts[1:], len(chosen))
+            keep = recurs[starts]
+            starts, ends = starts[keep], ends[keep]
+            for column, values in zip(
+                columns, (np.full(len(starts), doc), np.full(len(starts), key), chosen[starts], starts + offset, ends - starts), strict=True
             ):
-                words = text.split() if doc is not None else []
-                if len(words) < WINDOW:
-                    continue
-                there = {anchor for _, anchor in automaton.iter(f" {b' '.join(words).decode()} ")}
-                if not there:
-                    continue
-                hashes = word_hashes(words)
-                chosen = _anchors(hashes)[1].view(np.int64)
-                recurs = np.isin(chosen, np.fromiter(there, np.int64, len(there)))
-                if not recurs.any():
-                    continue
-                windows = window_hashes(hashes, WINDOW).view(np.int64)
-                alone = np.isin(chosen, frequent) if len(frequent) else np.zeros(len(chosen), bool)
-                begins = np.ones(len(chosen), bool)
-                begins[1:] = (chosen[1:] != chosen[:-1]) | (recurs[1:] != recurs[:-1]) | alone[1:]
-                starts = np.flatnonzero(begins)
-                ends = np.append(starts[1:], len(chosen))
-                keep = recurs[starts]
-                starts, ends = starts[keep], ends[keep]
-                dealt = np.where(alone[starts], windows[starts], chosen[starts]).view(np.uint64) % np.uint64(shards)
-                columns[0].append(dealt.astype(np.int32))
-                columns[2].append(np.full(len(starts), doc))
-                columns[3].append(np.full(len(starts), key))
-                columns[4].append(chosen[starts])
-                columns[5].append(starts.astype(np.int32))
-                columns[6].append((windows[recurs], ends - starts))
-        if not columns[0]:
+                column.append(values)
+            listed.append(windows[recurs])
+        dealt = list(columns[2])
+        if common:
+            anchors, windows, docs = map(np.concatenate, zip(*common, strict=True))
+            once = _once_each(anchors, windows, docs)
+            several = np.zeros(len(once), np.int64)
+            same = np.full(len(once), _WHOLE_SHARD)
+            for column, values in zip(columns, (docs[once], several, anchors[once], same, several + 1), strict=True):
+                column.append(values)
+            listed.append(windows[once])
+            dealt.append(windows[once])
+        if not listed:
             return _RUNS.empty_table()
-        joined = [np.concatenate(column) if column else None for column in columns[:6]]
-        joined[1] = np.full(len(joined[0]), shard, np.int32)
-        offsets = np.concatenate(([0], np.cumsum(np.concatenate([lengths for _, lengths in columns[6]]))))
-        windows = pa.ListArray.from_arrays(
-            pa.array(offsets.astype(np.int32)), pa.array(np.concatenate([values for values, _ in columns[6]]))
+        docs, keys, anchors, firsts, lengths = map(np.concatenate, columns)
+        buckets = np.concatenate(dealt).view(np.uint64) % np.uint64(shards)
+        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+        return pa.Table.from_arrays(
+            [
+                pa.array(buckets.astype(np.int32)), pa.array(np.full(len(docs), shard, np.int32)), pa.array(docs), pa.array(keys),
+                pa.array(anchors), pa.array(firsts.astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(listed))),
+            ],
+            schema=_RUNS,
         )
-        return pa.Table.from_arrays([*map(pa.array, joined), windows], schema=_RUNS)
 
     return task
 
 
+# A part has the words from start to stop. Of windows told once for a whole shard, it has
+# the fingerprint and anchor instead, and the smallest document of all as doc_id.
 _PARTS = pa.schema(
-    [("shard", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())]
+    [
+        ("shard", pa.int32()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()),
+        ("window", pa.int64()), ("anchor", pa.int64()),
+    ]
 )
-_PARTS_DDL = "shard int, doc_id long, text_key long, start int, stop int"
+_PARTS_DDL = "shard int, doc_id long, text_key long, start int, stop int, window long, anchor long"
 
 
 def _repeated(runs: pa.Table) -> pa.Table:
@@ -155,41 +191,68 @@ def _repeated(runs: pa.Table) -> pa.Table:
     windows = lists.flatten().to_numpy()
     docs = runs["doc_id"].to_numpy()[row]
     anchors = runs["anchor"].to_numpy()[row]
+    begins = runs["first"].to_numpy()[row]
     order = np.lexsort((docs, anchors, windows))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(windows[order]) != 0) | (np.diff(anchors[order]) != 0)
-    firsts = docs[order][new][np.cumsum(new) - 1]
-    again = np.zeros(len(order), bool)
-    again[order] = docs[order] > firsts
+    firsts = np.empty(len(order), np.int64)
+    firsts[order] = docs[order][new][np.cumsum(new) - 1]
+    shared = begins == _WHOLE_SHARD
+    again = (docs > firsts) & ~shared
     # Neighbouring windows of a run join into one part.
-    at = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + runs["first"].to_numpy()[row]
-    row, at = row[again], at[again]
-    starts = np.ones(len(row), bool)
-    starts[1:] = (np.diff(row) != 0) | (np.diff(at) != 1)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + begins
+    own, at = row[again], at[again]
+    starts = np.ones(len(own), bool)
+    starts[1:] = (np.diff(own) != 0) | (np.diff(at) != 1)
     begin = np.flatnonzero(starts)
-    end = np.append(begin[1:], len(row)) - 1 if len(row) else begin
-    taken = runs.select(["shard", "doc_id", "text_key"]).take(pa.array(row[begin]))
-    return pa.Table.from_arrays(
-        [*taken.columns, pa.array(at[begin].astype(np.int32)), pa.array((at[end] + WINDOW).astype(np.int32))], schema=_PARTS
+    end = np.append(begin[1:], len(own)) - 1 if len(own) else begin
+    taken = runs.select(["shard", "doc_id", "text_key"]).take(pa.array(own[begin]))
+    none = pa.nulls(len(begin), pa.int64())
+    parts = pa.Table.from_arrays(
+        [*taken.columns, pa.array(at[begin].astype(np.int32)), pa.array((at[end] + WINDOW).astype(np.int32)), none, none], schema=_PARTS
     )
+    here = runs["shard"].to_numpy()[row[shared]]
+    none = pa.nulls(len(here), pa.int32())
+    told = [pa.array(here), pa.array(firsts[shared]), pa.nulls(len(here), pa.int64()), none, none, pa.array(windows[shared]), pa.array(anchors[shared])]
+    return pa.concat_tables([parts, pa.Table.from_arrays(told, schema=_PARTS)])
 
 
 _KEPT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 _KEPT_DDL = "doc_id long, n_words long, n_removed long, kept string"
 
 
+def _shared_cuts(words: list[bytes], doc: int, known: np.ndarray, anchors: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int]]:
+    """The words of a document covered by ``known`` (sorted) windows of earlier documents."""
+    hashes = word_hashes(words)
+    windows = window_hashes(hashes, WINDOW).view(np.int64)
+    place = np.minimum(np.searchsorted(known, windows), len(known) - 1)
+    again = (known[place] == windows) & (firsts[place] < doc)
+    if not again.any():
+        return []
+    at = np.flatnonzero(again & (anchors[place] == _anchors(hashes)[1].view(np.int64)))
+    ends = np.flatnonzero(np.diff(at, append=np.iinfo(np.int64).max) > 1)
+    starts = np.concatenate(([0], ends[:-1] + 1)) if len(ends) else ends
+    return list(zip(at[starts].tolist(), (at[ends] + WINDOW).tolist(), strict=True))
+
+
 def _cut(documents: pa.Table, parts: pa.Table) -> pa.Table:
     """The documents of a shard without their repeated parts."""
     cuts: dict[tuple, list[tuple[int, int]]] = {}
-    for doc, key, start, stop in zip(*(parts[name].to_pylist() for name in ("doc_id", "text_key", "start", "stop")), strict=True):
+    shared = parts.filter(pc.is_valid(parts["window"])).sort_by("window")
+    own = parts.filter(pc.is_null(parts["window"]))
+    for doc, key, start, stop in zip(*(own[name].to_pylist() for name in ("doc_id", "text_key", "start", "stop")), strict=True):
         cuts.setdefault((doc, key), []).append((start, stop))
+    known, anchors, firsts = (shared[name].to_numpy() for name in ("window", "anchor", "doc_id"))
     rows: tuple[list, ...] = ([], [], [], [])
     for doc, key, text in zip(
         documents["doc_id"].to_pylist(), documents["text_key"].to_pylist(), documents["text"].to_pylist(), strict=True
     ):
         words = text.split()
         kept, done = [], 0
-        for start, stop in sorted(cuts.get((doc, key), ())):
+        found = cuts.get((doc, key), [])
+        if len(known) and doc is not None and len(words) >= WINDOW:
+            found = found + _shared_cuts(words, doc, known, anchors, firsts)
+        for start, stop in sorted(found):
             kept += words[done:start]
             done = max(done, stop)
         kept += words[done:]
