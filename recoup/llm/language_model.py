@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.llm.columns import word_count
 from recoup.llm.store import written
 
 END = ""  # no word is empty
@@ -224,7 +225,7 @@ def score_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", r
     (tokens met in training), ``train_tokens``, ``base_score`` (log10 probability under
     smoothed word counts) and ``score`` (under the model). Words are lower-cased (A-Z).
     Null texts are empty and have only their end. Repeated rows count and are scored
-    each. Without training texts there is no model, and no rows are returned.
+    each. Without training texts all words are the one unknown word, so both scores are 0.
     """
     spark = documents.sparkSession
     texts = documents.select(
@@ -234,7 +235,12 @@ def score_texts(documents: DataFrame, text: str = "text", key: str = "doc_id", r
     counts = written(training.mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     if not totals[0]:
-        return spark.createDataFrame([], "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        none, sure = F.lit(0).cast("long"), F.lit(0.0)
+        return texts.select(
+            "doc_id", "held_out",
+            (word_count(F.col("text").cast("string")) + 1).alias("n_tokens"),
+            none.alias("n_known"), none.alias("train_tokens"), sure.alias("base_score"), sure.alias("score"),
+        )
 
     # The most frequent words, down to the count at which they would become too many.
     step = F.floor(F.log2("n") * 16).cast("int")

@@ -44,12 +44,14 @@ class TokenIds:
     _odd = re.compile(r" (?!\S)")
     _space = re.compile(r"\s")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain_special: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_special
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.special]
+        self.special = () if plain_special else tuple(special)
         # A space at a token's start is written as this letter in byte-level vocabularies.
         spaced = [place for token, place in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]
         self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -107,6 +109,8 @@ class TokenIds:
         for text in texts:
             pieces = self._cut.split(text) if self._odd.search(text) else text.split(" ")
             pieces[0] = (pieces[0],)
+            if any(token in text for token in self.special):  # changes how the space before it is split
+                pieces = [(text,)]
             places.append(np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces)))
         self._learn()
         result = []
@@ -182,7 +186,12 @@ def _fill(shelf: _Shelf, gap: int) -> list[tuple[int, int, int]]:
 
 
 def packed_sequences(
-    documents: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id", tiers: tuple[int, ...] = TIERS
+    documents: DataFrame,
+    tokenizer: str,
+    text: str = "text",
+    key: str = "doc_id",
+    tiers: tuple[int, ...] = TIERS,
+    plain_special: bool = False,
 ) -> DataFrame:
     """Pieces of documents with their place in a sequence.
 
@@ -191,12 +200,13 @@ def packed_sequences(
     ``window`` (the sequence's length with padding) and ``step_id``. Each document
     ends with token 0, so null and empty texts give that one token. Repeated rows
     and rows without an id are packed like any other; an empty table gives no rows.
-    ``tokenizer`` is the path of a byte-level BPE file.
+    ``tokenizer`` is the path of a byte-level BPE file. Where a text holds the name of
+    a special token, it gives that token, or plain text with ``plain_special``.
     """
     largest = tiers[0]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenIds(tokenizer)
+        encoder = TokenIds(tokenizer, plain_special)
         first = TaskContext.get().partitionId() << 36
         sequence, room = 0, {}
         next_step = 0

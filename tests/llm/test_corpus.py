@@ -126,6 +126,31 @@ def test_branching_replies_give_ranked_conversations_that_read_back(spark):
     assert [turn.text for turn in second.turns] == ["hi", "no", ""] and second.loss == "no"
 
 
+def test_replies_in_a_circle_lead_to_no_conversation(spark):
+    # Invented messages: 1 and 2 answer each other, 3 answers 2; 5 answers 4 and is there twice.
+    replies = [(1, 2), (2, 1), (3, 2), (4, None), (5, 4), (5, 4), (None, 4)]
+    made = [(1, node, parent, "user", f"text {node}", None) for node, parent in replies]
+    table = spark.createDataFrame([*made, (None, 4, None, "user", "?", 1.0)], "tree long, node long, parent long, role string, text string, score double")
+    found = chat.format_paths(table, branches=9).select("leaf", chat.read_turns(F.col("formatted"))["text"].alias("texts")).collect()
+    assert [tuple(row) for row in found] == [(5, ["text 4", "text 5"])]
+    assert chat.format_paths(table.filter("node < 3")).isEmpty() and chat.format_paths(table.limit(0)).isEmpty()
+
+
+def test_long_branching_replies_are_ranked_by_mean_score(spark):
+    draw = random.Random(6)
+    parents = {0: None} | {node: max(0, node - draw.choice((1, 1, 1, 2, 5))) for node in range(1, 60)}
+    scores = {node: draw.randrange(8) / 8 for node in parents}
+    expected = []
+    for leaf in set(parents) - set(parents.values()):
+        path = [leaf]
+        while parents[path[-1]] is not None:
+            path.append(parents[path[-1]])
+        expected.append((-sum(scores[node] for node in path) / len(path), leaf, path[::-1]))
+    table = spark.createDataFrame([(1, n, p, "user", str(n), scores[n]) for n, p in parents.items()], "tree long, node long, parent long, role string, text string, score double")
+    found = chat.format_paths(table, branches=4).orderBy("branch").select(chat.read_turns(F.col("formatted"))["text"].alias("texts")).collect()
+    assert [[int(text) for text in row.texts] for row in found] == [path for _, _, path in sorted(expected)[:4]]
+
+
 def test_repeated_passages_match_brute_force(documents, rows, monkeypatch):
     first: dict = {}
     for doc_id, text, *_ in rows:
@@ -289,6 +314,18 @@ def test_packed_pieces_restore_every_document(documents, rows):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+@pytest.mark.parametrize("plain", [False, True])
+def test_names_of_special_tokens_in_texts(plain):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain
+    texts = ["one  <|endoftext|> two", "<|endoftext|>", "a <|endoftext|>b  ", "no name <|end"]
+    found = packing.TokenIds(path, plain).encode(texts)
+    assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(600, 16))
@@ -317,6 +354,12 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
+def test_texts_are_scored_when_all_are_held_out(spark):
+    held = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5 == 1]
+    found = language_model.score_texts(spark.createDataFrame([(i, "two words") for i in held], "doc_id long, text string"))
+    assert [tuple(row) for row in found.orderBy("doc_id").collect()] == [(i, True, 3, 0, 0, 0.0, 0.0) for i in held]
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
