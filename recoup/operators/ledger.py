@@ -211,15 +211,25 @@ def impute_year(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
         .groupBy("vendor_id", "invoice_no")
         .agg(first_dated.alias("invoice_year"))
     )
-    undated = base.filter(F.col("own_year").isNull())
+    # Lines without a number look for their own line_seq and find nothing, so they spread over all tasks.
+    has_receipt, has_invoice = F.col("receipt_no") != "", F.col("invoice_no") != ""
+    own = F.col("line_seq").cast("string")
+    undated = base.filter(F.col("own_year").isNull()).select(
+        "line_seq",
+        "vendor_id",
+        has_receipt.alias("has_receipt"),
+        has_invoice.alias("has_invoice"),
+        F.when(has_receipt, F.col("store_receipt")).otherwise(own).alias("store_receipt"),
+        F.when(has_invoice, F.col("invoice_no")).otherwise(own).alias("invoice_no"),
+    )
     undated = (
         undated.join(by_receipt, ["vendor_id", "store_receipt"], "left")
         .join(by_invoice, ["vendor_id", "invoice_no"], "left")
         .select(
             "line_seq",
             "vendor_id",
-            F.when(F.col("receipt_no") != "", F.col("receipt_year")).alias("receipt_year"),
-            F.when(F.col("invoice_no") != "", F.col("invoice_year")).alias("invoice_year"),
+            F.when(F.col("has_receipt"), F.col("receipt_year")).alias("receipt_year"),
+            F.when(F.col("has_invoice"), F.col("invoice_year")).alias("invoice_year"),
         )
         .select(
             "line_seq",

@@ -151,8 +151,12 @@ def prune_candidates(invoices: DataFrame, ledger: DataFrame) -> DataFrame:
     weak = keyed_ledger.select(nonblank_or_null("weak_key").alias("weak_key")).dropna().distinct()
     keyed = with_invoice_keys(invoices).filter(F.col("barcode_key") != "")
     keyed = keyed.join(barcodes, "barcode_key", "left_semi")
-    keyed = keyed.join(strong.withColumn("strong_hit", F.lit(True)), "strong_key", "left")
-    keyed = keyed.join(weak.withColumn("weak_hit", F.lit(True)), "weak_key", "left")
+    # Rows without a key look for a fingerprint instead, so they spread over all tasks.
+    spread = F.xxhash64("barcode_key", "uuid").cast("string")
+    for tier, keys in (("strong", strong), ("weak", weak)):
+        key = F.col(f"{tier}_key")
+        sought = keys.select(key.alias("sought"), F.lit(True).alias(f"{tier}_hit"))
+        keyed = keyed.withColumn("sought", F.when(key != "", key).otherwise(spread)).join(sought, "sought", "left").drop("sought")
     hit = (F.col("strong_hit") & (F.col("strong_key") != "")) | (F.col("weak_hit") & (F.col("weak_key") != ""))
     return keyed.filter(F.coalesce(hit, F.lit(False))).drop("strong_hit", "weak_hit")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recoup.plans import matching_jobs
+from recoup.plans import matching_jobs, runs
 from tests.conftest import line
 
 TAX = "AAA010101AAA"
@@ -88,3 +88,29 @@ def test_snapshot_choice_and_primary_download(spark, build_tables):
     primary = matching_jobs.primary_snapshot(spark, root).collect()[0]
     assert (primary["primary_request"], primary["primary_years"], primary["missing_years"]) == ("1", [2024, 2025], [2026])
     assert primary["redundant_requests"] == ["001"]
+
+
+def test_quality_flags_count_conflicts_of_own_barcodes_and_wrong_taxes(spark, build_tables):
+    ledger = [
+        line(line_seq=1, cnpj=TAX, invnbr="FN21226", codbarra="7500001"),
+        line(line_seq=2, cnpj=TAX, codbarra="7500002", totfactura=116.0, poriva_edi=0.16, impiva_edi=20.0),
+        line(line_seq=3, cnpj=TAX, codbarra="7500002", totfactura=116.0, poriva_edi=0.16, impiva_edi=16.0),
+        line(line_seq=4, vndnbr="200", cnpj=TAX, codbarra="7500003"),
+    ]
+    conflicting = [invoice(), invoice(valor_unitario="26.50")]
+    root = build_tables(purchase_lines=ledger, invoice_lines=conflicting)
+    found = {row.vendor_id: tuple(row)[1:] for row in matching_jobs.match_quality_flags(spark, root).collect()}
+    # Both rows are unusable by the strong key and by the weak one.
+    assert found == {"100": (3, 4, 1, 0), "200": (1, 0, 0, 0)}
+
+
+def test_match_run_covers_lines_outside_the_plan(spark, build_tables):
+    ledger = [
+        line(line_seq=1, cnpj=TAX, invnbr="FN21226", codbarra="7500001"),
+        line(line_seq=2, cnpj=TAX, invnbr="FN9", codbarra="7500001"),
+        line(line_seq=3, vndnbr="200", cnpj="BBB010101BBB", codbarra="7500001"),
+    ]
+    plan = [{"anio": 2024, "prov": 200, "accion": "Descargar2024"}]
+    root = build_tables(purchase_lines=ledger, invoice_lines=[invoice()], audit_plan=plan)
+    metrics = runs.invoice_match_run(spark, root).select("vendor_id", "lines", "strong_matches", "unmatched", "cells_filled")
+    assert {tuple(row) for row in metrics.collect()} == {("100", 2, 1, 1, 11), ("200", 1, 0, 1, 0)}

@@ -148,3 +148,34 @@ def test_refund_log_and_pending_flags(spark, build_tables):
     flags = {r["receipt_key"]: (r["pending_count"], r["pending_amount"], r["refund_kinds"])
              for r in refund_jobs.pending_refund_flags(spark, root).collect()}
     assert flags == {key("1"): (1, 20.0, "MR8M"), key("2"): (2, 25.0, "KG+MR8M")}
+
+
+def test_claim_totals_add_up_per_vendor(spark, build_tables):
+    lines = [
+        receipt("101", "1", 100.0, seq=1),
+        receipt("101", "2", 60.0, invoice="F-2", seq=2),
+        receipt("102", "1", 0.0, seq=3),
+        receipt("103", "1", 50.0, seq=4),
+    ]
+    payments = [invoice_refund(1, "101", 30.0), invoice_refund(2, "103", 50.0)]
+    found = refund_jobs.claim_totals(spark, build_tables(purchase_lines=lines, payment_movements=payments))
+    totals = {row.vendor_id: (row.claims, row.claimed, row.due, row.gross_variance) for row in found.collect()}
+    assert totals == {"101": (2, 130.0, 200.0, 160.0), "102": (0, 0.0, 0.0, 0.0), "103": (0, 0.0, 0.0, 0.0)}
+
+
+def test_claims_beside_delivered_ones(spark, build_tables):
+    path = "/entregas/101/Validacion_101.xlsx"
+    lines = [receipt("101", str(i), 100.0, invoice=f"F-{i}", seq=i) for i in (1, 2, 3)]
+    delivered = [
+        {"path": path, "proveedor": "101", "folio": folio, "total_pagado": 100.0 + amount, "debio_pagar": 100.0, "diferencia": str(amount)}
+        for folio, amount in ((key("1"), 100.0), (key("2"), 70.0), (key("9"), 40.0))
+    ]
+    catalog = [{"path": path, "vendor_folder": "101", "generated_at": datetime.datetime(2025, 1, 1)}]
+    root = build_tables(purchase_lines=lines, delivered_claims=delivered, run_catalog=catalog)
+    found = {row.receipt_key: tuple(row)[2:] for row in runs.claims_against_delivered(spark, root).collect()}
+    assert found == {
+        key("1"): (100.0, 100.0, 0.0, "same"),
+        key("2"): (70.0, 100.0, 30.0, "changed"),
+        key("3"): (None, 100.0, 100.0, "new"),
+        key("9"): (40.0, None, -40.0, "gone"),
+    }
