@@ -1,14 +1,15 @@
 """Licence notices found by conditional compression.
 
 A block that repeats a notice compresses far better when the notice is given to
-the compressor as a dictionary. Around every cue word, a word-by-word comparison
-confirms the templates that differ in few words, none of which names a licence or
-version. Of these, the one that saves most bytes wins.
+the compressor as a dictionary. Around every cue word, templates are ranked by the
+bytes they save. A word-by-word comparison, best template first, confirms the one that
+differs in few words, none of which names a licence or version.
 """
 
 from __future__ import annotations
 
 import difflib
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -39,11 +40,36 @@ def _gnu(kind: str, version: str) -> dict[str, tuple[str, ...]]:
     spdx = f"{name}-{version if '.' in version else version + '.0'}"
     header = _GNU.format(kind)
     return {
-        f"{spdx}-only": (f"This work is licensed under the GNU {kind}, version {version}.", f"{header}version {version} of the License."),
+        f"{spdx}-only": (
+            f"This work is licensed under the GNU {kind}, version {version}.",
+            f"Licensed under the GNU {kind} v{spdx.removeprefix(name + '-')}.",
+            f"Licensed under the {name}v{version}.",
+            f"Licensed under the {spdx}.",
+            f"{header}version {version} of the License.",
+        ),
         f"{spdx}-or-later": (header + _LATER.format(version),),
     }
 
 
+# Creative Commons licences by their short names.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _commons(kind: str, version: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {kind} {version}.",
+        f"Creative Commons {_COMMONS[kind]} {version} International License.",
+        f"License: https://creativecommons.org/licenses/{kind.lower()}/{version}/",
+    )
+
+
 # Wordings by which texts name or state their licence, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": (
@@ -54,6 +80,7 @@ NOTICES = {
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "MIT licensed.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
@@ -71,16 +98,20 @@ NOTICES = {
     ),
     "BSD-3-Clause": (
         "Released under the 3-Clause BSD License.",
+        "Released under the BSD 3-Clause License.",
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
-    "BSD-2-Clause": ("Released under the 2-Clause BSD License.", _BSD),
+    "BSD-2-Clause": ("Released under the 2-Clause BSD License.", "Released under the BSD 2-Clause License.", _BSD),
     "ISC": (
         "Released under the ISC License.",
         f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "0BSD": (f"{_ISC}.",),
-    **{f"CC-{kind}-4.0": (f"Licensed under CC {kind} 4.0.",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    **{f"CC-{kind}-{version}": _commons(kind, version) for kind in _COMMONS for version in ("3.0", "4.0")},
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "EPL-2.0": ("Made available under the terms of the Eclipse Public License 2.0.", "Licensed under the Eclipse Public License, version 2.0."),
+    "EUPL-1.2": ("Licensed under the EUPL, Version 1.2.", "Licensed under the European Union Public Licence, version 1.2."),
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
@@ -91,7 +122,7 @@ _IDENTIFIER = re.compile(r"[ \t(]*(?:(?:AND|OR)[ \t(]+)?([A-Za-z0-9](?:[A-Za-z0-
 _OR_LATER = re.compile(r"(?i)\W*(?:of\W+the\W+licen[cs]e\W+)?or\W+(?:\w+\W+){0,4}?later\b")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _NAME = re.compile(
-    r"\d|^(?:apache|mit|gnu|gpl|lgpl|agpl|general|lesser|library|affero|mozilla|mpl|bsd|isc|cc0?|by|by-.*|eclipse|boost|artistic|zlib|creative|commons)$"
+    r"\d|^(?:apache|mit|gnu|gpl|lgpl|agpl|general|lesser|library|affero|mozilla|mpl|bsd|isc|cc0?|by|by-.*|eclipse|boost|artistic|zlib|creative|commons|eupl|european|attribution.*)$"
 )
 _BEFORE = 30  # words of a notice before its cue, at most
 _BEFORE_CHARS = 600
@@ -104,6 +135,7 @@ class Template:
         import zstandard
 
         given = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        given.precompute_compress(level=3)
         self.name, self.compressor = name, zstandard.ZstdCompressor(level=3, dict_data=given)
         spans = [m.span() for m in _WORD.finditer(wording)]
         self.words = [wording[a:b].lower() for a, b in spans]
@@ -111,7 +143,7 @@ class Template:
         cues = [next(i for i, (_, stop) in enumerate(spans) if stop > cue.start()) for cue in _CUE.finditer(wording)]
         self.cues = sorted(set(cues))[:2]  # the second is met first where the first is worded otherwise
         self.named = any(map(_NAME.search, self.words))
-        self.spare = max(1, len(self.words) // 10)  # words that may differ
+        self.spare = max(int(len(self.words) > 3), len(self.words) // 10)  # words that may differ
 
     def place(self, words: list[str], cue: int) -> tuple[int, int] | None:
         """First and last word of the notice whose cue is at ``cue``, if it is there."""
@@ -166,15 +198,14 @@ class LicenceScanner:
         if at is None:
             return None
         words = [text[a:b].lower() for a, b in spans]
-        placed = [(t, place) for t in self.templates if (place := t.place(words, at))]
-        if not placed:
-            return None
         block = text[spans[0][0] : spans[-1][1]].encode()
         alone = len(self.plain.compress(block))
-        ranked = [(alone - len(t.compressor.compress(block)), t, place) for t, place in placed]
-        saved, template, (first, last) = max(ranked, key=lambda one: one[0])
-        if saved <= 0:
+        ranked = sorted(((alone - len(t.compressor.compress(block)), t) for t in self.templates), key=lambda one: -one[0])
+        helpful = itertools.takewhile(lambda one: one[0] > 0, ranked)
+        confirmed = next(((saved, t, place) for saved, t in helpful if (place := t.place(words, at))), None)
+        if confirmed is None:
             return None
+        saved, template, (first, last) = confirmed
         name, end = template.name, spans[last][1]
         if name.endswith("-only") and (later := _OR_LATER.match(text, end)):
             name, end = name.removesuffix("only") + "or-later", later.end()

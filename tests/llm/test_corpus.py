@@ -286,6 +286,35 @@ def test_license_texts_headers_and_changed_wordings():
     assert {text: [n["license"] for n in scanner.scan(text)] for text in cases} == cases
 
 
+def test_common_names_of_licenses():
+    cases = {
+        "Shared under the Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 International License": "CC-BY-SA-3.0",
+        "Photos are licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "License: https://creativecommons.org/licenses/by-nc/4.0/": "CC-BY-NC-4.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "Licensed under the EUPL, Version 1.2": "EUPL-1.2",
+        "licensed under the Eclipse Public License, version 2.0": "EPL-2.0",
+        "This tool is licensed under GPLv3.": "GPL-3.0-only",
+        "It is licensed under the GPL-3.0 or later": "GPL-3.0-or-later",
+        "The code is MIT licensed.": "MIT",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0-only",
+        "MIT researchers licensed the patent to a firm.": None,
+        "Drivers need a license with an attribution of points.": None,
+    }
+    scanner = licenses.LicenceScanner()
+    assert {text: next((n["license"] for n in scanner.scan(text)), None) for text in cases} == cases
+
+
+def test_wording_is_compared_in_order_of_compression_only(monkeypatch):
+    tried = []
+    place = licenses.Template.place
+    monkeypatch.setattr(licenses.Template, "place", lambda self, *where: tried.append(self.name) or place(self, *where))
+    assert [n["license"] for n in licenses.LicenceScanner().scan(licenses.NOTICES["ISC"][1])] == ["ISC"]
+    assert tried[0] == "ISC" and len(tried) <= 3
+
+
 def test_every_license_notice_of_a_line_is_found():
     scanner = licenses.LicenceScanner()
     two = "Licensed under the MIT License. Licensed under CC BY 4.0."
