@@ -2,8 +2,9 @@
 
 Every document gets a hash as its random place in its source. The hash range is
 cut into equal ranges, which hold about equally many documents. Sums per range
-give each range its start, and a running sum inside the range gives each
-document its exact place in words. No task ever sorts a whole source.
+give each range its start. Only the range in which a source reaches its target needs a
+running sum, which gives each document there its exact place in words. No task ever
+sorts a whole source, and texts outside these few ranges are never moved.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoup.llm.columns import word_count, words
+from recoup.llm.store import written
 
 RANGE_BITS = 12  # 4,096 ranges per source
 
@@ -75,11 +77,11 @@ def mix_plan(
     rows = documents.select(
         F.struct("*").alias("doc"),
         F.col(source).alias("source"),
-        word_count(F.col(text)).alias("size"),
         place.alias("place"),
         F.shiftright(place, 63 - RANGE_BITS).alias("range"),
     )
-    ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
+    size = word_count(F.col("doc")[text])
+    ranges = written(rows.groupBy("source", "range").agg(F.sum(size).alias("range_size")), "source-ranges")
     targets = source_targets(
         ranges.groupBy("source").agg(F.sum("range_size").alias("source_size")), weights, share, repeat
     )
@@ -87,18 +89,26 @@ def mix_plan(
     starts = ranges.select(
         F.col("source").alias("of"),
         F.col("range").alias("at"),
+        "range_size",
         F.coalesce(F.sum("range_size").over(earlier), F.lit(0)).alias("start"),
     )
-    starts = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
-    within = Window.partitionBy("source", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
-        starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at"))
-    )
     budget = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - passes * F.col("source_size") - F.col("start") - F.col("ahead")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("doc", "size", "source_size", "target", (passes * F.col("size") + part).alias("taken"))
+    starts = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source").withColumn("passes", passes)
+    starts = starts.withColumn("rest", budget - F.col("passes") * F.col("source_size") - F.col("start"))
+    # Written, so that the planner knows that it is small and leaves the texts where they are.
+    starts = written(starts, "range-starts")
+    cut = (F.col("rest") > 0) & (F.col("rest") < F.col("range_size"))
+
+    def placed(where: Column) -> DataFrame:
+        found = rows.join(starts.filter(where), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
+        return found.withColumn("size", size)
+
+    within = Window.partitionBy("source", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = placed(cut).withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    both = placed(~cut).withColumn("ahead", F.lit(0)).unionByName(ordered)
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("ahead")))
+    return both.select("doc", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken"))
 
 
 def _leading_words(text: Column, count: Column) -> Column:

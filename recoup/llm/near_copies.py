@@ -4,8 +4,10 @@ Sets are joined by signatures that every pair above the threshold must share.
 Two sets whose symmetric difference has at most d elements, dealt by hash into
 d + g buckets, agree on at least g buckets. Light sets enumerate all subsets of
 two agreeing buckets (g = 2): few, large and selective. For heavy sets these are
-too many, so their single buckets (g = 1) become keys of inverted lists, which are
-scanned. The boundary between light and heavy is where the estimated costs cross.
+too many, so their single buckets become keys of inverted lists, which are scanned. Texts of
+one kind have some buckets in common without being alike, and such lists grow with the
+corpus. So heavy sets agree on g > 1 buckets, and each leaves out its g - 1 most common
+ones. The boundary between light and heavy is where the estimated costs cross.
 
 Lists are not expanded into pairs. Each list has a hub, its best-connected set, and the
 neighbours of a hub are compared with one another in blocks. They are compared by
@@ -35,6 +37,7 @@ from recoup.llm.words import mixed, window_hashes, word_hashes
 
 SHINGLE = 4
 SIMILAR = 85  # percent
+_SPARE = 4  # heavy sets have one more bucket for so many in which similar ones may differ
 _BLOCK = 2000  # neighbours of a hub on either side of a comparison
 _TRIED = (4, 64)  # nearest sets that each set tries in the first rounds
 _PLACE = 127  # bits of a signature that tell its size class
@@ -62,6 +65,11 @@ class Likeness:
         """The most elements in which a pair may differ, if its larger set is of the class."""
         return 2 * (self.classes[1:] - 1) * (100 - self.similar) // (100 + self.similar)
 
+    @cached_property
+    def spare(self) -> np.ndarray:
+        """Buckets, by class, in which heavy sets agree beyond the one that they must share."""
+        return self.difference // _SPARE
+
     def holds(self, size_a, size_b, difference):
         """Whether sets of these sizes that differ in so many elements are similar."""
         return difference * (100 + self.similar) <= (size_a + size_b) * (100 - self.similar)
@@ -112,7 +120,7 @@ def signatures(shingles: np.ndarray, light: int, likeness: Likeness) -> np.ndarr
     tell the size class."""
     found = [np.empty(0, np.uint64)]
     for place in size_classes(len(shingles), likeness):
-        needed = int(likeness.difference[place]) + (2 if place < light else 1)
+        needed = int(likeness.difference[place]) + (2 if place < light else 1 + int(likeness.spare[place]))
         buckets = needed + needed // 25
         sums = np.zeros(buckets, np.uint64)
         np.add.at(sums, (shingles % np.uint64(buckets)).astype(np.int64), mixed(shingles))
@@ -319,6 +327,15 @@ def near_copy_groups(
         "signatures",
     )
 
+    # Similar heavy sets share more signatures than each leaves out here, so they still share
+    # one: in an order common to all sets, the first of those that they share.
+    spare = F.array(*[F.lit(0 if at < light else int(most)) for at, most in enumerate(likeness.spare)])
+    counts = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    place = F.col("signature").bitwiseAND(_PLACE).cast("int")
+    common = Window.partitionBy("set_key", place).orderBy(F.desc("n"), "signature")
+    ranked = shared.join(counts, "signature").withColumn("rank", F.row_number().over(common))
+    shared = written(ranked.filter(F.col("rank") > F.get(spare, place)).select("signature", "set_key"), "rare-signatures")
+
     # The hub of a signature is the set that meets most others under all of its own.
     counts = shared.groupBy("signature").agg(F.count("*").alias("n"))
     degrees = shared.join(counts, "signature").groupBy("set_key").agg(F.sum("n").alias("degree"))

@@ -101,6 +101,12 @@ def test_mix_reaches_its_targets(documents):
     assert mixing.mixed_documents(plan).agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == taken
 
 
+def test_a_mix_orders_only_texts_near_the_target(documents):
+    """Texts must not be moved to find out that they are taken whole or not at all."""
+    plan = mixing.mix_plan(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Union") == 1 and plan.split("Union")[1].count("Window") == 1
+
+
 def test_the_mixed_corpus_has_only_whole_documents(spark):
     texts = [(i, f"title {i}\n\n" + "a  line\n" * (5 + i), f"s{i % 3}") for i in range(30)]
     table = spark.createDataFrame(texts, "doc_id long, text string, source string")
@@ -240,6 +246,16 @@ def test_sketches_never_part_similar_sets(similar):
         assert set(near_copies.signatures(one, 0, likeness)) & set(near_copies.signatures(other, 0, likeness))
 
 
+def test_similar_heavy_sets_share_more_signatures_than_they_leave_out():
+    likeness, draw = near_copies.Likeness(5, 80), np.random.default_rng(3)
+    for size in (50, 99, 400, 3000):
+        one = np.unique(draw.integers(0, 1 << 62, size, np.uint64))
+        other = np.concatenate((one[size // 9 :], draw.integers(0, 1 << 62, size // 9, np.uint64)))
+        shared = set(near_copies.signatures(one, 0, likeness)) & set(near_copies.signatures(other, 0, likeness))
+        place = max(set(near_copies.size_classes(len(one), likeness)) & set(near_copies.size_classes(len(other), likeness)))
+        assert len([s for s in shared if s & near_copies._PLACE == place]) > likeness.spare[place] > 0
+
+
 def test_light_sets_meet_in_subsets_when_there_are_many():
     assert near_copies.light_classes({0: 10}) <= near_copies.light_classes({i: 10**9 for i in range(20)})
 
