@@ -29,6 +29,7 @@ from recoup.llm.store import written
 _SLICE_CHARS = 1_000_000  # texts aligned at a time
 _CACHED_PIECES = 600_000
 _TOGETHER = 500
+_FREQUENT = 250_000  # the most id pairs that every task holds
 _ALIGNED = (
     "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "links array<struct<a: int, b: int, n: long>>"
@@ -271,9 +272,16 @@ def align_tokenizers(documents: DataFrame, byte_level: str, pieces: str, text: s
     partial = rows.select("links").mapInArrow(_pair_counts, "a int, b int, n long")
     counts = partial.groupBy("a", "b").agg(F.sum("n").alias("count"))
     most = counts.groupBy("a").agg(F.max("count").alias("most"))
-    # Written, so that the planner knows the size before it chooses how to join the links.
     pairs = written(counts.join(most, "a").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best")), "id-pairs")
-    sums = rows.select("row", F.inline("links")).join(pairs, ["a", "b"]).groupBy("row").agg(
+    # Few pairs make up most links. Those with at least this share of all counts can't be
+    # more than _FREQUENT, whatever the corpus, so only links of rare pairs are moved.
+    least = (pairs.agg(F.sum("count")).first()[0] or 0) / _FREQUENT
+    frequent, rare = F.broadcast(pairs.filter(F.col("count") >= least)), pairs.filter(F.col("count") < least)
+    links = rows.select("row", F.inline("links"))
+    counted = links.join(frequent, ["a", "b"]).unionByName(
+        links.join(frequent, ["a", "b"], "left_anti").join(rare.hint("merge"), ["a", "b"])
+    )
+    sums = counted.groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum")
     )
     told = rows.join(sums, "row", "left").select(

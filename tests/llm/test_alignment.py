@@ -72,6 +72,14 @@ def test_alignment_equals_a_plain_version(spark, broadcast):
     assert any(row.n_links > row.n_a for row in found) and sum(not row.n_a for row in found) == 3
 
 
+@pytest.mark.parametrize("most", [1, 60])
+def test_links_of_rare_pairs_count_like_those_of_frequent_ones(spark, monkeypatch, most):
+    monkeypatch.setattr(alignment, "_FREQUENT", most)
+    table = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    found = alignment.align_tokenizers(table, *alignment.tokenizer_files())[0].select(*COLUMNS).collect()
+    assert Counter(map(tuple, found)) == Counter((i, *row) for i, row in enumerate(_plain(TEXTS)))
+
+
 def test_pieces_are_encoded_as_whole_texts_are():
     """Cutting texts at single spaces changes no id, whatever stands beside them."""
     aligner = alignment.Aligner(*alignment.tokenizer_files())
