@@ -11,6 +11,7 @@ import pyarrow as pa
 from recoup.operators import matching
 from recoup.plans import runs
 from recoup.sources import lake as lake_io
+from recoup.sources import whole_files
 from recoup.sources.tables import new_run_dir, read_purchases
 
 
@@ -119,3 +120,12 @@ def test_consolidated_extracts_have_the_records_of_the_lake(spark, data_root):
     columns = ("zip_name", "csv_name", "folio", "uuid", "importe_impuesto")
     found = runs.extract_consolidation(spark, root)
     assert sorted(map(str, found.select(*columns).collect())) == sorted(map(str, lines.select(*columns).collect())) != []
+
+
+def test_files_reach_tasks_in_pieces_and_come_out_whole(spark, monkeypatch):
+    monkeypatch.setattr(whole_files, "PIECE", 4)
+    files = [("a", b"12345678"), ("a", b"123456789"), ("b", b""), ("c", None), (None, b"x")]
+    pieces = whole_files.in_pieces(spark.createDataFrame(files, "path string, content binary").coalesce(1)).toArrow()
+    assert max(len(piece) for piece in pieces["content"].to_pylist()) == 4
+    found = [(path, file.read()) for path, file in whole_files.whole_files(pieces.to_batches(max_chunksize=2))]
+    assert found == [(path, content or b"") for path, content in files]
