@@ -129,3 +129,12 @@ def test_files_reach_tasks_in_pieces_and_come_out_whole(spark, monkeypatch):
     assert max(len(piece) for piece in pieces["content"].to_pylist()) == 4
     found = [(path, file.read()) for path, file in whole_files.whole_files(pieces.to_batches(max_chunksize=2))]
     assert found == [(path, content or b"") for path, content in files]
+
+
+def test_an_archive_of_many_pieces_reads_like_a_small_one(spark, monkeypatch):
+    monkeypatch.setattr(whole_files, "PIECE", 50)
+    lines = "Serie,Folio\n" + "".join(f"A,{i}\n" for i in range(40))
+    archives = archives_of(spark, **{"7_AAA_1": zipped({"2024.csv": lines}), "8_BBB_1": b"PK no archive, made up for this test" * 9})
+    rows = lake_io.read_archives(archives).select("request_id", "folio", "problem").collect()
+    assert sorted(row.folio for row in rows if row.request_id == "7") == sorted(map(str, range(40)))
+    assert [row.problem for row in rows if row.request_id == "8"] == [lake_io.UNREADABLE]
