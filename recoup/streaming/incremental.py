@@ -120,13 +120,21 @@ def changed_receipts(lines: DataFrame, root: str, before: dict, after: dict, tol
     return both.filter(~F.coalesce(still[0] & still[1], F.lit(False))).select("vendor_id", "receipt_key", *names)
 
 
+def index_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame) -> DataFrame:
+    """The entries of the invoice index that lines of each year look for, with ``period``.
+    Together they are hardly more than the ledger's own keys, however many years it has."""
+    keyed = matching.ledger_with_tax_ids(lines.withColumn("period", year_period()), taxes)
+    keys = F.array_compact(F.array(*[matching.index_key(key, tier) for tier, key in matching.TIERS]))
+    return index.join(keyed.select("period", F.explode(keys).alias("key")).distinct(), "key")
+
+
 def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root: str, periods=None) -> None:
     """Matches and audits a large ledger year by year, each year committed on its own.
 
     Per year the matched lines and the receipt totals are written under ``root``;
     years already committed there are skipped, so a stopped run goes on where it
     stopped. ``periods`` limits the run to some years. ``index`` is the invoice
-    index and ``taxes`` the vendors' tax IDs, the same for every year."""
+    index as by ``index_by_period`` and ``taxes`` the vendors' tax IDs, the same for every year."""
     spark = lines.sparkSession
     staged = lines.withColumn("period", year_period())
     done = commits.valid_versions(spark, root)
@@ -134,7 +142,8 @@ def audit_by_period(lines: DataFrame, index: DataFrame, taxes: DataFrame, root:
         if row.period in done or (periods is not None and row.period not in periods):
             continue
         part = staged.filter(F.col("period") == row.period)
-        matched = matching.fill_blanks(matching.match_invoices(matching.ledger_with_tax_ids(part, taxes), index))
+        sought = index.filter(F.col("period") == row.period)
+        matched = matching.fill_blanks(matching.match_invoices(matching.ledger_with_tax_ids(part, taxes), sought))
         path = os.path.join(root, MATCHED_LEDGER, f"period={row.period}")
         matched.select(*lines.columns).write.mode("overwrite").parquet(path)
         write_partials(spark.read.schema(lines.schema).parquet(path), root, row.period)
