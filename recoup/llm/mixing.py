@@ -96,19 +96,19 @@ def mix_plan(
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     starts = starts.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source").withColumn("passes", passes)
     starts = starts.withColumn("rest", budget - F.col("passes") * F.col("source_size") - F.col("start"))
-    # Written, so that the planner knows that it is small and leaves the texts where they are.
-    starts = written(starts, "range-starts")
-    cut = (F.col("rest") > 0) & (F.col("rest") < F.col("range_size"))
-
-    def placed(where: Column) -> DataFrame:
-        found = rows.join(starts.filter(where), F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")))
-        return found.withColumn("size", size)
-
-    within = Window.partitionBy("source", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = placed(cut).withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    both = placed(~cut).withColumn("ahead", F.lit(0)).unionByName(ordered)
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("ahead")))
-    return both.select("doc", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken"))
+    last = F.when((F.col("rest") > 0) & (F.col("rest") <= F.col("range_size")), F.struct("at", "rest"))
+    ends = starts.groupBy("of", "source_size", "target", "passes").agg(F.max(last).alias("last"))
+    # One row per source, written so that the planner knows that it is small and leaves the texts where they are.
+    ends = written(
+        ends.select("of", "source_size", "target", "passes", F.coalesce("last.at", F.lit(-1)).alias("last"), "last.rest"), "source-ends"
+    )
+    placed = rows.join(ends, F.col("source").eqNullSafe(F.col("of"))).withColumn("size", size)
+    within = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.sum("size").over(within), F.lit(0))
+    ordered = placed.filter("range = last").withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - ahead)))
+    others = placed.filter("range != last").withColumn("part", F.when(F.col("range") < F.col("last"), F.col("size")).otherwise(0))
+    taken = (F.col("passes") * F.col("size") + F.col("part")).alias("taken")
+    return others.unionByName(ordered).select("doc", "size", "source_size", "target", taken)
 
 
 def _leading_words(text: Column, count: Column) -> Column:

@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoup.llm.columns import WHITE_SPACE
 from recoup.llm.components import components
 from recoup.llm.store import written
 from recoup.llm.words import mixed, window_hashes, word_hashes
@@ -299,7 +300,7 @@ def _maybe_in(rows: DataFrame, key: str) -> Column:
 
 
 def near_copy_groups(
-    documents: DataFrame, text: str = "text", columns: tuple[str, ...] = ("*",), shingle: int = SHINGLE, similar: int = SIMILAR
+    documents: DataFrame, text: str = "text", columns: tuple[str | Column, ...] = ("*",), shingle: int = SHINGLE, similar: int = SIMILAR
 ) -> DataFrame:
     """The group of near copies of each row of ``documents``: ``doc`` (the row's
     ``columns``), ``n_shingles`` and ``group``, equal for rows linked directly or through
@@ -406,9 +407,13 @@ def without_near_copies(
     documents: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = SHINGLE, similar: int = SIMILAR
 ) -> DataFrame:
     """One row of each group: that with the smallest id, of several such any one with
-    the smallest text fingerprint. Rows without words are kept."""
-    rows = near_copy_groups(documents, text, shingle=shingle, similar=similar)
-    alone = rows.filter("group is null").select("doc.*")
-    order = F.struct(F.col("doc")[key].isNull(), F.col("doc")[key], F.xxhash64(F.col("doc")[text]))
-    kept = rows.filter("group is not null").groupBy("group").agg(F.min_by("doc", order).alias("doc"))
-    return alone.unionByName(kept.select("doc.*"))
+    the smallest text fingerprint. Rows without words are kept. Groups choose by ids and
+    fingerprints alone, so that only then, and once, whole rows are moved."""
+    own = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.xxhash64(text).alias("print"))
+    rows = near_copy_groups(documents, text, (own.alias("own"),), shingle, similar)
+    chosen = rows.filter("group is not null").groupBy("group").agg(F.min("doc.own").alias("own"))
+    chosen = written(chosen.select("own.id", "own.print"), "chosen-rows")
+    alone = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE_SPACE)) == ""
+    told = documents.filter(~alone).select(F.struct("*").alias("doc"), F.xxhash64(text).alias("print"))
+    kept = told.join(chosen, "print").filter(F.col("doc")[key].eqNullSafe(F.col("id"))).dropDuplicates(["print"])
+    return documents.filter(alone).unionByName(kept.select("doc.*"))

@@ -107,6 +107,18 @@ def test_a_mix_orders_only_texts_near_the_target(documents):
     assert plan.count("Union") == 1 and plan.split("Union")[1].count("Window") == 1
 
 
+def test_a_mix_leaves_texts_in_place_however_many_there_are(spark):
+    table = spark.range(6_000).selectExpr("id as doc_id", "concat('some words ', id) as text", "concat('s', id % 3) as source")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "20000")
+    try:
+        plan = mixing.mix_plan(table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+
+
 def test_the_mixed_corpus_has_only_whole_documents(spark):
     texts = [(i, f"title {i}\n\n" + "a  line\n" * (5 + i), f"s{i % 3}") for i in range(30)]
     table = spark.createDataFrame(texts, "doc_id long, text string, source string")
