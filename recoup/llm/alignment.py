@@ -5,8 +5,8 @@ Every token of one side is linked with every token of the other side of its grou
 How many documents hold a pair of ids linked tells which ids stand for each other.
 
 Tasks work on Arrow columns: ids are flattened with the index of their document, byte
-lengths are summed up within each document, and a hash join on (document, end) finds
-the common ends. Pairs are counted per batch and the partial counts merged by Spark.
+lengths are summed up over all texts of a slice, and marks on the bytes where one side's
+tokens end find the common ends. Pairs are counted per batch and the partial counts merged by Spark.
 """
 
 from __future__ import annotations
@@ -70,11 +70,15 @@ class _Side:
     def __init__(self):
         self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def add(self, found: list[list[int]]) -> None:
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int32, int(lengths.sum()))))
+    def add(self, pieces: int, found: list[tuple[list[int], np.ndarray, list[int]]]) -> None:
+        """Adds so many pieces. Each entry of ``found`` has places of some, up to which id each goes, and their ids."""
+        starts, lengths, held = np.zeros(pieces, np.int64), np.zeros(pieces, np.int64), len(self.ids)
+        for places, ends, ids in found:
+            before = np.concatenate(([0], ends[:-1]))
+            starts[places], lengths[places] = held + before, ends - before
+            held += len(ids)
+        self.starts, self.lengths = np.concatenate((self.starts, starts)), np.concatenate((self.lengths, lengths))
+        self.ids = np.concatenate((self.ids, *[np.array(ids, np.int32) for _, _, ids in found]))
 
     def of(self, places: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Ids of texts whose pieces stand in a row in ``places``, each text's up to its end."""
@@ -105,7 +109,8 @@ class Aligner:
         self.tokens = byte_level_tokens(self.tokenizer), piece_tokens(self.model)
         self.lengths = [pa.array([len(token) for token in side], pa.int64()) for side in self.tokens]
         # How an id is written: inside its side of a group, and at that side's end.
-        self.written = [f"{place}{end}" for side, last in zip(self.tokens, "|;") for place in range(len(side)) for end in (",", last)]
+        told = [f"{place}{end}" for side, last in zip(self.tokens, "|;") for place in range(len(side)) for end in (",", last)]
+        self.written = pa.array(told, pa.large_binary())
         self._forget()
 
     def _forget(self) -> None:
@@ -120,26 +125,23 @@ class Aligner:
 
     def _learn(self, fresh: list[str]) -> None:
         """Encodes new pieces, many in one text. The byte lengths of the tokens tell where each piece ends."""
-        bodies = [f" {piece}".encode() for piece in fresh]
+        sizes = np.fromiter((len(piece.encode()) + 1 for piece in fresh), np.int64, len(fresh))
         exact = np.ones(len(fresh), bool)
         plain = [place for place, piece in enumerate(fresh) if piece and piece == piece.strip()]
         groups = [plain[first : first + _TOGETHER] for first in range(0, len(plain), _TOGETHER)]
+        together = [" ".join([fresh[place] for place in group]) for group in groups]
         alone = sorted(set(range(len(fresh))).difference(plain))
         for side, (tokens, lengths) in enumerate(zip(self.tokens, self.lengths)):
-            found: list = [None] * len(fresh)
-            rest = list(alone)
-            for group, ids in zip(groups, self._encoded(side, [" ".join([fresh[place] for place in group]) for group in groups])):
-                if b"".join([tokens[i] for i in ids]) != b"".join([bodies[place] for place in group]):
+            found, rest, lengths = [], list(alone), lengths.to_numpy()
+            for group, text, ids in zip(groups, together, self._encoded(side, together)):
+                if b"".join(map(tokens.__getitem__, ids)) == f" {text}".encode():
+                    found.append((group, np.searchsorted(np.cumsum(lengths[ids]), np.cumsum(sizes[group]), "right"), ids))
+                else:
                     rest += group
-                    continue
-                ends = np.cumsum([len(bodies[place]) for place in group])
-                cuts = np.searchsorted(np.cumsum(lengths.to_numpy()[ids]), ends, "right").tolist()
-                for place, first, last in zip(group, [0, *cuts], cuts):
-                    found[place] = ids[first:last]
             for place, ids in zip(rest, self._encoded(side, [fresh[place] for place in rest])):
-                found[place] = ids
-                exact[place] &= b"".join([tokens[i] for i in ids]) == bodies[place]
-            self.sides[side].add(found)
+                found.append(([place], np.array([len(ids)]), ids))
+                exact[place] &= b"".join(map(tokens.__getitem__, ids)) == f" {fresh[place]}".encode()
+            self.sides[side].add(len(fresh), found)
         self.exact = np.concatenate((self.exact, exact))
 
     def ids(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
@@ -156,65 +158,70 @@ class Aligner:
         ends = np.cumsum(np.where(whole, counts, 0))
         return tuple(side.of(places[whole[document]], ends) for side in self.sides)
 
-    def _flat(self, ids: pa.Array, lengths: pa.Array) -> pa.Table:
-        """One row per token: its document, where it ends there, its place and its id."""
-        document, flat = pc.list_parent_indices(ids), pc.list_flatten(ids)
-        ends = np.concatenate(([0], pc.cumulative_sum(pc.take(lengths, flat)).to_numpy()))
-        before = ends[ids.offsets.to_numpy()[:-1]]
-        return pa.table({
-            "document": document, "end": ends[1:] - before[document.to_numpy()], "place": np.arange(len(flat)), "id": flat,
-        })
-
     def align(self, texts: list[str | None]) -> pa.Table:
         """Counts, digest and links of each text, by the columns after ``doc_id``."""
         ids = self.ids(texts)
-        a, b = (self._flat(side, lengths) for side, lengths in zip(ids, self.lengths))
-        common = a.select(["document", "end", "place"]).join(
-            b.select(["document", "end", "place"]), ["document", "end"], join_type="inner", right_suffix="_b", use_threads=False
-        ).sort_by("place")
-        ends = common["place"].to_numpy() + 1, common["place_b"].to_numpy() + 1  # tokens up to each common end
+        a, b = (side.flatten().to_numpy() for side in ids)
+        # Both sides give back the same texts, so bytes are counted over all of them.
+        last = [np.cumsum(lengths.to_numpy()[side]) for side, lengths in zip((a, b), self.lengths)]
+        ends = self._common(*last)
+        document = pc.list_parent_indices(ids[0]).to_numpy()[ends[0] - 1]
         sizes = [np.diff(side, prepend=0) for side in ends]
         groups = [np.repeat(np.arange(len(side)), side) for side in sizes]
-        n_groups = np.bincount(common["document"].to_numpy(), minlength=len(texts))
-        n_links = np.bincount(common["document"].to_numpy(), sizes[0] * sizes[1], len(texts)).astype(np.int64)
+        n_groups = np.bincount(document, minlength=len(texts))
+        n_links = np.bincount(document, sizes[0] * sizes[1], len(texts)).astype(np.int64)
         counts = [np.diff(side.offsets.to_numpy()).astype(np.int64) for side in ids]
         return pa.table({
             "n_a": counts[0], "n_b": counts[1], "n_groups": n_groups, "n_links": n_links,
             "groups_sha256": self._digests(a, b, ends, groups, counts[0] + counts[1]),
-            "links": self._links(common["document"].to_numpy(), a, b, sizes, groups, len(texts)),
+            "links": self._links(document, a, b, sizes, groups, len(texts)),
         })
 
-    def _digests(self, a: pa.Table, b: pa.Table, ends, groups, tokens: np.ndarray) -> list[str]:
+    @staticmethod
+    def _common(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens each side has up to each byte where tokens of both end."""
+        found = []
+        for own, other in ((a, b), (b, a)):
+            marks = np.zeros(int(other[-1]) + 1 if len(other) else 1, bool)
+            marks[other] = True
+            found.append(np.flatnonzero(marks[own]) + 1)
+        return tuple(found)
+
+    def _digests(self, a: np.ndarray, b: np.ndarray, ends, groups, tokens: np.ndarray) -> list[str]:
         """Digest of each text's groups, written as ``a1,a2|b1;a3|b2``."""
-        order = np.empty(a.num_rows + b.num_rows, np.int64)
-        in_a, in_b = np.arange(a.num_rows), np.arange(b.num_rows)
+        order = np.empty(len(a) + len(b), np.int64)
+        in_a, in_b = np.arange(len(a)), np.arange(len(b))
         before = np.concatenate(([0], ends[1]))
-        order[in_a + before[groups[0]]] = 2 * a["id"].to_numpy() + (in_a + 1 == ends[0][groups[0]])
-        order[in_b + ends[0][groups[1]]] = 2 * (len(self.tokens[0]) + b["id"].to_numpy()) + (in_b + 1 == ends[1][groups[1]])
-        parts, last, digests = [self.written[code] for code in order.tolist()], 0, []
-        for count in tokens.tolist():
-            told = "".join(parts[last : last + count])[:-1]
-            digests.append(hashlib.sha256(told.encode()).hexdigest() if told else "")
-            last += count
-        return digests
+        order[in_a + before[groups[0]]] = 2 * a.astype(np.int64) + (in_a + 1 == ends[0][groups[0]])
+        order[in_b + ends[0][groups[1]]] = 2 * (len(self.tokens[0]) + b.astype(np.int64)) + (in_b + 1 == ends[1][groups[1]])
+        told = self.written.take(pa.array(order))
+        _, starts, letters = told.buffers()
+        cuts = np.frombuffer(starts, np.int64)[np.concatenate(([0], np.cumsum(tokens)))].tolist()
+        letters = memoryview(letters or b"")
+        return [hashlib.sha256(letters[first : end - 1]).hexdigest() if end > first else "" for first, end in zip(cuts, cuts[1:])]
 
     @staticmethod
-    def _links(document: np.ndarray, a: pa.Table, b: pa.Table, sizes, groups, texts: int) -> pa.Array:
+    def _links(document: np.ndarray, a: np.ndarray, b: np.ndarray, sizes, groups, texts: int) -> pa.Array:
         """Distinct id pairs of each text with their number of links. Groups of one token
         on both sides are pairs as they are. In others equal ids are counted first, so a
         long stretch without common ends costs its distinct ids, not its pairs of tokens."""
         single = (sizes[0] == 1) & (sizes[1] == 1)
-        alone = [side["id"].to_numpy()[single[group]] for side, group in zip((a, b), groups)]
+        alone = [side[single[group]] for side, group in zip((a, b), groups)]
         pairs = [pa.table({"document": document[single], "a": alone[0], "b": alone[1], "n": np.ones(single.sum(), np.int64)})]
         if not single.all():
             rest = [
-                pa.table({"group": group[~single[group]], name: side["id"].to_numpy()[~single[group]]})
-                .group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+                pa.table({"group": group[~single[group]], name: side[~single[group]]})
+                .group_by(["group", name], use_threads=False).aggregate([([], "count_all")]).sort_by("group")
                 for name, side, group in zip("ab", (a, b), groups)
             ]
-            both = rest[0].join(rest[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
-            n = pc.multiply(both["count_all"], both["count_all_b"])
-            pairs.append(pa.table({"document": document[both["group"].to_numpy()], "a": both["a"], "b": both["b"], "n": n}))
+            # Each id of one side meets all of the other side's ids of its group.
+            group, other = (side["group"].to_numpy() for side in rest)
+            first = np.searchsorted(other, group)
+            meets = np.searchsorted(other, group, "right") - first
+            one = np.repeat(np.arange(len(group)), meets)
+            two = np.arange(len(one)) + np.repeat(first - np.cumsum(meets) + meets, meets)
+            n = rest[0]["count_all"].to_numpy()[one] * rest[1]["count_all"].to_numpy()[two]
+            pairs.append(pa.table({"document": document[group[one]], "a": rest[0]["a"].to_numpy()[one], "b": rest[1]["b"].to_numpy()[two], "n": n}))
         found = pa.concat_tables(pairs).group_by(["document", "a", "b"], use_threads=False).aggregate([("n", "sum")]).sort_by("document")
         offsets = np.searchsorted(found["document"].to_numpy(), np.arange(texts + 1)).astype(np.int32)
         columns = [found[name].combine_chunks() for name in ("a", "b", "n_sum")]
