@@ -34,6 +34,13 @@ def test_chunked_audit_equals_one_pass(spark, data_root):
     assert found and found == rows(one_pass, *cols)
 
 
+def test_matched_audit_keeps_only_what_claims_are_made_from(spark, data_root):
+    result = runs.matched_audit(spark, sample(data_root))
+    derived = {*audit.AUDIT_COLUMNS}
+    assert set(result.audited.columns) - derived == set(audit.CLAIM_INPUTS)
+    assert result.detail.columns == list(audit.DETAIL_COLUMNS)
+
+
 def test_adding_a_period_equals_reauditing(spark, data_root):
     root = sample(data_root)
     cols = ("vendor_id", "receipt_key", "lines", "due", "paid", "variance")
